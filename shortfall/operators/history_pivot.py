@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.ordering import latest_value, numbered
+from shortfall.operators import grid
 
 PIVOT_KEYS = ["CompanyId", "ProductId", "ProductName_es", "LabelId", "InventLocationId"]
 NO_PALLET = "SIN_PALLET"
@@ -139,27 +140,18 @@ def pivot_page(cells: DataFrame, max_rows: int | None = 500) -> DataFrame:
 
 
 def first_keys(cells: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` distinct keys in ascending key order (distributed top-n)."""
-    return cells.select(*PIVOT_KEYS).distinct().orderBy(*_KEY_ORDER).limit(int(n))
+    """The first ``n`` distinct pivot keys in ascending key order."""
+    return grid.first_keys(cells, PIVOT_KEYS, n)
 
 
 def cell_dates(cells: DataFrame, column: str = "fecha") -> list[dt.date]:
     """Distinct dates present among the cells, ascending. Bounded by the calendar."""
-    return [r[0] for r in cells.select(column).distinct().orderBy(column).collect()]
+    return grid.distinct_dates(cells, column)
 
 
 def heatmap_matrix(cells: DataFrame, n: int = 30) -> DataFrame:
     """First ``n`` keys x every date present, empty cells as 0."""
-    keys = first_keys(cells, n)
-    dates = cell_dates(cells)
-    grid = keys.withColumn("fecha", F.explode(F.array(*[F.lit(d) for d in dates])) if dates
-                           else F.lit(None).cast("date"))
-    values = cells.select(*PIVOT_KEYS, "fecha", "stock_first")
-    return (
-        grid.where(F.col("fecha").isNotNull())
-        .join(values, PIVOT_KEYS + ["fecha"], "left")
-        .select(*PIVOT_KEYS, "fecha", F.coalesce("stock_first", F.lit(0)).cast("bigint").alias("value"))
-    )
+    return grid.key_date_matrix(cells, PIVOT_KEYS, "fecha", "stock_first", n, "bigint")
 
 
 def pallet_series(cells: DataFrame, n: int = 10) -> DataFrame:
