@@ -117,9 +117,13 @@ def pivot_counts(cells: DataFrame) -> DataFrame:
     )
 
 
-_KEY_ORDER = [F.asc(k) for k in PIVOT_KEYS]
-_PAGE_ORDER = [F.asc_nulls_last("last_day_stock"), F.asc("ProductId"), F.asc("ProductName_es"),
-               F.asc("InventLocationId"), F.asc("LabelId"), F.asc("CompanyId")]
+def _key_order() -> list[Column]:
+    return [F.asc(k) for k in PIVOT_KEYS]
+
+
+def _page_order() -> list[Column]:
+    return [F.asc_nulls_last("last_day_stock"), F.asc("ProductId"), F.asc("ProductName_es"),
+            F.asc("InventLocationId"), F.asc("LabelId"), F.asc("CompanyId")]
 
 
 def pivot_page(cells: DataFrame, max_rows: int | None = 500) -> DataFrame:
@@ -131,11 +135,11 @@ def pivot_page(cells: DataFrame, max_rows: int | None = 500) -> DataFrame:
     """
     rows = pivot_rows(cells).select(*PIVOT_KEYS, "last_day_stock")
     if max_rows is None:
-        return numbered(rows, _PAGE_ORDER).select("position", *PIVOT_KEYS, "last_day_stock")
-    page = rows.orderBy(*_KEY_ORDER).limit(int(max_rows))
+        return numbered(rows, _page_order()).select("position", *PIVOT_KEYS, "last_day_stock")
+    page = rows.orderBy(*_key_order()).limit(int(max_rows))
     from pyspark.sql import Window
 
-    position = F.row_number().over(Window.orderBy(*_PAGE_ORDER)).cast("int")
+    position = F.row_number().over(Window.orderBy(*_page_order())).cast("int")
     return page.select(position.alias("position"), *PIVOT_KEYS, "last_day_stock")
 
 

@@ -10,16 +10,20 @@ Money is summed in decimal so totals do not depend on the partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.ordering import latest_value, on_value, ranked_top
 from shortfall.functions.parsing import exact_sum
 
-_NEG_COST = F.coalesce(F.col("CostStock") < 0, F.lit(False))
-_REAL_PALLET = (
-    F.col("LabelId").isNotNull() & (F.col("LabelId") != "") & (F.col("LabelId") != "SIN_PALLET")
-)
+def _neg_cost() -> Column:
+    """CostStock below 0; a null cost never counts."""
+    return F.coalesce(F.col("CostStock") < 0, F.lit(False))
+
+
+def _real_pallet() -> Column:
+    """A pallet id that is not null, not empty and not the no-pallet marker."""
+    return F.col("LabelId").isNotNull() & (F.col("LabelId") != "") & (F.col("LabelId") != "SIN_PALLET")
 
 
 def history_kpis(history: DataFrame) -> DataFrame:
@@ -36,10 +40,10 @@ def history_kpis(history: DataFrame) -> DataFrame:
         F.count_distinct("fecha").alias("dates"),
         F.min("fecha").alias("first_date"),
         F.max("fecha").alias("last_date"),
-        F.abs(F.coalesce(exact_sum(F.when(on_last & _NEG_COST, F.col("CostStock"))), F.lit(0.0)))
+        F.abs(F.coalesce(exact_sum(F.when(on_last & _neg_cost(), F.col("CostStock"))), F.lit(0.0)))
         .alias("cost_abs_last_day"),
-        F.count_if(on_last & (F.col("Stock") == 0) & _NEG_COST).alias("zero_stock_neg_cost_rows"),
-        F.count_if(on_last & (F.col("Stock") < 0) & _NEG_COST).alias("neg_stock_neg_cost_rows"),
+        F.count_if(on_last & (F.col("Stock") == 0) & _neg_cost()).alias("zero_stock_neg_cost_rows"),
+        F.count_if(on_last & (F.col("Stock") < 0) & _neg_cost()).alias("neg_stock_neg_cost_rows"),
         F.count_distinct(F.when(on_last, F.col("ProductId"))).alias("products_last_day"),
         F.count_distinct(F.when(on_last & (F.col("Stock") < 0), F.col("ProductId")))
         .alias("products_negative_last_day"),
@@ -48,7 +52,7 @@ def history_kpis(history: DataFrame) -> DataFrame:
 
 def _last_day_neg_cost(history: DataFrame) -> DataFrame:
     last = latest_value(history)
-    return history.where(on_value("fecha", last) & _NEG_COST)
+    return history.where(on_value("fecha", last) & _neg_cost())
 
 
 def zone_cost_summary(history: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def zone_detail(history: DataFrame) -> DataFrame:
         F.abs(exact_sum(F.col("CostStock"))).alias("cost_abs"),
         F.count_distinct("ProductId").alias("products"),
         F.count_distinct("InventLocationId").alias("warehouses"),
-        F.count_distinct(F.when(_REAL_PALLET, F.col("LabelId"))).alias("pallets"),
+        F.count_distinct(F.when(_real_pallet(), F.col("LabelId"))).alias("pallets"),
     )
 
 
@@ -86,7 +90,7 @@ def warehouse_detail(history: DataFrame) -> DataFrame:
         F.abs(exact_sum(F.col("CostStock"))).alias("cost_abs"),
         F.abs(F.sum("Stock")).cast("bigint").alias("stock_abs"),
         F.count_distinct("ProductId").alias("products"),
-        F.count_distinct(F.when(_REAL_PALLET, F.col("LabelId"))).alias("pallets"),
+        F.count_distinct(F.when(_real_pallet(), F.col("LabelId"))).alias("pallets"),
     )
 
 
@@ -123,7 +127,7 @@ def filtered_kpis(filtered: DataFrame) -> DataFrame:
     last = latest_value(filtered)
     rows = filtered.where(on_value("fecha", last))
     agg = rows.agg(
-        F.abs(F.coalesce(exact_sum(F.when(_NEG_COST, F.col("CostStock"))), F.lit(0.0))).alias("cost_abs"),
+        F.abs(F.coalesce(exact_sum(F.when(_neg_cost(), F.col("CostStock"))), F.lit(0.0))).alias("cost_abs"),
         F.count_distinct("ProductId").alias("products"),
         F.count_distinct("InventLocationId").alias("warehouses"),
         F.count_distinct("CompanyId").alias("zones"),
@@ -214,7 +218,7 @@ def filtered_overview(filtered: DataFrame, cells: DataFrame) -> DataFrame:
     on_last = on_value("fecha", last)
     rows_part = filtered.agg(
         F.coalesce(F.sum(F.when(on_last, F.col("Stock"))), F.lit(0)).cast("bigint").alias("stock_last_day"),
-        F.abs(F.coalesce(exact_sum(F.when(on_last & _NEG_COST, F.col("CostStock"))), F.lit(0.0)))
+        F.abs(F.coalesce(exact_sum(F.when(on_last & _neg_cost(), F.col("CostStock"))), F.lit(0.0)))
         .alias("cost_abs_last_day"),
     ).withColumn("_one", F.lit(1))
     key = F.struct("CompanyId", "ProductId", "ProductName_es", "LabelId", "InventLocationId")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.ordering import ranked_top
-from shortfall.sources.reports import LINE_ORDER
+from shortfall.sources.reports import line_order
 
 ANALYSIS_COLUMNS = [
     "ID_Unico_Pallet", "Codigo", "Nombre", "ID_Pallet", "Almacen", "Primera_Aparicion",
@@ -30,7 +30,7 @@ ACTIVE, RESOLVED = "Activo", "Resuelto"
 def pallet_summary(lines: DataFrame) -> DataFrame:
     """Per pallet: first values, first/last date, lines, quantity statistics,
     days accumulated and x = |mean quantity|."""
-    first = F.min_by(F.struct("Codigo", "Nombre", "ID_Pallet", "Almacen"), LINE_ORDER)
+    first = F.min_by(F.struct("Codigo", "Nombre", "ID_Pallet", "Almacen"), line_order())
     agg = lines.groupBy("ID_Unico_Pallet").agg(
         first.alias("_first"),
         F.min("Fecha_Reporte").alias("Primera_Aparicion"),
@@ -134,7 +134,7 @@ def recurrences(lines: DataFrame) -> DataFrame:
     (dk - d1 + 1) > k, so no window over a pallet's lines is needed. The
     date list per pallet is bounded by the number of report dates.
     """
-    first = F.min_by(F.struct("Codigo", "Nombre", "Almacen"), LINE_ORDER)
+    first = F.min_by(F.struct("Codigo", "Nombre", "Almacen"), line_order())
     agg = lines.groupBy("ID_Unico_Pallet").agg(
         first.alias("_first"),
         F.count_distinct("Fecha_Reporte").alias("_k"),

@@ -18,7 +18,7 @@ from shortfall.functions.ordering import latest_value
 from shortfall.functions.parsing import comma_items
 from shortfall.operators import grid
 from shortfall.operators.pallets import TOP_COLUMNS
-from shortfall.sources.reports import LINE_ORDER
+from shortfall.sources.reports import line_order
 
 SNAPSHOT_KEYS = ["Codigo", "Nombre", "ID_Pallet", "Almacen"]
 # Warehouse names that stand for "no warehouse" in landed sheets (compared lower-case).
@@ -28,7 +28,7 @@ PLACEHOLDER_WAREHOUSES = ["nan", "n/a", "none", ""]
 def snapshot_cells(lines: DataFrame) -> DataFrame:
     """Long pivot: first line's quantity per key and date, and the line count."""
     return lines.groupBy(*SNAPSHOT_KEYS, "Fecha_Reporte").agg(
-        F.min_by("Cantidad_Negativa", LINE_ORDER).alias("Cantidad"),
+        F.min_by("Cantidad_Negativa", line_order()).alias("Cantidad"),
         F.count(F.lit(1)).alias("lines"),
     )
 

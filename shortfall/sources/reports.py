@@ -8,7 +8,7 @@ landed twice repeats the same (file, line number) pairs and loads once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.parsing import (
@@ -30,8 +30,9 @@ SNAPSHOT_SCHEMA = (
     "Almacen string, Cantidad_Negativa double, Fecha_Reporte date, ID_Unico_Pallet string"
 )
 
-# Row order of snapshot lines; "first" always means first in this order.
-LINE_ORDER = F.struct("Fecha_Reporte", "Archivo_Origen", "row_no")
+def line_order() -> Column:
+    """Row order of snapshot lines; "first" always means first in this order."""
+    return F.struct("Fecha_Reporte", "Archivo_Origen", "row_no")
 
 
 def clean_report_lines(raw: DataFrame) -> DataFrame:
