@@ -11,7 +11,7 @@ _WORK_ROOT = "shortfall"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "shortfall") -> SparkSession:
+                  app_name: str = "shortfall", driver_memory: str | None = None) -> SparkSession:
     """Return a session configured the way the library expects.
 
     AQE is on so shuffle partitions coalesce and skewed joins split at run
@@ -19,8 +19,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     On a cluster, pass the cluster master and size ``shuffle_partitions`` so a
     shuffle partition stays around 128-256 MB.
     """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
