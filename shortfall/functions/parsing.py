@@ -57,17 +57,28 @@ def name_digits(name: Column) -> Column:
     return F.when(d != "", d)
 
 
+def _iso_from_digits(d: Column) -> Column:
+    """``YYYYMMDD`` digits as a date; null when not a real calendar date.
+
+    The text is rebuilt as ``YYYY-MM-DD`` and cast: Spark's cast checks the
+    calendar (month 13 or February 30 give null) without the slower
+    pattern-based parser.
+    """
+    iso = F.concat_ws("-", F.substring(d, 1, 4), F.substring(d, 5, 2), F.substring(d, 7, 2))
+    return F.when(d.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
+
+
 def name_date(name: Column) -> Column:
     """Report date carried by a file name: its first 8 digits as YYYYMMDD,
     null when there are none or they are not a real calendar date."""
-    return F.try_to_date(name_digits(name), "yyyyMMdd")
+    return _iso_from_digits(name_digits(name))
 
 
 def strict_name_date(name: Column) -> Column:
     """Date read the strict way: split the name at '_', take the first piece
     made of exactly 8 digits. ``reporte_all_20261004-s00.xlsx`` has none."""
     pieces = F.filter(F.split(name, "_"), lambda p: p.rlike(r"^[0-9]{8}$"))
-    return F.try_to_date(F.get(pieces, 0), "yyyyMMdd")
+    return _iso_from_digits(F.get(pieces, 0))
 
 
 def name_timestamp(name: Column) -> Column:
@@ -78,14 +89,15 @@ def name_timestamp(name: Column) -> Column:
 
 def iso_date(c: Column) -> Column:
     """Text ``YYYY-MM-DD`` that is a real calendar date, as a date; else null."""
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
 
 
 def us_date(c: Column) -> Column:
     """Text ``M/D/YYYY`` that is a real calendar date, as a date; else null."""
-    return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
-                  F.try_to_date(c, "M/d/yyyy"))
+    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    iso = F.concat_ws("-", F.regexp_extract(c, pattern, 3), F.lpad(F.regexp_extract(c, pattern, 1), 2, "0"),
+                      F.lpad(F.regexp_extract(c, pattern, 2), 2, "0"))
+    return F.when(c.rlike(pattern), iso.try_cast("date"))
 
 
 def comma_items(text: str | None) -> list[str]:
