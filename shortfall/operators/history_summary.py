@@ -14,6 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.ordering import latest_value, on_value, ranked_top
+
+_UNSET = object()
+
+
+def _latest(df: DataFrame, last):
+    """The given latest date, or the one computed from ``df``."""
+    return latest_value(df) if last is _UNSET else last
 from shortfall.functions.parsing import exact_sum
 
 def _neg_cost() -> Column:
@@ -26,13 +33,16 @@ def _real_pallet() -> Column:
     return F.col("LabelId").isNotNull() & (F.col("LabelId") != "") & (F.col("LabelId") != "SIN_PALLET")
 
 
-def history_kpis(history: DataFrame) -> DataFrame:
+def history_kpis(history: DataFrame, last=_UNSET) -> DataFrame:
     """Headline figures of the whole history in one row.
 
+    Every latest-day summary takes an optional ``last`` (the latest date, when
+    the caller already knows it) so jobs writing several views compute it once.
+
     Whole-table counts and the latest-day figures come from a single pass:
     latest-day measures are conditional aggregates on ``fecha = L``.
     """
-    last = latest_value(history)
+    last = _latest(history, last)
     on_last = on_value("fecha", last)
     return history.agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -50,14 +60,14 @@ def history_kpis(history: DataFrame) -> DataFrame:
     )
 
 
-def _last_day_neg_cost(history: DataFrame) -> DataFrame:
-    last = latest_value(history)
+def _last_day_neg_cost(history: DataFrame, last=_UNSET) -> DataFrame:
+    last = _latest(history, last)
     return history.where(on_value("fecha", last) & _neg_cost())
 
 
-def zone_cost_summary(history: DataFrame) -> DataFrame:
+def zone_cost_summary(history: DataFrame, last=_UNSET) -> DataFrame:
     """Per zone on the latest date: negative cost, products, warehouses, stock."""
-    rows = _last_day_neg_cost(history).where(F.col("CompanyId").isNotNull())
+    rows = _last_day_neg_cost(history, last).where(F.col("CompanyId").isNotNull())
     agg = rows.groupBy("CompanyId").agg(
         exact_sum(F.col("CostStock")).alias("cost_sum"),
         F.count_distinct("ProductId").alias("products"),
@@ -71,9 +81,9 @@ def zone_cost_summary(history: DataFrame) -> DataFrame:
     )
 
 
-def zone_detail(history: DataFrame) -> DataFrame:
+def zone_detail(history: DataFrame, last=_UNSET) -> DataFrame:
     """Per zone on the latest date: |negative cost|, products, warehouses, real pallets."""
-    rows = _last_day_neg_cost(history).where(F.col("CompanyId").isNotNull())
+    rows = _last_day_neg_cost(history, last).where(F.col("CompanyId").isNotNull())
     return rows.groupBy("CompanyId").agg(
         F.abs(exact_sum(F.col("CostStock"))).alias("cost_abs"),
         F.count_distinct("ProductId").alias("products"),
@@ -82,9 +92,9 @@ def zone_detail(history: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_detail(history: DataFrame) -> DataFrame:
+def warehouse_detail(history: DataFrame, last=_UNSET) -> DataFrame:
     """Per warehouse on the latest date: its zone, |cost|, |stock|, products, pallets."""
-    rows = _last_day_neg_cost(history).where(F.col("InventLocationId").isNotNull())
+    rows = _last_day_neg_cost(history, last).where(F.col("InventLocationId").isNotNull())
     return rows.groupBy("InventLocationId").agg(
         F.min("CompanyId").alias("CompanyId"),
         F.abs(exact_sum(F.col("CostStock"))).alias("cost_abs"),
@@ -94,17 +104,17 @@ def warehouse_detail(history: DataFrame) -> DataFrame:
     )
 
 
-def top_zones_by_cost(filtered: DataFrame, n: int = 10) -> DataFrame:
+def top_zones_by_cost(filtered: DataFrame, n: int = 10, last=_UNSET) -> DataFrame:
     """The ``n`` zones with the largest |negative cost| on the latest filtered date."""
-    rows = _last_day_neg_cost(filtered).where(F.col("CompanyId").isNotNull())
+    rows = _last_day_neg_cost(filtered, last).where(F.col("CompanyId").isNotNull())
     agg = rows.groupBy("CompanyId").agg(F.abs(exact_sum(F.col("CostStock"))).alias("cost_abs"))
     top = ranked_top(agg, n, [F.desc("cost_abs"), F.asc("CompanyId")])
     return top.select("rank", "CompanyId", "cost_abs")
 
 
-def warehouse_comparison(filtered: DataFrame) -> DataFrame:
+def warehouse_comparison(filtered: DataFrame, last=_UNSET) -> DataFrame:
     """Filtered warehouses on the latest filtered date: stock, cost, products."""
-    last = latest_value(filtered)
+    last = _latest(filtered, last)
     rows = filtered.where(on_value("fecha", last) & F.col("InventLocationId").isNotNull())
     agg = rows.groupBy("InventLocationId").agg(
         F.sum("Stock").cast("bigint").alias("stock_sum"),
@@ -118,13 +128,13 @@ def warehouse_comparison(filtered: DataFrame) -> DataFrame:
     )
 
 
-def filtered_kpis(filtered: DataFrame) -> DataFrame:
+def filtered_kpis(filtered: DataFrame, last=_UNSET) -> DataFrame:
     """One row of headline figures of the filtered history on its latest date.
 
     A global aggregate always yields one row, so an empty filter result gives
     a null date and zeros.
     """
-    last = latest_value(filtered)
+    last = _latest(filtered, last)
     rows = filtered.where(on_value("fecha", last))
     agg = rows.agg(
         F.abs(F.coalesce(exact_sum(F.when(_neg_cost(), F.col("CostStock"))), F.lit(0.0))).alias("cost_abs"),
@@ -152,9 +162,9 @@ def history_evolution(filtered: DataFrame) -> DataFrame:
     )
 
 
-def zone_distribution(filtered: DataFrame) -> DataFrame:
+def zone_distribution(filtered: DataFrame, last=_UNSET) -> DataFrame:
     """|Sum of Stock| per zone on the latest filtered date, positive totals only."""
-    last = latest_value(filtered)
+    last = _latest(filtered, last)
     rows = filtered.where(on_value("fecha", last) & F.col("CompanyId").isNotNull())
     return (
         rows.groupBy("CompanyId")
@@ -164,23 +174,23 @@ def zone_distribution(filtered: DataFrame) -> DataFrame:
     )
 
 
-def top_warehouses_by_stock(filtered: DataFrame, n: int = 10) -> DataFrame:
+def top_warehouses_by_stock(filtered: DataFrame, n: int = 10, last=_UNSET) -> DataFrame:
     """The ``n`` warehouses with the largest |sum of Stock| on the latest filtered date."""
-    last = latest_value(filtered)
+    last = _latest(filtered, last)
     rows = filtered.where(on_value("fecha", last) & F.col("InventLocationId").isNotNull())
     agg = rows.groupBy("InventLocationId").agg(F.abs(F.sum("Stock")).cast("bigint").alias("stock_abs"))
     top = ranked_top(agg, n, [F.desc("stock_abs"), F.asc("InventLocationId")])
     return top.select("rank", "InventLocationId", "stock_abs")
 
 
-def products_active_semi(filtered: DataFrame) -> DataFrame:
+def products_active_semi(filtered: DataFrame, last=_UNSET) -> DataFrame:
     """Filtered rows of products that also occur on the latest filtered date.
 
     A left-semi join against the distinct products of that date; AQE picks a
     broadcast when that product list is measured small, else a shuffle join
     whose skewed partitions (one hot product) it splits.
     """
-    last = latest_value(filtered)
+    last = _latest(filtered, last)
     active = filtered.where(on_value("fecha", last)).select("ProductId").distinct()
     return filtered.join(active, "ProductId", "left_semi").select(
         "id", "fecha", "ProductId", "LabelId", "InventLocationId", "Stock")
@@ -208,13 +218,13 @@ def filter_options(history: DataFrame, zones=None) -> DataFrame:
     )
 
 
-def filtered_overview(filtered: DataFrame, cells: DataFrame) -> DataFrame:
+def filtered_overview(filtered: DataFrame, cells: DataFrame, last=_UNSET) -> DataFrame:
     """One row: latest-day stock and |negative cost| of the filtered rows, and
     pivot keys, products, warehouses, zones and date span of its cells.
 
     Two one-row aggregates joined on a constant key (one row each side).
     """
-    last = latest_value(filtered)
+    last = _latest(filtered, last)
     on_last = on_value("fecha", last)
     rows_part = filtered.agg(
         F.coalesce(F.sum(F.when(on_last, F.col("Stock"))), F.lit(0)).cast("bigint").alias("stock_last_day"),

@@ -9,10 +9,14 @@ aggregate, correct whatever the partitioning and input order.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.ordering import ranked_top
+from shortfall.functions.ordering import numbered, ranked_top
+from shortfall.session import shared_root
 from shortfall.sources.reports import line_order
 
 ANALYSIS_COLUMNS = [
@@ -50,66 +54,110 @@ def pallet_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def severity_stats(pallets: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """One row of the statistics the severity rule needs over x.
-
-    Exact quartiles use ``percentile`` (linear interpolation). With
-    ``approximate=True`` they come from ``percentile_approx``: bounded memory
-    for very many pallets, each quartile a real value of x whose rank is
-    within n/accuracy of the exact rank.
+@dataclass(frozen=True)
+class SeverityStats:
+    """What the severity rule needs over x = |mean quantity| of all pallets."""
+
+    n: int
+    distinct: int
+    low: float
+    high: float
+    q1: float
+    q2: float
+    q3: float
+    latest: object = None
+
+
+# Up to this many distinct x values, Spark's exact ``percentile`` (a
+# value -> count map merged in one task) is used; above it the quartiles are
+# read from a distributed ranking of x, which is exact at any size.
+EXACT_MAP_LIMIT = 2_000_000
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def _ranked_quartiles(pallets: DataFrame, n: int) -> tuple[float, float, float]:
+    """Exact linear-interpolated quartiles from ranks: x is numbered 1..n by a
+    range-partitioned sort, and only the (at most six) ranks around each
+    quartile position are read back."""
+    ranked = numbered(pallets.select("x"), [F.col("x")], "_pos")
+    spots = {}
+    for q in QUARTILES:
+        pos = q * (n - 1)
+        spots[q] = (pos, math.floor(pos), math.ceil(pos))
+    wanted = sorted({lo + 1 for _, lo, _ in spots.values()} | {hi + 1 for _, _, hi in spots.values()})
+    values = {r["_pos"]: r["x"] for r in ranked.where(F.col("_pos").isin(wanted)).collect()}
+    out = []
+    for q in QUARTILES:
+        pos, lo, hi = spots[q]
+        a, b = values[lo + 1], values[hi + 1]
+        out.append(a if lo == hi else (hi - pos) * a + (pos - lo) * b)
+    return out[0], out[1], out[2]
+
+
+def severity_stats(pallets: DataFrame, approximate: bool = False, accuracy: int = 10000) -> SeverityStats | None:
+    """Count, distinct count, min, max, quartiles of x and the latest date.
+
+    Exact quartiles interpolate linearly between ranks. With
+    ``approximate=True`` they come from ``percentile_approx``: a bounded
+    sketch per task, each quartile a real value of x whose rank is within
+    n/accuracy of the exact rank. Only one row of scalars reaches the driver.
     """
-    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = (F.percentile_approx("x", quartiles, accuracy) if approximate
-         else F.percentile("x", quartiles))
-    return pallets.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_distinct("x").alias("_distinct"),
-        F.min("x").alias("_min"),
-        F.max("x").alias("_max"),
-        q.alias("_q"),
-        F.max("Ultima_Aparicion").alias("_latest") if "Ultima_Aparicion" in pallets.columns
-        else F.lit(None).cast("date").alias("_latest"),
-    ).select("*", F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q2"),
-             F.col("_q")[2].alias("_q3")).drop("_q")
-
-
-def severity_grade(x: Column) -> Column:
-    """Grade of x given the statistics columns of ``severity_stats``.
+    latest = (F.max("Ultima_Aparicion") if "Ultima_Aparicion" in pallets.columns
+              else F.lit(None).cast("date"))
+    quartiles = F.array(*[F.lit(q) for q in QUARTILES])
+    head = [F.count(F.lit(1)).alias("n"), F.count_distinct("x").alias("distinct"),
+            F.min("x").alias("low"), F.max("x").alias("high"), latest.alias("latest")]
+    if approximate:
+        head.append(F.percentile_approx("x", quartiles, accuracy).alias("q"))
+    row = pallets.agg(*head).first()
+    if row is None or row["n"] == 0:
+        return None
+    if approximate:
+        q1, q2, q3 = row["q"]
+    elif row["distinct"] <= EXACT_MAP_LIMIT:
+        q1, q2, q3 = pallets.agg(F.percentile("x", quartiles)).first()[0]
+    else:
+        q1, q2, q3 = _ranked_quartiles(pallets, row["n"])
+    return SeverityStats(row["n"], row["distinct"], row["low"], row["high"], q1, q2, q3, row["latest"])
+
+
+def severity_grade(x: Column, stats: SeverityStats | None) -> Column:
+    """Grade of x under the statistics of all pallets.
 
     One distinct x: Medio. Fewer than 4 pallets: Crítico above the median,
     else Bajo. Otherwise quartile bins (right-closed) when min, q1, q2, q3
     and max all differ; when any coincide, 1.5 x median and the median split
     Alto / Medio / Bajo.
     """
-    n, distinct = F.col("_n"), F.col("_distinct")
-    mn, q1, q2, q3, mx = F.col("_min"), F.col("_q1"), F.col("_q2"), F.col("_q3"), F.col("_max")
-    all_differ = (mn < q1) & (q1 < q2) & (q2 < q3) & (q3 < mx)
-    by_bins = (F.when(x <= q1, F.lit(LOW)).when(x <= q2, F.lit(MEDIUM))
-               .when(x <= q3, F.lit(HIGH)).otherwise(F.lit(CRITICAL)))
-    by_median = (F.when(x > F.lit(1.5) * q2, F.lit(HIGH)).when(x > q2, F.lit(MEDIUM))
-                 .otherwise(F.lit(LOW)))
-    return (
-        F.when(distinct == 1, F.lit(MEDIUM))
-        .when(n < 4, F.when(x > q2, F.lit(CRITICAL)).otherwise(F.lit(LOW)))
-        .when(all_differ, by_bins)
-        .otherwise(by_median)
-    )
-
-
-def _with_stats(pallets: DataFrame, stats: DataFrame) -> DataFrame:
-    # The statistics are exactly one row: a broadcast of a proven size.
-    return (pallets.withColumn("_one", F.lit(1))
-            .join(F.broadcast(stats.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+    if stats is None:
+        return F.lit(None).cast("string")
+    q1, q2, q3 = F.lit(stats.q1), F.lit(stats.q2), F.lit(stats.q3)
+    if stats.distinct == 1:
+        return F.lit(MEDIUM)
+    if stats.n < 4:
+        return F.when(x > q2, F.lit(CRITICAL)).otherwise(F.lit(LOW))
+    if stats.low < stats.q1 < stats.q2 < stats.q3 < stats.high:
+        return (F.when(x <= q1, F.lit(LOW)).when(x <= q2, F.lit(MEDIUM))
+                .when(x <= q3, F.lit(HIGH)).otherwise(F.lit(CRITICAL)))
+    return F.when(x > F.lit(1.5) * q2, F.lit(HIGH)).when(x > q2, F.lit(MEDIUM)).otherwise(F.lit(LOW))
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write the per-pallet table once as a reliable checkpoint: the grade
+    needs it three times (statistics, quartiles, grading)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def pallet_analysis(lines: DataFrame) -> DataFrame:
     """The full per-pallet analysis with severity, state and criticality."""
-    pallets = pallet_summary(lines)
-    graded = _with_stats(pallets, severity_stats(pallets))
-    return graded.select(
+    pallets = _materialized(pallet_summary(lines))
+    stats = severity_stats(pallets)
+    latest = stats.latest if stats else None
+    return pallets.select(
         *ANALYSIS_COLUMNS[:13],
-        severity_grade(F.col("x")).alias("Severidad"),
-        F.when(F.col("Ultima_Aparicion") == F.col("_latest"), F.lit(ACTIVE))
+        severity_grade(F.col("x"), stats).alias("Severidad"),
+        F.when(F.col("Ultima_Aparicion") == F.lit(latest), F.lit(ACTIVE))
         .otherwise(F.lit(RESOLVED)).alias("Estado"),
         (F.col("Dias_Acumulados") * F.col("x")).cast("double").alias("Score_Criticidad"),
     )
@@ -122,9 +170,9 @@ def severity_approx(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     every distinct x; a grade may differ from the exact one only for x lying
     between an exact quartile and its approximation (rank error ≤ n/accuracy).
     """
-    pallets = pallet_summary(lines).select("ID_Unico_Pallet", "x")
-    graded = _with_stats(pallets, severity_stats(pallets, approximate=True, accuracy=accuracy))
-    return graded.select("ID_Unico_Pallet", "x", severity_grade(F.col("x")).alias("Severidad"))
+    pallets = _materialized(pallet_summary(lines).select("ID_Unico_Pallet", "x"))
+    stats = severity_stats(pallets, approximate=True, accuracy=accuracy)
+    return pallets.select("ID_Unico_Pallet", "x", severity_grade(F.col("x"), stats).alias("Severidad"))
 
 
 def recurrences(lines: DataFrame) -> DataFrame:

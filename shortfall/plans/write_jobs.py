@@ -15,6 +15,7 @@ from shortfall.operators import history_pivot as hp
 from shortfall.operators import history_summary as hs
 from shortfall.operators import snapshot_pivot as sp
 from shortfall.operators.history_filters import HistoryFilter, apply_history_filter
+from shortfall.functions.ordering import latest_value
 from shortfall.session import work_folder
 from shortfall.sinks.history_table import append_history_days, ingest_history, read_history_table
 from shortfall.sinks.tables import Output, read_output, write_bundle, write_output
@@ -79,17 +80,20 @@ def history_dashboard_export(spark: SparkSession, base_dir: str,
     root = work_folder(spark, "history-dashboard")
     history = type_history(read_table(spark, base_dir, "inventario"))
     filtered = apply_history_filter(history, spec)
+    last_all, last_filtered = latest_value(history), latest_value(filtered)
     cells = hp.pivot_cells(filtered)
-    outputs = {
-        "kpis": Output(hs.history_kpis(history)),
-        "zonas": Output(hs.zone_cost_summary(history)),
-        "almacenes": Output(hs.warehouse_comparison(filtered)),
+    counts = write_bundle(spark, {
+        "kpis": Output(hs.history_kpis(history, last=last_all)),
+        "zonas": Output(hs.zone_cost_summary(history, last=last_all)),
+        "almacenes": Output(hs.warehouse_comparison(filtered, last=last_filtered)),
         "evolucion": Output(hs.history_evolution(filtered)),
-        "distribucion": Output(hs.zone_distribution(filtered)),
+        "distribucion": Output(hs.zone_distribution(filtered, last=last_filtered)),
         "celdas": Output(cells.select(*hp.PIVOT_KEYS, "fecha", "stock_first", "stock_sum", "rows", "clave")),
-        "pivot_csv": Output(hp.history_pivot_wide(cells, with_total=False), fmt="csv"),
-    }
-    return write_bundle(spark, outputs, root)
+    }, root)
+    # The wide pivot is built from the cells just written, not recomputed.
+    written = read_output(spark, f"{root}/celdas")
+    wide = Output(hp.history_pivot_wide(written, with_total=False), fmt="csv")
+    return counts.unionByName(write_bundle(spark, {"pivot_csv": wide}, root))
 
 
 def analysis_report_export(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -88,3 +88,37 @@ def test_file_name_dates(spark):
     got = [tuple(r) for r in df.select(name_date(F.col("n")), strict_name_date(F.col("n"))).collect()]
     day = dt.date(2025, 1, 15)
     assert got == [(day, day), (day, None), (None, None), (dt.date(2026, 10, 4), None), (None, None)]
+
+
+def test_ranked_quartiles_equal_percentile(spark):
+    import random
+
+    rng = random.Random(7)
+    xs = [float(rng.randint(0, 50)) / 4 for _ in range(997)] + [0.5, 0.5, 99.0]
+    df = spark.createDataFrame([(x,) for x in xs], "x double").repartition(5)
+    exact = df.agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))).first()[0]
+    ranked = pallets._ranked_quartiles(df, len(xs))
+    assert [round(v, 9) for v in ranked] == [round(v, 9) for v in exact]
+
+
+def test_severity_approx_within_stated_bound(spark, data_dir):
+    from shortfall.plans import snapshot_jobs
+
+    base = f"{data_dir}/sf0.01"
+    exact = {r["ID_Unico_Pallet"]: r["Severidad"] for r in snapshot_jobs.pallet_analysis(spark, base).collect()}
+    approx = snapshot_jobs.severity_approx(spark, base).collect()
+    assert {r["ID_Unico_Pallet"] for r in approx} == set(exact)
+    xs = sorted(r["x"] for r in approx)
+    n = len(xs)
+    lines = snapshot_jobs.load_lines(spark, base)
+    stats = pallets.severity_stats(pallets.pallet_summary(lines))
+    approx_stats = pallets.severity_stats(pallets.pallet_summary(lines), approximate=True)
+    for q, value in zip((0.25, 0.5, 0.75), (approx_stats.q1, approx_stats.q2, approx_stats.q3)):
+        rank = xs.index(value)
+        assert abs(rank - q * (n - 1)) <= 0.01 * n + 1
+    edges = [(min(a, b), max(a, b)) for a, b in ((stats.q1, approx_stats.q1), (stats.q2, approx_stats.q2),
+                                                  (stats.q3, approx_stats.q3),
+                                                  (1.5 * stats.q2, 1.5 * approx_stats.q2))]
+    for r in approx:
+        if r["Severidad"] != exact[r["ID_Unico_Pallet"]]:
+            assert any(lo <= r["x"] <= hi for lo, hi in edges)
