@@ -175,6 +175,35 @@ from parsed p group by p.source_file
 
 WAREHOUSE_ROW_COUNTS = "with " + ERP_LINES + "select Almacen, count(*) as rows from erp group by Almacen"
 
+SNAPSHOT_HEATMAP_MATRIX = "with " + SNAPSHOT_LINES + """,
+chosen as (select distinct Codigo, Nombre, ID_Pallet, Almacen from cells
+           order by Codigo, Nombre, ID_Pallet, Almacen limit 20),
+days as (select distinct Fecha_Reporte from cells)
+select k.*, d.Fecha_Reporte, coalesce(c.Cantidad, 0) as value
+from chosen k cross join days d
+left join cells c using (Codigo, Nombre, ID_Pallet, Almacen, Fecha_Reporte)
+"""
+
+SNAPSHOT_PALLET_SERIES = "with " + SNAPSHOT_LINES + """,
+chosen as (select distinct Codigo, Nombre, ID_Pallet, Almacen from cells
+           order by Codigo, Nombre, ID_Pallet, Almacen limit 10)
+select Codigo || '_' || ID_Pallet as pallet, Nombre, Almacen, Fecha_Reporte, Cantidad as value
+from cells join chosen using (Codigo, Nombre, ID_Pallet, Almacen)
+where Cantidad <> 0
+"""
+
+TOP_N_REPORT = "with " + SNAPSHOT_LINES + """,
+top as (select row_number() over (order by Score_Criticidad desc, ID_Unico_Pallet) as rank, *
+        from analysis qualify rank <= 10),
+first_key as (select Codigo, ID_Pallet, min({'Nombre': Nombre, 'Almacen': Almacen}) as k from cells
+              where (Codigo, ID_Pallet) in (select (Codigo, ID_Pallet) from top) group by all)
+select cast(t.rank as int) as rank, t.ID_Unico_Pallet, t.Score_Criticidad, c.Nombre, c.Almacen,
+       c.Fecha_Reporte, c.Cantidad
+from top t join first_key f using (Codigo, ID_Pallet)
+join cells c on c.Codigo = t.Codigo and c.ID_Pallet = t.ID_Pallet
+            and c.Nombre = f.k['Nombre'] and c.Almacen = f.k['Almacen']
+"""
+
 SNAPSHOT_SQL = {
     "snapshot_pivot_long": SNAPSHOT_PIVOT_LONG,
     "pallet_analysis": PALLET_ANALYSIS,
@@ -192,4 +221,7 @@ SNAPSHOT_SQL = {
     "erp_preprocess": ERP_PREPROCESS,
     "erp_stats": ERP_STATS,
     "warehouse_row_counts": WAREHOUSE_ROW_COUNTS,
+    "snapshot_heatmap_matrix": SNAPSHOT_HEATMAP_MATRIX,
+    "snapshot_pallet_series": SNAPSHOT_PALLET_SERIES,
+    "top_n_report": TOP_N_REPORT,
 }

@@ -30,7 +30,8 @@ def write_output(out: Output, path: str) -> None:
 def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        # Quoted fields may hold line breaks; read them as one record each.
+        reader = reader.option("header", True).option("multiLine", True)
     return reader.load(path)
 
 
