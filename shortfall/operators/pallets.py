@@ -79,7 +79,10 @@ def _ranked_quartiles(pallets: DataFrame, n: int) -> tuple[float, float, float]:
     """Exact linear-interpolated quartiles from ranks: x is numbered 1..n by a
     range-partitioned sort, and only the (at most six) ranks around each
     quartile position are read back."""
-    ranked = numbered(pallets.select("x"), [F.col("x")], "_pos")
+    # The pallet id breaks ties so that a value shared by many pallets is
+    # still split across range partitions.
+    tiebreak = [F.col("ID_Unico_Pallet")] if "ID_Unico_Pallet" in pallets.columns else []
+    ranked = numbered(pallets.select("x", *tiebreak), [F.col("x"), *tiebreak], "_pos")
     spots = {}
     for q in QUARTILES:
         pos = q * (n - 1)

@@ -95,7 +95,8 @@ def test_ranked_quartiles_equal_percentile(spark):
 
     rng = random.Random(7)
     xs = [float(rng.randint(0, 50)) / 4 for _ in range(997)] + [0.5, 0.5, 99.0]
-    df = spark.createDataFrame([(x,) for x in xs], "x double").repartition(5)
+    df = spark.createDataFrame([(x, f"p{i}") for i, x in enumerate(xs)], "x double, ID_Unico_Pallet string")
+    df = df.repartition(5)
     exact = df.agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))).first()[0]
     ranked = pallets._ranked_quartiles(df, len(xs))
     assert [round(v, 9) for v in ranked] == [round(v, 9) for v in exact]
