@@ -34,29 +34,51 @@ def _real_pallet() -> Column:
 
 
 def history_kpis(history: DataFrame, last=_UNSET) -> DataFrame:
-    """Headline figures of the whole history in one row.
+    """Headline figures of the whole history in one row, from a single scan.
+
+    Rows are pre-aggregated per (date, product), then per date — partial
+    aggregates, so a hot product or date costs one row per task — and the
+    final one-row aggregate reads the latest date's figures with ``max_by``
+    over at most one row per date. ``last`` is accepted for symmetry with the
+    other latest-day summaries and is not needed here.
 
     Every latest-day summary takes an optional ``last`` (the latest date, when
     the caller already knows it) so jobs writing several views compute it once.
-
-    Whole-table counts and the latest-day figures come from a single pass:
-    latest-day measures are conditional aggregates on ``fecha = L``.
     """
-    last = _latest(history, last)
-    on_last = on_value("fecha", last)
-    return history.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(on_last).alias("rows_last_day"),
-        F.count_distinct("fecha").alias("dates"),
+    neg_cost = _neg_cost()
+    per_product = history.groupBy("fecha", "ProductId").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(neg_cost, F.col("CostStock").cast("decimal(38,2)"))).alias("cost"),
+        F.count_if((F.col("Stock") == 0) & neg_cost).alias("zero_neg"),
+        F.count_if((F.col("Stock") < 0) & neg_cost).alias("neg_neg"),
+        F.bool_or(F.col("Stock") < 0).alias("negative"),
+    )
+    has_product = F.col("ProductId").isNotNull()
+    per_day = per_product.groupBy("fecha").agg(
+        F.sum("n").alias("n"),
+        F.sum("cost").alias("cost"),
+        F.sum("zero_neg").alias("zero_neg"),
+        F.sum("neg_neg").alias("neg_neg"),
+        F.count_if(has_product).alias("products"),
+        F.count_if(has_product & F.col("negative")).alias("products_negative"),
+    )
+    day = F.max_by(F.struct("n", "cost", "zero_neg", "neg_neg", "products", "products_negative"), "fecha")
+    agg = per_day.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
+        day.alias("_last"),
+        F.count(F.lit(1)).alias("dates"),
         F.min("fecha").alias("first_date"),
         F.max("fecha").alias("last_date"),
-        F.abs(F.coalesce(exact_sum(F.when(on_last & _neg_cost(), F.col("CostStock"))), F.lit(0.0)))
-        .alias("cost_abs_last_day"),
-        F.count_if(on_last & (F.col("Stock") == 0) & _neg_cost()).alias("zero_stock_neg_cost_rows"),
-        F.count_if(on_last & (F.col("Stock") < 0) & _neg_cost()).alias("neg_stock_neg_cost_rows"),
-        F.count_distinct(F.when(on_last, F.col("ProductId"))).alias("products_last_day"),
-        F.count_distinct(F.when(on_last & (F.col("Stock") < 0), F.col("ProductId")))
-        .alias("products_negative_last_day"),
+    )
+    return agg.select(
+        "total_rows",
+        F.coalesce(F.col("_last.n"), F.lit(0)).cast("bigint").alias("rows_last_day"),
+        "dates", "first_date", "last_date",
+        F.abs(F.coalesce(F.col("_last.cost").cast("double"), F.lit(0.0))).alias("cost_abs_last_day"),
+        F.coalesce(F.col("_last.zero_neg"), F.lit(0)).cast("bigint").alias("zero_stock_neg_cost_rows"),
+        F.coalesce(F.col("_last.neg_neg"), F.lit(0)).cast("bigint").alias("neg_stock_neg_cost_rows"),
+        F.coalesce(F.col("_last.products"), F.lit(0)).cast("bigint").alias("products_last_day"),
+        F.coalesce(F.col("_last.products_negative"), F.lit(0)).cast("bigint").alias("products_negative_last_day"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +36,23 @@ def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return reader.load(path)
 
 
-def write_bundle(spark: SparkSession, outputs: dict[str, Output], folder: str) -> DataFrame:
+def write_bundle(spark: SparkSession, outputs: dict[str, Output], folder: str,
+                 concurrency: int = 4) -> DataFrame:
     """Write each table to ``folder/<name>`` and return (table, rows) counted
-    from what was written — the header line of a CSV is not counted."""
+    from what was written — the header line of a CSV is not counted.
+
+    The tables are independent, so their write jobs are submitted from a few
+    threads at once and share the cluster instead of running one after the
+    other; each write is still a normal, distributed Spark job.
+    """
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in outputs}
+    workers = max(1, min(concurrency, len(outputs)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for done in [pool.submit(write_output, out, paths[name]) for name, out in outputs.items()]:
+            done.result()
     counts = None
     for name, out in outputs.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        write_output(out, path)
-        row = read_output(spark, path, out.fmt).agg(F.count(F.lit(1)).alias("rows")).select(
+        row = read_output(spark, paths[name], out.fmt).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.col("rows").cast("bigint").alias("rows"))
         counts = row if counts is None else counts.unionByName(row)
     if counts is None:
