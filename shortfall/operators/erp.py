@@ -78,3 +78,8 @@ def erp_as_snapshot(cleaned: DataFrame) -> DataFrame:
         name_date(F.col("source_file")).alias("Fecha_Reporte"),
         F.concat_ws("_", codigo, pallet).alias("ID_Unico_Pallet"),
     )
+
+
+def erp_preview(cleaned: DataFrame, n: int = 100) -> DataFrame:
+    """The first ``n`` cleaned lines in (file, line) order, for a quick look."""
+    return cleaned.orderBy("source_file", "row_no").limit(int(n))

@@ -126,9 +126,11 @@ def _page_order() -> list[Column]:
             F.asc("InventLocationId"), F.asc("LabelId"), F.asc("CompanyId")]
 
 
-def pivot_page(cells: DataFrame, max_rows: int | None = 500) -> DataFrame:
+def pivot_page(cells: DataFrame, max_rows: int | None = 500, true_top: bool = False) -> DataFrame:
     """The page a user sees: the first ``max_rows`` keys in key order, then
-    sorted by latest-date stock (most negative first, nulls last).
+    sorted by latest-date stock (most negative first, nulls last). With
+    ``true_top`` the sort comes first, so the page holds the most negative
+    keys of the whole pivot.
 
     A bounded page is a distributed top-n; ``max_rows=None`` (all rows) is
     numbered by a range-partitioned sort, never in one task.
@@ -136,7 +138,7 @@ def pivot_page(cells: DataFrame, max_rows: int | None = 500) -> DataFrame:
     rows = pivot_rows(cells).select(*PIVOT_KEYS, "last_day_stock")
     if max_rows is None:
         return numbered(rows, _page_order()).select("position", *PIVOT_KEYS, "last_day_stock")
-    page = rows.orderBy(*_key_order()).limit(int(max_rows))
+    page = rows.orderBy(*(_page_order() if true_top else _key_order())).limit(int(max_rows))
     from pyspark.sql import Window
 
     position = F.row_number().over(Window.orderBy(*_page_order())).cast("int")
@@ -174,20 +176,24 @@ def date_label(d: dt.date) -> str:
 
 
 def history_pivot_wide(cells: DataFrame, dates: Sequence[dt.date] | None = None,
-                       with_total: bool = True) -> DataFrame:
+                       with_total: bool = True, cell: str = "first") -> DataFrame:
     """Wide pivot: key columns, then one column per date in ascending order
-    holding the first-row Stock (null where the key has no cell).
+    holding the first-row Stock (``cell="first"``) or the sum of the cell's
+    rows (``cell="sum"``), null where the key has no cell.
 
     The date list is passed to ``pivot`` explicitly, which avoids the extra
     distinct job Spark would otherwise run and keeps columns in date order.
     """
+    if cell not in ("first", "sum"):
+        raise ValueError("cell must be 'first' or 'sum'")
+    value = "stock_first" if cell == "first" else "stock_sum"
     dates = list(dates) if dates is not None else cell_dates(cells)
     labels = [date_label(d) for d in dates]
     wide = (
         cells.withColumn("_date", F.date_format("fecha", "yyyy-MM-dd"))
         .groupBy(*PIVOT_KEYS)
         .pivot("_date", labels)
-        .agg(F.max("stock_first"))
+        .agg(F.max(value))
     )
     if with_total:
         total = F.lit(0).cast("bigint")
@@ -196,3 +202,13 @@ def history_pivot_wide(cells: DataFrame, dates: Sequence[dt.date] | None = None,
         wide = wide.withColumn("Total_Historico", total.cast("bigint"))
     return wide.select(*PIVOT_KEYS, *[F.col(f"`{lb}`") for lb in labels],
                        *(["Total_Historico"] if with_total else []))
+
+
+# Display names of the pivot key columns in exported views.
+DISPLAY_NAMES = {"CompanyId": "Zona", "ProductId": "Codigo", "ProductName_es": "Nombre",
+                 "LabelId": "ID_Pallet", "InventLocationId": "Almacen"}
+
+
+def history_projection(df: DataFrame) -> DataFrame:
+    """Rename the pivot key columns to their display names."""
+    return df.withColumnsRenamed(DISPLAY_NAMES)

@@ -168,4 +168,26 @@ def top_n_report(top: DataFrame, cells: DataFrame) -> DataFrame:
                        "Fecha_Reporte", "Cantidad").orderBy("rank", "Fecha_Reporte")
 
 
+def snapshot_pivot_wide(cells: DataFrame, fill_zero: bool = False) -> DataFrame:
+    """Wide evolution pivot: one row per key, one column per report date in
+    ascending order with the key's first quantity (or 0 with ``fill_zero``)."""
+    dates = grid.distinct_dates(cells, "Fecha_Reporte")
+    labels = [d.strftime("%Y-%m-%d") for d in dates]
+    wide = (cells.withColumn("_d", F.date_format("Fecha_Reporte", "yyyy-MM-dd"))
+            .groupBy(*SNAPSHOT_KEYS).pivot("_d", labels).agg(F.max("Cantidad")))
+    if fill_zero and labels:
+        wide = wide.fillna(0.0, subset=labels)
+    return wide
+
+
+def analysis_options(analysis: DataFrame) -> DataFrame:
+    """Choices offered by the analysis facets: warehouses, grades, states."""
+    offers = F.array(
+        F.struct(F.lit("warehouse").alias("kind"), F.col("Almacen").alias("value")),
+        F.struct(F.lit("severity").alias("kind"), F.col("Severidad").alias("value")),
+        F.struct(F.lit("state").alias("kind"), F.col("Estado").alias("value")),
+    )
+    return analysis.select(F.inline(offers)).where(F.col("value").isNotNull()).distinct().orderBy("kind", "value")
+
+
 __all__ = ["SNAPSHOT_KEYS", "PivotView", "TOP_COLUMNS", "snapshot_cells", "pivot_view"]

@@ -103,10 +103,7 @@ def analysis_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = reports.snapshot_lines(read_table(spark, base_dir, "report_rows"))
     analysis = pallets.pallet_analysis(lines)
     cells = sp.snapshot_cells(lines)
-    dates = hp.cell_dates(cells, "Fecha_Reporte")
-    wide = (cells.withColumn("_d", F.date_format("Fecha_Reporte", "yyyy-MM-dd"))
-            .groupBy(*sp.SNAPSHOT_KEYS).pivot("_d", [d.strftime("%Y-%m-%d") for d in dates])
-            .agg(F.max("Cantidad")))
+    wide = sp.snapshot_pivot_wide(cells)
     write_output(Output(analysis, fmt="csv"), f"{root}/analisis_csv")
     outputs = {
         "activos": Output(analysis.where(F.col("Estado") == pallets.ACTIVE)),

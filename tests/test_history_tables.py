@@ -56,3 +56,22 @@ def test_filter_chain_parameters(spark, data_dir):
     rows = history_jobs.load_filtered(spark, base, spec).collect()
     assert rows and all(r["ProductId"].startswith("10000") and r["ProductId"] not in ("1000001", "1000002") for r in rows)
     assert all(dt.date(2026, 10, 2) <= r["fecha"] <= dt.date(2026, 10, 5) for r in rows)
+
+
+def test_wide_pivot_cells_match_long_form(spark, data_dir):
+    cells = history_jobs.load_cells(spark, f"{data_dir}/odd")
+    for cell, column in (("first", "stock_first"), ("sum", "stock_sum")):
+        wide = hp.history_pivot_wide(cells, cell=cell, with_total=False)
+        dates = [c for c in wide.columns if c not in hp.PIVOT_KEYS]
+        assert dates == sorted(dates)
+        long_total = cells.agg(F.sum(column)).first()[0]
+        wide_total = wide.select(sum(F.coalesce(F.col(f"`{d}`"), F.lit(0)) for d in dates).alias("t")) \
+            .agg(F.sum("t")).first()[0]
+        assert wide_total == long_total
+
+
+def test_true_top_page_holds_the_most_negative_keys(spark, data_dir):
+    cells = history_jobs.load_cells(spark, f"{data_dir}/odd")
+    page = hp.pivot_page(cells, max_rows=20, true_top=True).orderBy("position").collect()
+    everything = hp.pivot_page(cells, max_rows=None).orderBy("position").limit(20).collect()
+    assert [tuple(r) for r in page] == [tuple(r) for r in everything]
