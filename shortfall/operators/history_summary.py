@@ -264,3 +264,16 @@ def filtered_overview(filtered: DataFrame, cells: DataFrame, last=_UNSET) -> Dat
         F.count_distinct("fecha").alias("dates"),
     ).withColumn("_one", F.lit(1))
     return rows_part.join(cells_part, "_one").drop("_one")
+
+
+def zone_trend(filtered: DataFrame) -> DataFrame:
+    """Per zone and date over the filtered rows: |negative cost| and the
+    distinct products with negative stock, to follow each zone over time."""
+    rows = filtered.where(F.col("CompanyId").isNotNull())
+    return (
+        rows.groupBy("CompanyId", "fecha").agg(
+            F.abs(F.coalesce(exact_sum(F.when(_neg_cost(), F.col("CostStock"))), F.lit(0.0))).alias("cost_abs"),
+            F.count_distinct(F.when(F.col("Stock") < 0, F.col("ProductId"))).alias("negative_products"),
+        )
+        .orderBy("CompanyId", "fecha")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.ordering import latest_value, on_value, ranked_top
 from shortfall.functions.parsing import us_date
-from shortfall.operators.slips import FIELD_PATTERNS, OPEN_CODE, SLIP_KEY, bad_fields
+from shortfall.operators.slips import OPEN_CODE, SLIP_KEY, bad_fields
 
 MISSING_LIST = ["", "nan", "None"]
 # Closure grades by closure percentage (at least 80, at least 70, below).
@@ -212,5 +212,3 @@ def warehouse_performance(spark: SparkSession, slips: DataFrame, holidays: DataF
     return agg.select("Return_Prefix", "slips", "closed", _rate(F.col("closed"), F.col("slips")).alias("rate"),
                       "mean_business_days")
 
-
-__all__ = ["FIELD_PATTERNS"]

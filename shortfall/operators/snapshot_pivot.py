@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from shortfall.functions.ordering import latest_value
 from shortfall.functions.parsing import comma_items
 from shortfall.operators import grid
-from shortfall.operators.pallets import TOP_COLUMNS
 from shortfall.sources.reports import line_order
 
 SNAPSHOT_KEYS = ["Codigo", "Nombre", "ID_Pallet", "Almacen"]
@@ -189,5 +188,3 @@ def analysis_options(analysis: DataFrame) -> DataFrame:
     )
     return analysis.select(F.inline(offers)).where(F.col("value").isNotNull()).distinct().orderBy("kind", "value")
 
-
-__all__ = ["SNAPSHOT_KEYS", "PivotView", "TOP_COLUMNS", "snapshot_cells", "pivot_view"]

@@ -150,3 +150,13 @@ def pallet_series(spark: SparkSession, base_dir: str) -> DataFrame:
 def filtered_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overview of the filtered view: latest-day stock and cost, pivot figures."""
     return hs.filtered_overview(load_filtered(spark, base_dir), load_cells(spark, base_dir))
+
+
+def zone_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per zone and date: negative cost and products with negative stock."""
+    return hs.zone_trend(load_filtered(spark, base_dir))
+
+
+def pivot_page_true_top(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 500 pivot keys most negative on the latest date, sorted first."""
+    return hp.pivot_page(load_cells(spark, base_dir), max_rows=500, true_top=True)

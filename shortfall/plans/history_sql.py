@@ -198,6 +198,19 @@ from cells join chosen using (CompanyId, ProductId, ProductName_es, LabelId, Inv
 where stock_first <> 0
 """
 
+ZONE_TREND = "with " + TYPED_HISTORY + """
+select CompanyId, fecha, abs(coalesce(sum(CostStock) filter (where CostStock < 0), 0)) as cost_abs,
+       count(distinct ProductId) filter (where Stock < 0) as negative_products
+from f group by CompanyId, fecha
+"""
+
+PIVOT_PAGE_TRUE_TOP = "with " + TYPED_HISTORY + """
+select cast(row_number() over (order by last_day_stock asc nulls last, ProductId, ProductName_es,
+                                        InventLocationId, LabelId, CompanyId) as int) as position, *
+from (select * from keys order by last_day_stock asc nulls last, ProductId, ProductName_es,
+                                  InventLocationId, LabelId, CompanyId limit 500)
+"""
+
 HISTORY_SQL = {
     "history_kpis": HISTORY_KPIS,
     "zone_cost_summary": ZONE_COST_SUMMARY,
@@ -222,4 +235,6 @@ HISTORY_SQL = {
     "filtered_overview": FILTERED_OVERVIEW,
     "heatmap_matrix": HEATMAP_MATRIX,
     "pallet_series": PALLET_SERIES,
+    "zone_trend": ZONE_TREND,
+    "pivot_page_true_top": PIVOT_PAGE_TRUE_TOP,
 }

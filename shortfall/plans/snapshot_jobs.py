@@ -147,3 +147,8 @@ def erp_snapshot_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-pallet analysis with each ERP export acting as one dated snapshot."""
     lines = erp.erp_as_snapshot(load_erp_clean(spark, base_dir)).where(F.col("Fecha_Reporte").isNotNull())
     return pallets.pallet_analysis(lines)
+
+
+def analysis_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Choices offered by the analysis facets: warehouses, grades and states."""
+    return sp.analysis_options(load_analysis(spark, base_dir))
