@@ -35,7 +35,8 @@ def history_daily_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert every load date of the raw history, one date at a time in order."""
     root = work_folder(spark, "history-daily")
     raw = read_table(spark, base_dir, "inventario")
-    append_history_days(raw, f"{root}/inventario", f"{root}/ledger", f"{root}/quarantine")
+    append_history_days(raw, f"{root}/inventario", f"{root}/ledger", f"{root}/quarantine",
+                        staging_path=f"{root}/staging")
     return read_history_table(spark, f"{root}/inventario")
 
 

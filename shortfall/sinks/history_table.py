@@ -69,21 +69,40 @@ def load_days(raw: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in dates.collect())
 
 
+def stage_by_day(raw: DataFrame, staging_path: str) -> DataFrame:
+    """Type the raw rows once into a table partitioned by fecha, so that each
+    day's upsert reads one partition instead of scanning all raw rows again."""
+    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    type_history(raw).repartitionByRange(n, "fecha", "id").write.mode("overwrite") \
+        .partitionBy("fecha").parquet(staging_path)
+    return read_history_table(raw.sparkSession, staging_path)
+
+
 def append_history_days(raw: DataFrame, table_path: str, ledger_path: str, quarantine_path: str,
-                        days: list[dt.date] | None = None, resume: bool = True) -> list[dt.date]:
+                        days: list[dt.date] | None = None, resume: bool = True,
+                        staging_path: str | None = None) -> list[dt.date]:
     """Upsert each day of ``days`` (default: every load date of ``raw``) in
     ascending order. With ``resume``, days the ledger marks finished are
-    skipped. Rows whose fecha is not a date go to quarantine. Returns the days
-    written in this run."""
+    skipped. Rows whose fecha is not a date go to quarantine. With
+    ``staging_path`` the raw rows are typed once into a date-partitioned
+    staging table and every day reads only its partition (one pass over the
+    raw rows instead of one per day). Returns the days written in this run."""
     spark = raw.sparkSession
     quarantined_history(raw).write.mode("overwrite").parquet(quarantine_path)
-    todo = sorted(days if days is not None else load_days(raw))
+    source = stage_by_day(raw, staging_path) if staging_path else None
+    todo = sorted(days if days is not None else (
+        load_days(raw) if source is None
+        else [r[0] for r in source.select("fecha").distinct().collect()]))
     done = finished_days(spark, ledger_path) if resume else set()
     written = []
     for day in todo:
         if day in done:
             continue
-        append_history_day(raw, day, table_path)
+        if source is None:
+            append_history_day(raw, day, table_path)
+        else:
+            (source.where(F.col("fecha") == F.lit(day)).dropDuplicates(["id"]).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("fecha").parquet(table_path))
         stamp = spark.range(1).select(F.lit(day).alias("fecha"), F.current_timestamp().alias("finished_at"))
         stamp.write.mode("append").parquet(ledger_path)
         written.append(day)

@@ -24,6 +24,10 @@ def test_daily_upsert_equals_ingest_and_is_idempotent(spark, data_dir, tmp_path)
     again = read_history_table(spark, str(tmp_path / "daily"))
     assert again.count() == full.count() and again.exceptAll(full).count() == 0
     assert append_history_days(raw, str(tmp_path / "daily"), str(tmp_path / "ledger"), str(tmp_path / "q2")) == []
+    append_history_days(raw, str(tmp_path / "staged"), str(tmp_path / "ledger3"), str(tmp_path / "q3"),
+                        staging_path=str(tmp_path / "staging"))
+    staged = read_history_table(spark, str(tmp_path / "staged"))
+    assert staged.exceptAll(full).count() == 0 and full.exceptAll(staged).count() == 0
 
 
 def test_distributed_numbering_matches_sort(spark):
