@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the snapshot-file and ERP jobs, over the
 raw ``report_rows`` and ``erp_rows`` tables."""
 
-SNAPSHOT_LINES = r"""
+SNAPSHOT_SOURCE = r"""
 dated as (
   select distinct on (source_file, row_no) *,
          cast(try_strptime(nullif(regexp_extract(source_file, '([0-9]{8})', 1), ''), '%Y%m%d') as date)
@@ -21,7 +21,11 @@ clean as (
 ),
 lines as (
   select *, Codigo || '_' || ID_Pallet as ID_Unico_Pallet from clean where Cantidad_Negativa < 0
-),
+)
+"""
+
+# Pivot cells and the per-pallet analysis over a CTE named ``lines``.
+ANALYSIS_CTES = r"""
 cells as (
   select Codigo, Nombre, ID_Pallet, Almacen, Fecha_Reporte,
          arg_min(Cantidad_Negativa, (Fecha_Reporte, Archivo_Origen, row_no)) as Cantidad, count(*) as lines
@@ -61,6 +65,9 @@ analysis as (
 )
 """
 
+SNAPSHOT_LINES = SNAPSHOT_SOURCE + ",\n" + ANALYSIS_CTES
+
+
 SNAPSHOT_PIVOT_LONG = "with " + SNAPSHOT_LINES + "select * from cells"
 
 PALLET_ANALYSIS = "with " + SNAPSHOT_LINES + "select * from analysis"
@@ -175,6 +182,17 @@ from parsed p group by p.source_file
 
 WAREHOUSE_ROW_COUNTS = "with " + ERP_LINES + "select Almacen, count(*) as rows from erp group by Almacen"
 
+ERP_SNAPSHOT_ANALYSIS = "with " + ERP_LINES + r""",
+lines as (
+  select source_file as Archivo_Origen, row_no, cast(Codigo as varchar) as Codigo, Nombre,
+         cast(ID_Pallet as varchar) as ID_Pallet, Almacen, Inventario_Fisico as Cantidad_Negativa,
+         cast(try_strptime(regexp_extract(source_file, '([0-9]{8})', 1), '%Y%m%d') as date) as Fecha_Reporte,
+         cast(Codigo as varchar) || '_' || cast(ID_Pallet as varchar) as ID_Unico_Pallet
+  from erp
+  where try_strptime(regexp_extract(source_file, '([0-9]{8})', 1), '%Y%m%d') is not null
+),
+""" + ANALYSIS_CTES + "select * from analysis"
+
 SNAPSHOT_HEATMAP_MATRIX = "with " + SNAPSHOT_LINES + """,
 chosen as (select distinct Codigo, Nombre, ID_Pallet, Almacen from cells
            order by Codigo, Nombre, ID_Pallet, Almacen limit 20),
@@ -224,4 +242,5 @@ SNAPSHOT_SQL = {
     "snapshot_heatmap_matrix": SNAPSHOT_HEATMAP_MATRIX,
     "snapshot_pallet_series": SNAPSHOT_PALLET_SERIES,
     "top_n_report": TOP_N_REPORT,
+    "erp_snapshot_analysis": ERP_SNAPSHOT_ANALYSIS,
 }

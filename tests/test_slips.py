@@ -105,3 +105,48 @@ def test_business_days_match_brute_force(spark, data_dir):
                 want += day.weekday() < 5 and day not in holidays
                 day += dt.timedelta(days=1)
         assert got[(r["source_file"], r["page"], r["row_idx"])] == want
+
+
+def _brute(rows):
+    """Per-slip closed flag and tablet counts computed in plain Python."""
+    out = []
+    for r in rows:
+        def items(text):
+            return [x.strip() for x in text.split(",") if x.strip()]
+        closed = r["Open"].strip() in ("", "0") and r["Counted_Date"].strip() != ""
+        has_tablets = r["Tablets"] not in ("", "nan", "None")
+        t = len(items(r["Tablets"])) if has_tablets else 0
+        o = len(items(r["Open"])) if has_tablets and r["Open"] not in ("", "nan", "None", "0") else 0
+        out.append((r, closed, t, o))
+    return out
+
+
+def test_slip_metrics_match_brute_force(spark, data_dir):
+    import re
+
+    base = f"{data_dir}/odd"
+    rows = _brute(slip_jobs.load_slips(spark, base).collect())
+    kpis = {r["source_file"]: (r["total"], r["closed"]) for r in slip_jobs.slip_kpis(spark, base).collect()}
+    want = {}
+    for r, closed, _, _ in rows:
+        total, done = want.get(r["source_file"], (0, 0))
+        want[r["source_file"]] = (total + 1, done + closed)
+    assert kpis == want
+    m = slip_jobs.tablet_metrics(spark, base).first()
+    assert (m["total"], m["open"], m["closed"]) == (sum(t for *_, t, _ in rows), sum(o for *_, o in rows),
+                                                    sum(t - o for *_, t, o in rows))
+    integrity = {(r["source_file"], r["page"], r["row_idx"]): (r["expected"], r["found"])
+                 for r in slip_jobs.tablet_integrity(spark, base).collect()}
+    want = {}
+    for r, *_ in rows:
+        if re.fullmatch(r"[0-9]+", r["Total"]) and r["Open"] not in ("", "nan", "None"):
+            found = len(re.findall(r"[0-9]{2,4}[MALT]", r["Open"]))
+            if int(r["Total"]) != found:
+                want[(r["source_file"], r["page"], r["row_idx"])] = (int(r["Total"]), found)
+    assert integrity == want
+    customers = {}
+    for r, _, _, o in rows:
+        customers[r["Customer"]] = customers.get(r["Customer"], 0) + o
+    top = sorted(customers.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    got = [(r["Customer"], r["Abiertas"]) for r in slip_jobs.tablets_by_customer(spark, base).orderBy("rank").collect()]
+    assert got == top
