@@ -1,8 +1,10 @@
 """Latest-day cost and stock summaries of the history, by zone and warehouse.
 
-Each summary first finds the latest date L as one scalar (a one-column
-aggregate), then filters ``fecha = L`` as a literal, which the Parquet scan
-uses to skip row groups and, on the date-partitioned table, whole folders.
+Each latest-day summary first finds the latest date L as one scalar (a
+one-column aggregate), then filters ``fecha = L`` as a literal, which the
+Parquet scan uses to skip row groups and, on the date-partitioned table,
+whole folders. Callers that already know L pass it as ``last`` so jobs
+writing several views compute it once.
 The grouped aggregates are partial on the map side, so a skewed zone or
 product only sends one partial row per task through the shuffle.
 Money is summed in decimal so totals do not depend on the partitioning.
@@ -41,9 +43,6 @@ def history_kpis(history: DataFrame, last=_UNSET) -> DataFrame:
     final one-row aggregate reads the latest date's figures with ``max_by``
     over at most one row per date. ``last`` is accepted for symmetry with the
     other latest-day summaries and is not needed here.
-
-    Every latest-day summary takes an optional ``last`` (the latest date, when
-    the caller already knows it) so jobs writing several views compute it once.
     """
     neg_cost = _neg_cost()
     per_product = history.groupBy("fecha", "ProductId").agg(
