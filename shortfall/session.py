@@ -16,8 +16,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     AQE is on so shuffle partitions coalesce and skewed joins split at run
     time; the session time zone is UTC so dates parsed from text never move.
-    On a cluster, pass the cluster master and size ``shuffle_partitions`` so a
-    shuffle partition stays around 128-256 MB.
+    On a cluster, pass the cluster master and set ``shuffle_partitions`` to
+    about two to three times the total executor cores (for example 20,000 on
+    1,000 executors of 8 cores): AQE then merges small partitions toward the
+    advisory size, and the largest shuffles (the pivot cells, the snapshot
+    de-duplication) still get partitions of a few hundred MB.
     """
     builder = SparkSession.builder
     if driver_memory:
@@ -29,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
