@@ -212,3 +212,9 @@ DISPLAY_NAMES = {"CompanyId": "Zona", "ProductId": "Codigo", "ProductName_es": "
 def history_projection(df: DataFrame) -> DataFrame:
     """Rename the pivot key columns to their display names."""
     return df.withColumnsRenamed(DISPLAY_NAMES)
+
+
+def history_view_stats(cells: DataFrame, only_active: bool = False) -> DataFrame:
+    """Page statistics of the history pivot: total of first-row cells, keys
+    in view, mean per cell over dates, and date columns."""
+    return grid.page_stats(cells, PIVOT_KEYS, "fecha", "stock_first", only_active)

@@ -110,27 +110,12 @@ def warehouse_distribution_filtered(view_cells: DataFrame) -> DataFrame:
 
 
 def view_stats(view_cells: DataFrame, only_active: bool = False) -> DataFrame:
-    """Statistics of the filtered pivot page, one row.
-
-    total: sum of the view's cells. pallets: keys in view — all kept keys
-    when only active rows are shown, else keys with a cell on the last date
-    of the view. mean_per_cell: the mean over dates of each date's mean cell.
-    dates: date columns in view.
-    """
-    dated = view_cells.where(F.col("Fecha_Reporte").isNotNull())
-    last = latest_value(dated, "Fecha_Reporte")
-    per_date = dated.groupBy("Fecha_Reporte").agg(F.avg("Cantidad").alias("_m"))
-    key = F.struct(*SNAPSHOT_KEYS)
-    on_last = (F.col("Fecha_Reporte") == F.lit(last)) if last is not None else F.lit(False)
-    pallets = F.count_distinct(key) if only_active else F.count_distinct(
-        F.when(on_last & F.col("Cantidad").isNotNull(), key))
-    head = view_cells.agg(
-        F.coalesce(F.sum("Cantidad"), F.lit(0.0)).alias("total"),
-        pallets.alias("pallets"),
-    ).withColumn("_one", F.lit(1))
-    means = per_date.agg(F.avg("_m").alias("mean_per_cell"),
-                         F.count(F.lit(1)).alias("dates")).withColumn("_one", F.lit(1))
-    return head.join(means, "_one").drop("_one")
+    """Statistics of the filtered pivot page, one row: total of the view's
+    cells, pallets in view (all kept keys when only active rows are shown,
+    else keys with a cell on the last date of the view), the mean over dates
+    of each date's mean cell, and the number of date columns."""
+    stats = grid.page_stats(view_cells, SNAPSHOT_KEYS, "Fecha_Reporte", "Cantidad", only_active)
+    return stats.withColumnRenamed("keys_in_view", "pallets")
 
 
 def snapshot_heatmap_matrix(cells: DataFrame, n: int = 20) -> DataFrame:

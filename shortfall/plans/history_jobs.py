@@ -160,3 +160,8 @@ def zone_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def pivot_page_true_top(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 500 pivot keys most negative on the latest date, sorted first."""
     return hp.pivot_page(load_cells(spark, base_dir), max_rows=500, true_top=True)
+
+
+def history_view_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total, keys in view and mean per cell of the default history pivot page."""
+    return hp.history_view_stats(load_cells(spark, base_dir))

@@ -211,6 +211,13 @@ from (select * from keys order by last_day_stock asc nulls last, ProductId, Prod
                                   InventLocationId, LabelId, CompanyId limit 500)
 """
 
+HISTORY_VIEW_STATS = "with " + TYPED_HISTORY + """
+select (select coalesce(sum(stock_first), 0) from cells) as total,
+       (select count(*) from cells where fecha = (select max(fecha) from cells)) as keys_in_view,
+       (select avg(m) from (select avg(stock_first) as m from cells group by fecha)) as mean_per_cell,
+       (select count(distinct fecha) from cells) as dates
+"""
+
 HISTORY_SQL = {
     "history_kpis": HISTORY_KPIS,
     "zone_cost_summary": ZONE_COST_SUMMARY,
@@ -237,4 +244,5 @@ HISTORY_SQL = {
     "pallet_series": PALLET_SERIES,
     "zone_trend": ZONE_TREND,
     "pivot_page_true_top": PIVOT_PAGE_TRUE_TOP,
+    "history_view_stats": HISTORY_VIEW_STATS,
 }

@@ -152,3 +152,8 @@ def erp_snapshot_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 def analysis_options(spark: SparkSession, base_dir: str) -> DataFrame:
     """Choices offered by the analysis facets: warehouses, grades and states."""
     return sp.analysis_options(load_analysis(spark, base_dir))
+
+
+def snapshot_pivot_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide evolution pivot: one row per key, one column per report date."""
+    return sp.snapshot_pivot_wide(load_snapshot_cells(spark, base_dir))
