@@ -163,38 +163,39 @@ def slip_quality_checks(slips: DataFrame) -> DataFrame:
     )
 
 
-def working_day_calendar(spark: SparkSession, slips: DataFrame, holidays: DataFrame) -> DataFrame:
-    """A dense calendar over the span of the slips' dates: for each day d the
-    number of working days (Monday-Friday, not a holiday) up to and including d.
+# A Monday: weekdays are counted in whole weeks from here.
+_MONDAY = "1970-01-05"
 
-    Its size is the number of days in the span (bounded by the calendar, not
-    by the data), so the running count is a window over a small table, and
-    slips look days up with equi-joins instead of a range join.
-    """
-    span = slips.select(F.explode(F.array(us_date(F.col("Return_Date")), us_date(F.col("Counted_Date"))))
-                        .alias("d")).agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    days = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    off = holidays.select(F.col("holiday_date").cast("date").alias("day")).distinct().withColumn("_holiday", F.lit(True))
-    flagged = days.join(off, "day", "left").withColumn(
-        "_working", (F.dayofweek("day").between(2, 6) & F.col("_holiday").isNull()).cast("int"))
-    from pyspark.sql import Window
 
-    running = F.sum("_working").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
-    return flagged.select("day", running.cast("int").alias("working_to_date"))
+def weekdays_through(d: Column) -> Column:
+    """Number of Monday-Friday days from a fixed Monday up to and including
+    ``d`` (negative before it); the difference of two values counts the
+    weekdays in between. Pure arithmetic: no calendar table is needed."""
+    n = F.datediff(d, F.lit(_MONDAY).cast("date"))
+    return F.floor(n / 7) * 5 + F.least(F.pmod(n, F.lit(7)) + 1, F.lit(5))
 
 
 def with_business_days(spark: SparkSession, slips: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add ``business_days``: working days d with Return_Date < d <= Counted_Date
-    for closed slips with readable dates (0 when not counted after return),
-    null otherwise. Two equi-join lookups into the working-day calendar."""
-    cal = working_day_calendar(spark, slips, holidays)
-    c1 = cal.select(F.col("day").alias("_start"), F.col("working_to_date").alias("_w_start"))
-    c2 = cal.select(F.col("day").alias("_end"), F.col("working_to_date").alias("_w_end"))
-    base = slips.withColumn("_start", us_date(F.col("Return_Date"))).withColumn("_end", us_date(F.col("Counted_Date")))
-    joined = base.join(c1, "_start", "left").join(c2, "_end", "left")
-    days = F.when(is_closed() & F.col("_start").isNotNull() & F.col("_end").isNotNull(),
-                  F.greatest(F.col("_w_end") - F.col("_w_start"), F.lit(0)))
-    return joined.withColumn("business_days", days.cast("int")).drop("_start", "_end", "_w_start", "_w_end")
+    """Add ``business_days``: days d with Return_Date < d <= Counted_Date that
+    are Monday-Friday and not holidays, for closed slips with readable dates
+    (0 when not counted after return); null otherwise.
+
+    Weekdays come from ``weekdays_through``; the weekday holidays of the
+    period are counted in the sorted holiday list, held as one array in a
+    one-row table (its size is the holiday calendar, not the data), so each
+    slip is priced by expressions alone.
+    """
+    days = holidays.select(F.col("holiday_date").cast("date").alias("h")).where(
+        F.dayofweek("h").between(2, 6)).agg(F.array_sort(F.collect_set("h")).alias("_holidays"))
+    start, end = us_date(F.col("Return_Date")), us_date(F.col("Counted_Date"))
+    base = slips.withColumn("_start", start).withColumn("_end", end).withColumn("_one", F.lit(1))
+    joined = base.join(F.broadcast(days.withColumn("_one", F.lit(1))), "_one", "left")
+    off = F.size(F.filter(F.coalesce(F.col("_holidays"), F.array().cast("array<date>")),
+                          lambda h: (h > F.col("_start")) & (h <= F.col("_end"))))
+    worked = weekdays_through(F.col("_end")) - weekdays_through(F.col("_start")) - off
+    value = F.when(is_closed() & F.col("_start").isNotNull() & F.col("_end").isNotNull(),
+                   F.greatest(worked, F.lit(0)))
+    return joined.withColumn("business_days", value.cast("int")).drop("_start", "_end", "_one", "_holidays")
 
 
 def business_days_to_close(spark: SparkSession, slips: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 
 def write_bundle(spark: SparkSession, outputs: dict[str, Output], folder: str,
-                 concurrency: int = 4) -> DataFrame:
+                 concurrency: int = 8) -> DataFrame:
     """Write each table to ``folder/<name>`` and return (table, rows) counted
     from what was written — the header line of a CSV is not counted.
 

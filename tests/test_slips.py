@@ -150,3 +150,25 @@ def test_slip_metrics_match_brute_force(spark, data_dir):
     top = sorted(customers.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     got = [(r["Customer"], r["Abiertas"]) for r in slip_jobs.tablets_by_customer(spark, base).orderBy("rank").collect()]
     assert got == top
+
+
+def test_weekday_arithmetic_matches_calendar(spark):
+    import random
+
+    rng = random.Random(3)
+    pairs = [(dt.date(1950, 1, 1) + dt.timedelta(days=rng.randint(0, 22000)), rng.randint(-20, 400))
+             for _ in range(300)]
+    rows = [(a, a + dt.timedelta(days=k)) for a, k in pairs]
+    df = spark.createDataFrame(rows, "a date, b date")
+    got = [r[0] for r in df.select(slip_metrics.weekdays_through(F.col("b"))
+                                   - slip_metrics.weekdays_through(F.col("a"))).collect()]
+    want = []
+    for a, b in rows:
+        step = 1 if b >= a else -1
+        count, day = 0, a
+        while day != b:
+            day += dt.timedelta(days=step)
+            inside = day if step == 1 else day + dt.timedelta(days=1)
+            count += step * (inside.weekday() < 5)
+        want.append(count)
+    assert got == want
