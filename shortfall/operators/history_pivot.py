@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortfall.functions.ordering import latest_value, numbered
+from shortfall.functions.ordering import numbered
 from shortfall.operators import grid
 
 PIVOT_KEYS = ["CompanyId", "ProductId", "ProductName_es", "LabelId", "InventLocationId"]
@@ -45,33 +45,31 @@ def pivot_cells(filtered: DataFrame, keep_sum: bool = True) -> DataFrame:
     return cells.withColumn("clave", F.concat_ws("_", "ProductId", "LabelId"))
 
 
-def _last_day_stock(cells: DataFrame, last: dt.date | None) -> Column:
-    if last is None:
-        return F.lit(None).cast("bigint")
-    return F.max(F.when(F.col("fecha") == F.lit(last), F.col("stock_first")))
-
-
 def pivot_rows(cells: DataFrame) -> DataFrame:
     """One row per pivot key with its latest-date cell (null if none) and totals.
 
-    Each key has at most one cell per date, so the latest-date value is a
-    conditional max inside the same aggregate — no join back to the cells.
+    Each key keeps its own latest cell (``max_by`` over its dates); the
+    latest date of the whole pivot is a one-row aggregate over the per-key
+    rows, broadcast back to them (one row). Both branches run as stages of
+    the same query, side by side, instead of a separate job for the date.
     """
-    last = latest_value(cells)
-    return cells.groupBy(*PIVOT_KEYS).agg(
-        _last_day_stock(cells, last).alias("last_day_stock"),
+    per_key = cells.groupBy(*PIVOT_KEYS).agg(
+        F.max("fecha").alias("_key_last"),
+        F.max_by("stock_first", "fecha").alias("_key_last_stock"),
         F.sum("stock_first").cast("bigint").alias("Total_Historico"),
         F.count(F.lit(1)).alias("dates"),
     )
+    latest = per_key.agg(F.max("_key_last").alias("_last")).withColumn("_one", F.lit(1))
+    joined = per_key.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
+    on_last = F.when(F.col("_key_last") == F.col("_last"), F.col("_key_last_stock"))
+    return joined.select(*PIVOT_KEYS, on_last.cast("bigint").alias("last_day_stock"), "Total_Historico", "dates")
 
 
 def active_pivot_rows(cells: DataFrame) -> DataFrame:
     """Keys whose cell on the latest cell date exists and is not 0."""
-    last = latest_value(cells)
-    if last is None:
-        return cells.where(F.lit(False)).select(*PIVOT_KEYS, F.col("stock_first").alias("last_day_stock"))
-    return cells.where((F.col("fecha") == F.lit(last)) & (F.col("stock_first") != 0)).select(
-        *PIVOT_KEYS, F.col("stock_first").alias("last_day_stock"))
+    rows = pivot_rows(cells)
+    return rows.where(F.col("last_day_stock").isNotNull() & (F.col("last_day_stock") != 0)).select(
+        *PIVOT_KEYS, "last_day_stock")
 
 
 def pivot_row_totals(cells: DataFrame) -> DataFrame:
