@@ -92,7 +92,7 @@ def _shift(values: dict[str, Column], start: int, by: int, cond: Column) -> dict
 def _split_first_cell(v: dict[str, Column]) -> dict[str, Column]:
     c0 = v["c0"]
     merged = c0.contains("\n") & c0.rlike(SLIP_NUMBER)
-    lines = F.filter(F.transform(F.split(c0, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    lines = F.filter(F.transform(F.split(c0, "\r?\n"), lambda x: F.trim(x)), lambda x: x != "")
     state = F.get(F.filter(lines, lambda x: x.rlike(STATE)), 0)
     slip = F.get(F.filter(lines, lambda x: x.rlike("^" + SLIP_NUMBER + "$")), 0)
     prefix = F.get(F.filter(lines, lambda x: ~x.rlike(STATE) & ~x.rlike("^" + SLIP_NUMBER + "$")
@@ -100,7 +100,8 @@ def _split_first_cell(v: dict[str, Column]) -> dict[str, Column]:
     out = _shift(v, 1, 2, merged)
     out["c0"] = F.when(merged, F.coalesce(state, F.lit(DEFAULT_STATE))).otherwise(c0)
     out["c1"] = F.when(merged, F.upper(F.coalesce(prefix, F.lit(DEFAULT_PREFIX)))).otherwise(out["c1"])
-    out["c2"] = F.when(merged, slip).otherwise(out["c2"])
+    found = F.regexp_extract(c0, SLIP_NUMBER, 0)
+    out["c2"] = F.when(merged, F.coalesce(slip, found)).otherwise(out["c2"])
     return out
 
 
