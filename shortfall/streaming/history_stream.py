@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shortfall.sources.history import HISTORY_COLUMNS, quarantined_history, type_history
 
@@ -25,10 +26,12 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
 
 def start_history_stream(spark: SparkSession, source_dir: str, table_path: str, quarantine_path: str,
                          checkpoint_path: str, max_files_per_trigger: int = 1,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, schema: StructType | str | None = None) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once the files
     present at start are processed (a restart picks up from the checkpoint)."""
-    schema = spark.read.parquet(source_dir).schema
+    # A stream needs the raw schema up front; without one it is read from the
+    # files already landed (so the folder must not be empty then).
+    schema = schema if schema is not None else spark.read.parquet(source_dir).schema
     source = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 

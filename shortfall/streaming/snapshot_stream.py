@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shortfall.sources.reports import SNAPSHOT_COLUMNS, quarantined_reports, snapshot_lines
 
@@ -28,9 +29,11 @@ def _existing(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 def start_snapshot_stream(spark: SparkSession, source_dir: str, table_path: str, quarantine_path: str,
                           checkpoint_path: str, max_files_per_trigger: int = 1,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, schema: StructType | str | None = None) -> StreamingQuery:
     """Start the incremental load of report files from ``source_dir``."""
-    schema = spark.read.parquet(source_dir).schema
+    # A stream needs the raw schema up front; without one it is read from the
+    # files already landed (so the folder must not be empty then).
+    schema = schema if schema is not None else spark.read.parquet(source_dir).schema
     source = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 

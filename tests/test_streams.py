@@ -53,3 +53,15 @@ def test_snapshot_stream_skips_relanded_file_and_replays(spark, data_dir, tmp_pa
     expected = snapshot_lines(raw)
     assert streamed.count() == expected.count()
     assert streamed.exceptAll(expected).count() == 0
+
+
+def test_stream_starts_on_an_empty_folder_with_a_schema(spark, data_dir, tmp_path):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/inventario.parquet")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    args = dict(source_dir=str(landing), table_path=str(tmp_path / "table"), quarantine_path=str(tmp_path / "q"),
+                checkpoint_path=str(tmp_path / "ck"), schema=raw.schema)
+    start_history_stream(spark, **args).awaitTermination()
+    raw.write.mode("append").parquet(str(landing))
+    start_history_stream(spark, **args).awaitTermination()
+    assert read_streamed_history(spark, str(tmp_path / "table")).count() == raw.count()
