@@ -123,3 +123,13 @@ def test_severity_approx_within_stated_bound(spark, data_dir):
     for r in approx:
         if r["Severidad"] != exact[r["ID_Unico_Pallet"]]:
             assert any(lo <= r["x"] <= hi for lo, hi in edges)
+
+
+def test_ranked_path_gives_the_same_analysis(spark, data_dir, monkeypatch):
+    from shortfall.plans import snapshot_jobs
+
+    base = f"{data_dir}/odd"
+    exact = sorted(tuple(r) for r in snapshot_jobs.pallet_analysis(spark, base).collect())
+    monkeypatch.setattr(pallets, "EXACT_MAP_LIMIT", 0)
+    ranked = sorted(tuple(r) for r in snapshot_jobs.pallet_analysis(spark, base).collect())
+    assert ranked == exact
