@@ -79,3 +79,25 @@ def test_true_top_page_holds_the_most_negative_keys(spark, data_dir):
     page = hp.pivot_page(cells, max_rows=20, true_top=True).orderBy("position").collect()
     everything = hp.pivot_page(cells, max_rows=None).orderBy("position").limit(20).collect()
     assert [tuple(r) for r in page] == [tuple(r) for r in everything]
+
+
+def test_filter_lists_and_options(spark, data_dir):
+    from shortfall.operators import history_summary as hs
+    from shortfall.operators.history_filters import HistoryFilter
+
+    base = f"{data_dir}/odd"
+    history = history_jobs.load_history(spark, base)
+    rows = history.select("CompanyId", "InventLocationId", "ProductId").distinct().collect()
+    zone = sorted({r["CompanyId"] for r in rows if r["CompanyId"]})[0]
+    warehouses = sorted({r["InventLocationId"] for r in rows if r["CompanyId"] == zone and r["InventLocationId"]})
+    options = hs.filter_options(history, zones=[zone]).where("kind = 'warehouse'").collect()
+    assert sorted(r["value"] for r in options) == warehouses
+    products = sorted({r["ProductId"] for r in rows})[:2]
+    spec = HistoryFilter(only_negative=False, zones=[zone], warehouses=warehouses[:1],
+                         include=" , ".join(products))
+    kept = history_jobs.load_filtered(spark, base, spec).collect()
+    assert all(r["CompanyId"] == zone and r["InventLocationId"] == warehouses[0] and r["ProductId"] in products
+               for r in kept)
+    expected = history.where((F.col("CompanyId") == zone) & (F.col("InventLocationId") == warehouses[0])
+                             & F.col("ProductId").isin(products)).count()
+    assert len(kept) == expected
