@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.llm.components import connected_components
@@ -22,10 +22,11 @@ from shortfall.llm.words import mix, shingle_sets, word_blocks
 
 ROWS = 4
 BANDS = 24
-#: Star checks with another centre before the rest is checked pair by pair.
-STAR_STEPS = 8
-#: Pairs left for each bucket member, below which all of them are checked.
-FEW_PAIRS = 20
+#: Checks of every group of copies against a few of its members, before the rest
+#: is searched by rare shingles.
+STAR_STEPS = 2
+#: Different centres that a group has in one step, as its bands take turns.
+CENTRES = 6
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -113,43 +114,57 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _sharing_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that can be similar, by their rarest shingles.
+
+    With shingles ordered from rare to frequent, two similar sets must share one
+    before either has too few left for the overlap that the similarity needs
+    (prefix filtering). Shingles of one document alone take up places in this order
+    but find no partner, so copies with many changes of their own drop out early.
+    """
+    shingles = members.join(sets, "id").select("id", "n_shingles", "component", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
+    own = Window.partitionBy("id")
+    ranked = shingles.join(common, "shingle").withColumn(
+        "place", F.col("n_shingles") - F.count("*").over(own) + F.row_number().over(own.orderBy("df", "shingle")))
+    rare = staged(ranked.where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n_shingles")).drop("df"), "rare")
+    x, y = rare.alias("x"), rare.alias("y")
+    overlap = F.ceil(percent * (F.col("x.n_shingles") + F.col("y.n_shingles")) / (100 + percent))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id"))
+                  & (F.col("x.component") != F.col("y.component"))
+                  & (F.col("x.place") <= F.col("x.n_shingles") - overlap + 1)
+                  & (F.col("y.place") <= F.col("y.n_shingles") - overlap + 1)
+                  ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def _joined(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """``node`` and ``component`` of bucket members that links join; None without links.
 
-    Each step checks the members of a bucket against one centre only, another
-    one each time, and leaves out members already joined with it. Once few pairs
-    are left, all of them are checked: every member that is apart from the
-    centre against every other member that it is not joined with. So no link
-    between bucket mates is lost, while a large group of copies costs its size
-    and not its square.
+    Copies are first checked against a few centres of their buckets only, which
+    joins most of a large group at the cost of its size. Members of buckets that
+    still hold several components are then searched for all links between these.
     """
     joined, members = None, buckets.withColumn("component", F.col("id"))
     for step in range(STAR_STEPS + 1):
-        centres = members.groupBy("band").agg(F.min(
-            F.struct(F.xxhash64("id", F.lit(step)), "id", "n_shingles", "component")).alias("centre"))
+        centres = members.groupBy("band").agg(
+            F.min(F.struct(F.xxhash64("id", F.lit(step), F.pmod("band", F.lit(CENTRES))), "id",
+                           "n_shingles", "component")).alias("centre"),
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         beside = members.join(centres, "band")
-        loose = beside.where("component != centre.component")
-        last = step == STAR_STEPS
-        if step:
-            sizes = loose.groupBy("band").agg(F.count("*").alias("k")).join(
-                members.groupBy("band").agg(F.count("*").alias("n")), "band")
-            left = sizes.agg(F.sum(F.col("k").cast("double") * F.col("n")), F.sum("n")).first()
-            if not left[0]:
-                return joined
-            last = last or left[0] <= FEW_PAIRS * left[1]
-        if last:
-            mates = members.select("band", F.struct("id", "n_shingles", "component").alias("centre"))
-            loose = loose.drop("centre").join(mates, "band").where("component != centre.component")
-        pairs = loose.where(100 * F.least("n_shingles", "centre.n_shingles")
-                            >= percent * F.greatest("n_shingles", "centre.n_shingles"))
-        pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+        if step < STAR_STEPS:
+            pairs = beside.where((F.col("component") != F.col("centre.component"))
+                                 & (100 * F.least("n_shingles", "centre.n_shingles")
+                                    >= percent * F.greatest("n_shingles", "centre.n_shingles")))
+            pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+        else:
+            pairs = _sharing_rare_shingles(beside.select("id", "n_shingles", "component").distinct(), sets, percent)
         found = staged(_confirmed(pairs, sets, percent), "links")
         if not found.isEmpty():
             joined = connected_components(found if joined is None else found.union(joined))
-            members = staged(buckets.join(joined.withColumnRenamed("node", "id"), "id", "left")
-                             .withColumn("component", F.coalesce("component", "id")), "members")
-        if last:
-            return joined
+            if step < STAR_STEPS:
+                members = staged(buckets.join(joined.withColumnRenamed("node", "id"), "id", "left")
+                                 .withColumn("component", F.coalesce("component", "id")), "members")
+    return joined
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
