@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shortfall.llm import bpe, decontamination, near_duplicates, sharding, toxicity
+from shortfall.llm import bpe, decontamination, near_duplicates, repeated_passages, sharding, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
@@ -47,3 +48,9 @@ def toxicity_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     terms = toxicity.learn_toxicity(docs, _table(spark, base_dir, "labels"))
     return toxicity.toxicity_scores(docs, terms).select(
         "doc_id", toxicity.held_out().alias("held_out"), "score", "predicted", "passages")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without passages of 35 words that occur more than once."""
+    return repeated_passages.without_repeats(_table(spark, base_dir, "documents"), 35).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
