@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.llm import bpe, decontamination, near_duplicates, repeated_passages, sharding, toxicity
+from shortfall.llm import (
+    bpe, decontamination, embedding_duplicates, near_duplicates, repeated_passages, sharding, toxicity,
+)
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
@@ -54,3 +56,8 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents without passages of 35 words that occur more than once."""
     return repeated_passages.without_repeats(_table(spark, base_dir, "documents"), 35).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings."""
+    return embedding_duplicates.linked_vectors(_table(spark, base_dir, "embeddings"), 0.93)
