@@ -15,6 +15,7 @@ STAGES = [
     ("toxicity", stages.without_toxic_documents),
     ("near duplicates", stages.without_near_duplicates),
     ("benchmark decontamination", stages.without_benchmark_passages),
+    ("secret scan", stages.without_secrets),
     ("byte-pair encoding", stages.encoded),
 ]
 

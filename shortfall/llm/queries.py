@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.llm import (
-    bpe, decontamination, embedding_duplicates, near_duplicates, repeated_passages, sharding, toxicity,
+    bpe, decontamination, embedding_duplicates, near_duplicates, quality, repeated_passages,
+    secret_scan, sharding, toxicity,
 )
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -61,3 +62,17 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings."""
     return embedding_duplicates.linked_vectors(_table(spark, base_dir, "embeddings"), 0.93)
+
+
+def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of credentials in all documents."""
+    docs = _table(spark, base_dir, "documents")
+    return secret_scan.find_secrets(docs, secret_scan.learn_secrets(secret_scan.assigned_findings(docs)))
+
+
+def quality_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grades of all documents: 0 poor, 1 good but toxic, 2 good; kept from grade 1 on."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    grades = labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1)
+                           .when(F.col("quality") == 1, 2).alias("grade"))
+    return quality.graded_documents(docs, quality.learn_grades(docs, grades, 3), least=1)

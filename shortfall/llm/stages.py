@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.llm import bpe, decontamination, near_duplicates, toxicity
+from shortfall.llm import bpe, decontamination, near_duplicates, secret_scan, toxicity
 from shortfall.llm.queries import tokenizer_path
 
 
@@ -27,6 +27,13 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: s
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """All documents with credentials replaced; ``n_chars`` follows the changed text."""
+    forest = secret_scan.learn_secrets(secret_scan.assigned_findings(docs))
+    clean = secret_scan.without_secrets(docs, forest)
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
+
+
 def encoded(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of the documents."""
     return bpe.encode_texts(docs, tokenizer_path())

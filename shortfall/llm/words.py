@@ -40,8 +40,9 @@ def _powers(step: int, n: int) -> np.ndarray:
 class WordBlock:
     """Words of the texts in rows ``first`` to ``last`` (exclusive) of a batch.
 
-    ``bounds[i]`` to ``bounds[i + 1]`` are the words of the i-th of these texts;
-    ``starts`` and ``ends`` are byte positions in ``data``.
+    ``bounds[i]`` to ``bounds[i + 1]`` are the words of the i-th of these texts and
+    ``offsets`` likewise its bytes; ``starts`` and ``ends`` of words are places in
+    ``data``.
     """
 
     first: int
@@ -53,6 +54,7 @@ class WordBlock:
     data: np.ndarray
     sums: np.ndarray
     back: np.ndarray
+    offsets: np.ndarray
 
     def prefix_keys(self, size: int) -> np.ndarray:
         """Keys of the first ``size`` bytes of each word, of the whole word if it is shorter."""
@@ -136,7 +138,8 @@ def _block(first: int, last: int, offsets: np.ndarray, data: np.ndarray, values:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * forth[: len(data)], out=sums[1:])
     keys = mix((sums[ends] - sums[starts]) * back[starts])
-    return WordBlock(first, last, keys, np.searchsorted(starts, offsets), starts, ends, data, sums, back)
+    return WordBlock(first, last, keys, np.searchsorted(starts, offsets), starts, ends, data, sums, back,
+                     offsets)
 
 
 def sequence_keys(keys: np.ndarray, size: int) -> np.ndarray:
