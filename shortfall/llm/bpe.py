@@ -55,7 +55,8 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
 class Vocabulary:
     """Merges, tokens and special tokens of a byte-level tokenizer file."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, merges: int | None = None):
+        """``merges``: how many of the file's merges to use, from the first; all by default."""
         with open(path, encoding="utf-8") as file:
             given = json.load(file)
         to_byte = printable_bytes()
@@ -63,7 +64,7 @@ class Vocabulary:
         self.special = {x["content"]: x["id"] for x in given["added_tokens"]}
         self.ids = {as_bytes(t): k for t, k in given["model"]["vocab"].items() if t not in self.special}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in given["model"]["merges"]]
-        self.merges = [(as_bytes(a), as_bytes(b)) for a, b in pairs]
+        self.merges = [(as_bytes(a), as_bytes(b)) for a, b in pairs[:merges]]
         self.lookahead = sufficient_lookahead(self.merges)
 
 

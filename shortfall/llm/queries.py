@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.llm import (
-    bpe, decontamination, embedding_duplicates, near_duplicates, quality, repeated_passages,
-    secret_scan, sharding, toxicity,
+    bpe, decontamination, embedding_duplicates, language_model, near_duplicates, quality,
+    repeated_passages, secret_scan, sharding, toxicity,
 )
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -76,3 +76,8 @@ def quality_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     grades = labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1)
                            .when(F.col("quality") == 1, 2).alias("grade"))
     return quality.graded_documents(docs, quality.learn_grades(docs, grades, 3), least=1)
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probabilities of all documents; every tenth is kept out of training."""
+    return language_model.score_texts(_table(spark, base_dir, "documents"), tokenizer_path())
