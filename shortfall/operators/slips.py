@@ -1,20 +1,11 @@
 """Return-slip tables extracted from PDF reports: candidate choice and repairs.
 
 Each report file is extracted by several methods (candidates). Per file the
-candidate with the best score is used. Its rows are then repaired with
-column expressions, in a fixed order, undoing what extraction does to cells:
-
-1. missing cells become '';
-2. state, prefix and slip merged in the first cell with line breaks (the rest
-   shifted left by two) are split back;
-3. prefix and slip merged in one cell are split;
-4. a definitive word glued to the end of the customer is moved to Definitive;
-5. cells shifted left by a dropped, empty Counted_Date move back right;
-6. Total and Open merged in one cell are split (the rest moves right);
-7. a continuation row directly below (same page, no slip number) hands its
-   codes to an Open (or Tablets) ending in a comma;
-8. code lists lose line breaks and trailing commas, joined by ', ';
-9. a small bare number in Open of a closed, counted slip is cleared.
+candidate with the best score is used. Extraction merges, drops and shifts cells,
+so a row is read outward from what can be recognised in it: the slip number parts
+the warehouse and prefix before it from the fields after it, the definitive word and
+the counted date part the texts from the figures, and the first coded tablet parts
+Total from Open. A field is thus found by what stands around it, not by its column.
 
 Continuation rows are found with ``lead`` over (file, method, page) ordered by
 row position: a page is a bounded group, so the window never gathers more
@@ -27,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions.parsing import name_date
-from shortfall.session import shared_root
 
 CELLS = [f"c{i}" for i in range(18)]
 SLIP_FIELDS = [
@@ -38,13 +28,10 @@ SLIP_FIELDS = [
 SLIP_KEY = ["source_file", "page", "row_idx"]
 
 SLIP_NUMBER = r"7290000[0-9]{5}"
-STATE = r"^[A-Z]{2,3}$"
 US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 OPEN_CODE = r"[0-9]{2,4}[MALT]"
-TABLET_CODE = r"\b[0-9]{2,4}\b"
-DEFINITIVE = "(No|Yes|Ye)"
-# Fallback state and prefix when a merged first cell lacks them.
-DEFAULT_STATE, DEFAULT_PREFIX = "FL", "612D"
+_LAST_WORD = r"(?s)^(.*\S)\s+(Yes|No|Ye)\s*$"
+_COUNT_AND_CODES = r"(?s)^\s*([0-9]+)\s+([0-9]+[MALT]\b.*)$"
 
 
 def candidate_scores(cells: DataFrame) -> DataFrame:
@@ -79,189 +66,69 @@ def chosen_cells(cells: DataFrame) -> DataFrame:
     return cells.join(chosen, ["source_file", "method"], "left_semi")
 
 
-def _shift(values: dict[str, Column], start: int, by: int, cond: Column) -> dict[str, Column]:
-    """Move cells start.. right by ``by`` places where ``cond`` holds."""
-    out = dict(values)
-    for i in range(start + by, 18):
-        out[f"c{i}"] = F.when(cond, values[f"c{i - by}"]).otherwise(values[f"c{i}"])
-    for i in range(start, min(start + by, 18)):
-        out[f"c{i}"] = F.when(cond, F.lit("")).otherwise(values[f"c{i}"])
-    return out
-
-
-def _split_first_cell(v: dict[str, Column]) -> dict[str, Column]:
-    c0 = v["c0"]
-    merged = c0.contains("\n") & c0.rlike(SLIP_NUMBER)
-    lines = F.filter(F.transform(F.split(c0, "\r?\n"), lambda x: F.trim(x)), lambda x: x != "")
-    state = F.get(F.filter(lines, lambda x: x.rlike(STATE)), 0)
-    slip = F.get(F.filter(lines, lambda x: x.rlike("^" + SLIP_NUMBER + "$")), 0)
-    prefix = F.get(F.filter(lines, lambda x: ~x.rlike(STATE) & ~x.rlike("^" + SLIP_NUMBER + "$")
-                            & (F.length(x) <= 10) & x.rlike(r"^(?i)(RO-[A-Z]{2}|[0-9A-Z]+)$")), 0)
-    out = _shift(v, 1, 2, merged)
-    out["c0"] = F.when(merged, F.coalesce(state, F.lit(DEFAULT_STATE))).otherwise(c0)
-    out["c1"] = F.when(merged, F.upper(F.coalesce(prefix, F.lit(DEFAULT_PREFIX)))).otherwise(out["c1"])
-    found = F.regexp_extract(c0, SLIP_NUMBER, 0)
-    out["c2"] = F.when(merged, F.coalesce(slip, found)).otherwise(out["c2"])
-    return out
-
-
-def _split_prefix_slip(v: dict[str, Column]) -> dict[str, Column]:
-    pattern = r"^(?i)(RO-[A-Z]{2}|[0-9]+[A-Z]*)\s*(" + SLIP_NUMBER + ")"
-    m1, m2, m3 = (F.trim(v[c]).rlike(pattern) for c in ("c1", "c2", "c3"))
-
-    def grp(c: str, i: int) -> Column:
-        return F.regexp_extract(F.trim(v[c]), pattern, i)
-
-    empty1 = F.trim(v["c1"]).isin("", "nan")
-    empty2 = F.trim(v["c2"]).isin("", "nan")
-    out = dict(v)
-    out["c1"] = (F.when(m1, F.upper(grp("c1", 1)))
-                 .when(m2, F.when(empty1, F.upper(grp("c2", 1))).otherwise(v["c1"]))
-                 .when(m3, F.when(empty1, F.upper(grp("c3", 1))).otherwise(v["c1"]))
-                 .otherwise(v["c1"]))
-    out["c2"] = (F.when(m1, grp("c1", 2))
-                 .when(m2, grp("c2", 2))
-                 .when(m3, F.when(empty2, grp("c3", 2)).otherwise(v["c2"]))
-                 .otherwise(v["c2"]))
-    return out
-
-
-def _split_definitive(v: dict[str, Column]) -> dict[str, Column]:
-    """The first of c8, c9, c10 ending in a doubled definitive word, or (c8,
-    c9 only, with Definitive empty) in a single one, gives it to Definitive."""
-    double = r"^(.+?)\s+" + DEFINITIVE + r"\s+" + DEFINITIVE + r"\s*$"
-    single = r"^(.+?)\s+" + DEFINITIVE + r"\s*$"
-    c10_empty = F.trim(v["c10"]).isin("", "nan")
-
-    def t(c: str) -> Column:
-        return F.trim(v[c])
-
-    def joined(c: str) -> Column:
-        return F.concat_ws(" ", F.trim(F.regexp_extract(t(c), double, 1)), F.regexp_extract(t(c), double, 2))
-
-    def kept(c: str) -> Column:
-        return F.trim(F.regexp_extract(t(c), single, 1))
-
-    d8 = t("c8").rlike(double)
-    s8 = ~d8 & t("c8").rlike(single) & c10_empty
-    done = d8 | s8
-    d9 = ~done & t("c9").rlike(double)
-    s9 = ~done & ~d9 & t("c9").rlike(single) & c10_empty
-    done = done | d9 | s9
-    d10 = ~done & t("c10").rlike(double)
-    out = dict(v)
-    out["c8"] = F.when(d8, joined("c8")).when(s8, kept("c8")).otherwise(v["c8"])
-    out["c9"] = F.when(d9, joined("c9")).when(s9, kept("c9")).otherwise(v["c9"])
-    out["c10"] = (F.when(d8 & c10_empty, F.regexp_extract(t("c8"), double, 3))
-                  .when(s8, F.regexp_extract(t("c8"), single, 2))
-                  .when(d9 & c10_empty, F.regexp_extract(t("c9"), double, 3))
-                  .when(s9, F.regexp_extract(t("c9"), single, 2))
-                  .when(d10, joined("c10"))
-                  .otherwise(v["c10"]))
-    return out
-
-
-def _unshift_counted_date(v: dict[str, Column]) -> dict[str, Column]:
-    counted = F.trim(v["c11"])
-    cond = F.trim(v["c10"]).isin("No", "no", "NO") & ~counted.rlike(US_DATE) & ~counted.isin("", "nan")
-    return _shift(v, 11, 1, cond)
-
-
-def _split_total_open(v: dict[str, Column]) -> dict[str, Column]:
-    pattern = r"^([0-9]+)\s+([0-9\s,]+[MALT].*)$"
-    t = F.trim(v["c13"])
-    merged = t.rlike(pattern)
-    out = _shift(v, 14, 1, merged)
-    out["c13"] = F.when(merged, F.regexp_extract(t, pattern, 1)).otherwise(v["c13"])
-    out["c14"] = F.when(merged, F.trim(F.regexp_extract(t, pattern, 2))).otherwise(out["c14"])
-    return out
-
-
-def _fold_continuation(v: dict[str, Column]) -> dict[str, Column]:
-    nxt = F.col("_next_text")
-    takes = nxt.isNotNull() & ~F.coalesce(F.col("_next_is_slip"), F.lit(True))
-    out = dict(v)
-    for c, pattern in (("c12", TABLET_CODE), ("c14", OPEN_CODE)):
-        found = F.regexp_extract_all(nxt, F.lit(pattern), 0)
-        hit = takes & F.trim(v[c]).endswith(",") & (F.size(found) > 0)
-        out[c] = F.when(hit, F.concat_ws(" ", v[c], F.array_join(found, ", "))).otherwise(v[c])
-    return out
-
-
 def code_list(c: Column) -> Column:
-    """Codes split at commas and line breaks, trimmed, blanks dropped, joined by ', '."""
-    items = F.filter(F.transform(F.split(c, r"[,\n]"), lambda x: F.trim(x)), lambda x: x != "")
-    return F.array_join(items, ", ")
-
-
-def _normalise_lists(v: dict[str, Column]) -> dict[str, Column]:
-    out = dict(v)
-    out["c12"] = code_list(v["c12"])
-    out["c14"] = code_list(v["c14"])
-    return out
-
-
-def _clear_closed_open(v: dict[str, Column]) -> dict[str, Column]:
-    definitive = F.trim(v["c10"]).isin("Yes", "Ye", "yes", "ye", "YES", "YE")
-    counted = ~F.trim(v["c11"]).isin("", "nan")
-    open_ = F.trim(v["c14"])
-    junk = (open_ != "") & ~open_.rlike("[MALT]") & open_.rlike("^[0-9]+$") & (open_.try_cast("bigint") <= 5)
-    out = dict(v)
-    out["c14"] = F.when(definitive & counted & F.coalesce(junk, F.lit(False)), F.lit("")).otherwise(v["c14"])
-    return out
-
-
-def _apply(df: DataFrame, step, keep: list[str]) -> DataFrame:
-    """One repair step: read the 18 cells from the ``cells`` array, write a new one.
-
-    The cells travel as one array column and a step yields either the
-    repaired array or the unchanged one. That keeps each step a separate,
-    constant-size projection: the optimizer does not inline a step into the
-    next, so planning stays linear in the number of steps.
-    """
-    current = F.col("cells")
-    values = {c: F.get(current, i) for i, c in enumerate(CELLS)}
-    out = step(values)
-    repaired = F.array(*[out[c] for c in CELLS])
-    changed = ~repaired.eqNullSafe(current)
-    return df.select(*keep, F.when(changed, repaired).otherwise(current).alias("cells"))
-
-
-def clean_slips(cells: DataFrame, materialize: bool = True) -> DataFrame:
-    """One clean 18-field row per slip row of the chosen candidate of each file.
-
-    Row-local repairs run first; then one window over (file, method, page)
-    gives each row the raw text of the row below it, which folds
-    continuation rows. With ``materialize`` the clean rows are written once
-    as a reliable checkpoint in the shared checkpoint folder: every slip
-    metric reuses them, and later filters start from that table instead of
-    being rewritten back through each repair step.
-    """
-    chosen = chosen_cells(cells)
-    padded = chosen.select("source_file", "method", "page", "row_idx",
-                           F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CELLS]).alias("cells"))
-    rows = padded.withColumn("_text", F.array_join(F.col("cells"), " "))
-    keep = ["source_file", "method", "page", "row_idx", "_text"]
-    for step in (_split_first_cell, _split_prefix_slip, _split_definitive, _unshift_counted_date,
-                 _split_total_open):
-        rows = _apply(rows, step, keep)
+    """Codes parted by commas, blanks or line breaks, joined by ', '."""
+    return F.array_join(F.regexp_extract_all(c, F.lit(r"[^,\s]+"), 0), ", ")
+
+
+def _cell(cells: str, place: int) -> Column:
+    return F.coalesce(F.get(F.col(cells), F.lit(place)), F.lit(""))
+
+
+def _parted(rows: DataFrame) -> DataFrame:
+    """Part the row at its slip number: ``front`` words before it, ``rest`` cells after it."""
+    holder = F.array_position(F.transform("cells", lambda x: x.rlike(SLIP_NUMBER)), True).cast("int")
+    joined = F.array_join(F.slice("cells", F.lit(1), F.col("holder")), " ")
+    return (rows.withColumn("holder", holder)
+            .withColumn("slip", F.regexp_extract(joined, SLIP_NUMBER, 0))
+            .withColumn("front", F.regexp_extract_all(F.substring_index(joined, "7290000", 1), F.lit(r"\S+"), 0))
+            .withColumn("rest", F.slice("cells", F.col("holder") + 1, F.lit(len(CELLS)))))
+
+
+def _figures(rows: DataFrame) -> DataFrame:
+    """``texts``: customer, job name, definitive. ``figures``: counted date up to the delays."""
+    glued = (F.trim(_cell("rest", 7)) == "") & _cell("rest", 5).rlike(_LAST_WORD)
+    texts = F.array(F.when(glued, F.regexp_extract(_cell("rest", 5), _LAST_WORD, 1)).otherwise(_cell("rest", 5)),
+                    _cell("rest", 6),
+                    F.when(glued, F.regexp_extract(_cell("rest", 5), _LAST_WORD, 2)).otherwise(_cell("rest", 7)))
+    after = F.slice("rest", F.lit(9), F.lit(len(CELLS)))
+    dated = (F.trim(_cell("rest", 8)) == "") | F.trim(_cell("rest", 8)).rlike(US_DATE)
+    rows = rows.select("*", texts.alias("texts"), F.when(dated, after).otherwise(
+        F.concat(F.array(F.lit("")), after)).alias("figures"))
+    both = _cell("figures", 2)
+    split = F.concat(F.slice("figures", 1, 2), F.array(F.regexp_extract(both, _COUNT_AND_CODES, 1),
+                                                       F.regexp_extract(both, _COUNT_AND_CODES, 2)),
+                     F.slice("figures", F.lit(4), F.lit(len(CELLS))))
+    return rows.withColumn("figures", F.when(both.rlike(_COUNT_AND_CODES), split).otherwise(F.col("figures")))
+
+
+def clean_slips(cells: DataFrame) -> DataFrame:
+    """One clean 18-field row per slip row of the chosen candidate of each file."""
+    text = F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CELLS])
+    rows = chosen_cells(cells).select("source_file", "method", "page", "row_idx", text.alias("cells"))
+    rows = _figures(_parted(rows))
     page = Window.partitionBy("source_file", "method", "page").orderBy("row_idx")
-    rows = (rows.withColumn("_is_slip", F.col("_text").rlike(SLIP_NUMBER))
-            .withColumn("_next_text", F.lead("_text").over(page))
-            .withColumn("_next_is_slip", F.lead("_is_slip").over(page))
-            .where("_is_slip"))
-    keep = ["source_file", "method", "page", "row_idx", "_next_text", "_next_is_slip"]
-    for step in (_fold_continuation, _normalise_lists, _clear_closed_open):
-        rows = _apply(rows, step, keep)
-    named = [F.get(F.col("cells"), i).alias(name) for i, name in enumerate(SLIP_FIELDS)]
-    named[1] = F.upper(F.get(F.col("cells"), 1)).alias("Return_Prefix")
-    out = rows.select(
+    below = F.when(F.lead("holder").over(page) == 0, F.lead(F.array_join("cells", " ")).over(page))
+    rows = rows.withColumn("below", F.coalesce(below, F.lit(""))).where("holder > 0")
+
+    def codes(place: int, form: str) -> Column:
+        own = _cell("figures", place)
+        more = F.array_join(F.regexp_extract_all("below", F.lit(form), 0), ", ")
+        return code_list(F.when(F.trim(own).endswith(","), F.concat(own, more)).otherwise(own))
+
+    words = F.size("front")
+    warehouse = F.when(F.get("front", F.lit(0)).rlike("^[A-Z]{2,3}$"), F.get("front", F.lit(0))).otherwise("")
+    prefix = F.when(words > F.when(warehouse == "", 0).otherwise(1), F.upper(F.get("front", words - 1))).otherwise("")
+    open_codes = codes(3, OPEN_CODE)
+    settled = F.get("texts", F.lit(2)).isin("Yes", "Ye") & (F.trim(_cell("figures", 0)) != "")
+    fields = [warehouse, prefix, F.col("slip"), *(_cell("rest", k) for k in range(5)),
+              *(F.get("texts", F.lit(k)) for k in range(3)), _cell("figures", 0), codes(1, r"\b[0-9]{2,4}\b"),
+              _cell("figures", 2), F.when(settled & open_codes.rlike("^[0-5]$"), "").otherwise(open_codes),
+              *(_cell("figures", k) for k in range(4, 7))]
+    return rows.select(
         "source_file", F.col("page").cast("int").alias("page"), F.col("row_idx").cast("int").alias("row_idx"),
-        "method", name_date(F.col("source_file")).alias("fecha_archivo"), *named)
-    if materialize:
-        shared_root(out.sparkSession)
-        out = out.checkpoint(eager=True)
-    return out
+        "method", name_date(F.col("source_file")).alias("fecha_archivo"),
+        *(f.alias(name) for f, name in zip(fields, SLIP_FIELDS)))
 
 
 # Full-text pattern of each checked field, in column order.

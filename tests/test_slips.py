@@ -26,43 +26,54 @@ def _clean(spark, rows):
     return {r["row_idx"]: r.asDict() for r in df.collect()}
 
 
-def test_merged_first_cell_is_split_and_shifted(spark):
-    got = _clean(spark, [["FL\n612d\n729000018873", "10/8/2025", "40036043", "FL052", "8/31/2025",
-                          "9/30/2025", "Acme Corp", "Tower", "Yes", "10/5/2025", "1321, 1656", "0", "",
-                          "2", "5", "0"]])[1]
-    assert (got["Wh"], got["Return_Prefix"], got["Return_Slip"], got["Return_Date"], got["Jobsite"]) == \
-        ("FL", "612D", "729000018873", "10/8/2025", "40036043")
-    assert (got["Tablets"], got["Total"], got["Tablets_Total"], got["Validation_Delay"]) == ("1321, 1656", "0", "2", "0")
-
-
-def test_prefix_and_slip_in_one_cell(spark):
-    got = _clean(spark, [["FL", "", "61D 729000018822", "10/1/2025"]])[1]
-    assert (got["Return_Prefix"], got["Return_Slip"], got["Return_Date"]) == ("61D", "729000018822", "10/1/2025")
-
-
-def test_glued_definitive_and_dropped_counted_date(spark):
-    row = ["FL", "61D", "729000018822", "10/1/2025", "40036645", "FL052", "8/31/2025", "9/30/2025",
-           "Montgomery County MUD No No", "Job", "", "1321, 1656", "2", "1321A, 1656T", "2", "4", "0"]
-    got = _clean(spark, [row])[1]
-    assert (got["Customer"], got["Definitive"], got["Counted_Date"], got["Tablets"], got["Total"],
-            got["Open"], got["Tablets_Total"]) == ("Montgomery County MUD No", "No", "", "1321, 1656", "2",
-                                                    "1321A, 1656T", "2")
-
-
-def test_total_open_split_and_continuation_row(spark):
-    row = ["FL", "612D", "729000018872", "10/1/2025", "40036645", "FL052", "8/31/2025", "9/30/2025",
-           "Acme", "Job", "No", "", "153, 155, 160, 161, 225", "5 153A, 155A, 160A, 161T,", "5", "3", "1"]
-    got = _clean(spark, [row, ["225T"]])
-    assert set(got) == {1}
-    assert (got[1]["Total"], got[1]["Open"], got[1]["Tablets_Total"], got[1]["Counting_Delay"]) == \
-        ("5", "153A, 155A, 160A, 161T, 225T", "5", "3")
-
-
-def test_line_breaks_and_closed_open_cleared(spark):
-    row = ["FL", "612D", "729000018874", "10/1/2025", "40036645", "FL052", "8/31/2025", "9/30/2025",
-           "Acme", "Job", "Yes", "10/5/2025", "1321, 1656,\n1661", "3", "3", "3", "5", "0"]
-    got = _clean(spark, [row])[1]
-    assert (got["Tablets"], got["Open"]) == ("1321, 1656, 1661", "")
+# A row without faults, made up for these tests; each test damages it in one way.
+SOUND = ["GA", "44C", "729000040417", "3/9/2026", "41234567", "GA117", "2/1/2026", "2/28/2026", "Pine Ridge Dairy",
+         "Barn Nine", "No", "", "210, 3344, 87", "2", "210A, 87L", "3", "6", "1"]
+
+
+def _fields(row):
+    return [row[name] for name in slips.SLIP_FIELDS]
+
+
+def test_sound_row_stays(spark):
+    assert _fields(_clean(spark, [SOUND])[1]) == SOUND
+
+
+def test_cells_before_the_slip_number_part_again(spark):
+    in_first = ["GA\n44c\n729000040417", *SOUND[3:]]
+    in_third = ["GA", "", "44C 729000040417", *SOUND[3:]]
+    got = _clean(spark, [in_first, in_third])
+    assert _fields(got[1]) == SOUND and _fields(got[2]) == SOUND
+
+
+def test_definitive_word_leaves_the_customer(spark):
+    got = _clean(spark, [[*SOUND[:8], "Pine Ridge Dairy No", "Barn Nine", "", *SOUND[11:]]])[1]
+    assert _fields(got) == SOUND
+
+
+def test_dropped_counted_date_is_put_back(spark):
+    assert _fields(_clean(spark, [[*SOUND[:11], *SOUND[12:]]])[1]) == SOUND
+
+
+def test_total_and_open_part_also_across_line_breaks(spark):
+    for between in (" ", "\n"):
+        row = [*SOUND[:13], f"2{between}210A,\n87L", *SOUND[15:]]
+        assert _fields(_clean(spark, [row])[1]) == SOUND
+
+
+def test_codes_of_the_row_below_join_an_open_list(spark):
+    got = _clean(spark, [[*SOUND[:14], "210A,", *SOUND[15:]], ["87L"]])
+    assert set(got) == {1} and _fields(got[1]) == SOUND
+
+
+def test_small_number_in_open_of_a_counted_slip_goes(spark):
+    closed = [*SOUND[:10], "Yes", "3/12/2026", "210,\n3344,", "0", "4", *SOUND[15:]]
+    got = _clean(spark, [closed])[1]
+    assert (got["Tablets"], got["Open"]) == ("210, 3344", "")
+
+
+def test_short_row_has_empty_fields(spark):
+    assert _fields(_clean(spark, [SOUND[:10]])[1]) == SOUND[:10] + [""] * 8
 
 
 def test_candidate_choice_prefers_score_then_name(spark):
