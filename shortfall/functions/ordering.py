@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,8 +54,6 @@ def numbered(df: DataFrame, order: Sequence[Column], col: str = "position") -> D
     for part, count in counts:
         offsets[part] = running
         running += count
-    if not offsets:
-        return ordered.drop("_part").withColumn(col, F.lit(None).cast("int"))
-    offset_map = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in offsets.items()))
+    starts = df.sparkSession.createDataFrame(list(offsets.items()), "_part int, _before bigint")
     within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    return ordered.withColumn(col, (within + offset_map[F.col("_part")]).cast("int")).drop("_part")
+    return ordered.join(F.broadcast(starts), "_part").withColumn(col, within + F.col("_before")).drop("_part", "_before")

@@ -158,7 +158,8 @@ def heatmap_matrix(cells: DataFrame, n: int = 30) -> DataFrame:
 
 def pallet_series(cells: DataFrame, n: int = 10) -> DataFrame:
     """Date series of the first ``n`` (1..15) keys where the cell is not 0."""
-    n = max(1, min(15, int(n)))
+    if not 1 <= n <= 15:
+        raise ValueError(f"n must be from 1 to 15, not {n}")
     keys = first_keys(cells, n)
     series = cells.join(keys, PIVOT_KEYS, "left_semi").where(
         F.col("stock_first").isNotNull() & (F.col("stock_first") != 0))

@@ -68,10 +68,6 @@ class SeverityStats:
     latest: object = None
 
 
-# Up to this many distinct x values, Spark's exact ``percentile`` (a
-# value -> count map merged in one task) is used; above it the quartiles are
-# read from a distributed ranking of x, which is exact at any size.
-EXACT_MAP_LIMIT = 2_000_000
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -117,8 +113,6 @@ def severity_stats(pallets: DataFrame, approximate: bool = False, accuracy: int
         return None
     if approximate:
         q1, q2, q3 = row["q"]
-    elif row["distinct"] <= EXACT_MAP_LIMIT:
-        q1, q2, q3 = pallets.agg(F.percentile("x", quartiles)).first()[0]
     else:
         q1, q2, q3 = _ranked_quartiles(pallets, row["n"])
     return SeverityStats(row["n"], row["distinct"], row["low"], row["high"], q1, q2, q3, row["latest"])
@@ -222,7 +216,8 @@ TOP_COLUMNS = ["rank", "ID_Unico_Pallet", "Codigo", "Nombre", "Almacen", "Dias_A
 def top_critical(analysis: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` (5..50) pallets with the highest criticality score, ranked;
     ties by pallet id. Keeps ID_Pallet for the pivot lookup."""
-    n = max(5, min(50, int(n)))
+    if not 5 <= n <= 50:
+        raise ValueError(f"n must be from 5 to 50, not {n}")
     top = ranked_top(analysis, n, [F.desc("Score_Criticidad"), F.asc("ID_Unico_Pallet")])
     return top.select(*TOP_COLUMNS, "ID_Pallet")
 

@@ -125,7 +125,8 @@ def snapshot_heatmap_matrix(cells: DataFrame, n: int = 20) -> DataFrame:
 
 def snapshot_pallet_series(cells: DataFrame, n: int = 10) -> DataFrame:
     """Series of the first ``n`` (1..15) keys where the quantity is not 0."""
-    n = max(1, min(15, int(n)))
+    if not 1 <= n <= 15:
+        raise ValueError(f"n must be from 1 to 15, not {n}")
     chosen = grid.first_keys(cells, SNAPSHOT_KEYS, n)
     series = cells.join(chosen, SNAPSHOT_KEYS, "left_semi").where(
         F.col("Cantidad").isNotNull() & (F.col("Cantidad") != 0))

@@ -17,7 +17,7 @@ from shortfall.operators import snapshot_pivot as sp
 from shortfall.operators.history_filters import HistoryFilter, apply_history_filter
 from shortfall.functions.ordering import latest_value
 from shortfall.session import work_folder
-from shortfall.sinks.history_table import append_history_days, ingest_history, read_history_table
+from shortfall.sinks.history_table import append_history_days, ingest_history, read_history_table, read_live_history
 from shortfall.sinks.tables import Output, read_output, write_bundle, write_output
 from shortfall.sources import reports
 from shortfall.sources.history import type_history
@@ -31,13 +31,17 @@ def history_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_history_table(spark, f"{root}/inventario")
 
 
-def history_daily_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert every load date of the raw history, one date at a time in order."""
-    root = work_folder(spark, "history-daily")
+def history_daily_append(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert every load date of the raw history, one date at a time in order.
+
+    With a fixed ``target`` folder, a job that was stopped resumes after the last
+    finished date when it runs again; by default the folder is a new one.
+    """
+    root = target or work_folder(spark, "history-daily")
     raw = read_table(spark, base_dir, "inventario")
     append_history_days(raw, f"{root}/inventario", f"{root}/ledger", f"{root}/quarantine",
                         staging_path=f"{root}/staging")
-    return read_history_table(spark, f"{root}/inventario")
+    return read_live_history(spark, f"{root}/inventario", f"{root}/ledger")
 
 
 def snapshot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,14 +109,15 @@ def analysis_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
     analysis = pallets.pallet_analysis(lines)
     cells = sp.snapshot_cells(lines)
     wide = sp.snapshot_pivot_wide(cells)
-    write_output(Output(analysis, fmt="csv"), f"{root}/analisis_csv")
+    by_pallet = ("ID_Unico_Pallet",)
+    write_output(Output(analysis, fmt="csv", order_by=by_pallet), f"{root}/analisis_csv")
     outputs = {
-        "activos": Output(analysis.where(F.col("Estado") == pallets.ACTIVE)),
-        "resueltos": Output(analysis.where(F.col("Estado") == pallets.RESOLVED)),
-        "reincidencias": Output(pallets.recurrences(lines)),
-        "pivot": Output(wide),
-        "datos": Output(lines),
-        "top": Output(pallets.top_critical(analysis, n=10).drop("ID_Pallet")),
+        "activos": Output(analysis.where(F.col("Estado") == pallets.ACTIVE), order_by=by_pallet),
+        "resueltos": Output(analysis.where(F.col("Estado") == pallets.RESOLVED), order_by=by_pallet),
+        "reincidencias": Output(pallets.recurrences(lines), order_by=by_pallet),
+        "pivot": Output(wide, order_by=tuple(sp.SNAPSHOT_KEYS)),
+        "datos": Output(lines, order_by=("Archivo_Origen", "row_no")),
+        "top": Output(pallets.top_critical(analysis, n=10).drop("ID_Pallet"), order_by=("rank",)),
     }
     return write_bundle(spark, outputs, root)
 

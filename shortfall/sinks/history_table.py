@@ -10,6 +10,7 @@ finished days so an interrupted run over many days resumes where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,20 +48,23 @@ def _day_rows(raw: DataFrame, day: dt.date) -> DataFrame:
     return type_history(same_day).dropDuplicates(["id"])
 
 
-def append_history_day(raw: DataFrame, day: dt.date, table_path: str) -> None:
-    """Replace the ``fecha = day`` partition of the table with the typed rows
-    of ``raw`` for that day; other dates are untouched."""
-    (_day_rows(raw, day).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("fecha").parquet(table_path))
-
-
-def finished_days(spark: SparkSession, ledger_path: str) -> set[dt.date]:
-    """Days the ledger records as committed (empty when there is no ledger)."""
+def live_runs(spark: SparkSession, ledger_path: str) -> DataFrame | None:
+    """The run that holds each finished date, from the ledger; None without a ledger."""
     try:
-        return {r[0] for r in spark.read.parquet(ledger_path).select("fecha").distinct().collect()}
+        ledger = spark.read.parquet(ledger_path)
     except AnalysisException:
-        return set()
+        return None
+    return ledger.groupBy("fecha").agg(F.max(F.struct("finished_at", "run"))["run"].alias("run"))
+
+
+def read_live_history(spark: SparkSession, table_path: str, ledger_path: str) -> DataFrame:
+    """The typed rows of the live run of each date; earlier and unfinished runs are left out.
+
+    The ledger has one live run for each calendar date, so it is broadcast.
+    """
+    table = spark.read.parquet(table_path).withColumn("fecha", F.col("fecha").cast("date"))
+    runs = live_runs(spark, ledger_path)
+    return table.join(F.broadcast(runs), ["fecha", "run"], "left_semi").select(*HISTORY_COLUMNS)
 
 
 def load_days(raw: DataFrame) -> list[dt.date]:
@@ -79,31 +83,28 @@ def stage_by_day(raw: DataFrame, staging_path: str) -> DataFrame:
 
 
 def append_history_days(raw: DataFrame, table_path: str, ledger_path: str, quarantine_path: str,
-                        days: list[dt.date] | None = None, resume: bool = True,
-                        staging_path: str | None = None) -> list[dt.date]:
-    """Upsert each day of ``days`` (default: every load date of ``raw``) in
-    ascending order. With ``resume``, days the ledger marks finished are
-    skipped. Rows whose fecha is not a date go to quarantine. With
-    ``staging_path`` the raw rows are typed once into a date-partitioned
-    staging table and every day reads only its partition (one pass over the
-    raw rows instead of one per day). Returns the days written in this run."""
+                        days: list[dt.date] | None = None, staging_path: str | None = None) -> list[dt.date]:
+    """Load dates one by one in ascending order, each replacing what it held before.
+
+    The rows of a date go to a folder of their own run, and one ledger row then makes
+    that run the live one: a job stopped before it leaves the date as it was. By
+    default every load date of ``raw`` that the ledger doesn't know yet is loaded;
+    dates given as ``days`` are always loaded again, also when ``raw`` has no rows for
+    them any more. Rows whose fecha is not a date go to quarantine. With
+    ``staging_path`` the raw rows are typed once into a table partitioned by date, so
+    that each date reads only its own. Returns the dates loaded.
+    """
     spark = raw.sparkSession
     quarantined_history(raw).write.mode("overwrite").parquet(quarantine_path)
     source = stage_by_day(raw, staging_path) if staging_path else None
-    todo = sorted(days if days is not None else (
-        load_days(raw) if source is None
-        else [r[0] for r in source.select("fecha").distinct().collect()]))
-    done = finished_days(spark, ledger_path) if resume else set()
-    written = []
-    for day in todo:
-        if day in done:
-            continue
-        if source is None:
-            append_history_day(raw, day, table_path)
-        else:
-            (source.where(F.col("fecha") == F.lit(day)).dropDuplicates(["id"]).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("fecha").parquet(table_path))
-        stamp = spark.range(1).select(F.lit(day).alias("fecha"), F.current_timestamp().alias("finished_at"))
-        stamp.write.mode("append").parquet(ledger_path)
-        written.append(day)
-    return written
+    if days is None:
+        runs = live_runs(spark, ledger_path)
+        known = set() if runs is None else {r["fecha"] for r in runs.select("fecha").collect()}
+        days = [d for d in load_days(raw) if d not in known]
+    for day in sorted(days):
+        run = f"run-{uuid.uuid4().hex}"
+        rows = _day_rows(raw, day) if source is None else source.where(F.col("fecha") == F.lit(day)).dropDuplicates(["id"])
+        rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy("fecha", "run").parquet(table_path)
+        spark.range(1).select(F.lit(day).alias("fecha"), F.lit(run).alias("run"),
+                              F.current_timestamp().alias("finished_at")).write.mode("append").parquet(ledger_path)
+    return sorted(days)

@@ -9,20 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Blanks at the ends of a text are part of it, and quotes within are doubled.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 @dataclass(frozen=True)
 class Output:
-    """One table to write: its DataFrame, format and optional partition column."""
+    """One table to write: its DataFrame, format, partition columns and the order of its rows over all files."""
 
     df: DataFrame
     fmt: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    order_by: tuple[str, ...] = ()
 
 
 def write_output(out: Output, path: str) -> None:
     """Write one table, replacing what a previous run left at ``path``."""
-    writer = out.df.write.mode("overwrite")
+    rows = out.df.orderBy(*out.order_by) if out.order_by else out.df
+    writer = rows.write.mode("overwrite")
     if out.fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_TEXT)
     if out.partition_by:
         writer = writer.partitionBy(*out.partition_by)
     writer.format(out.fmt).save(path)
@@ -32,7 +38,7 @@ def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     reader = spark.read.format(fmt)
     if fmt == "csv":
         # Quoted fields may hold line breaks; read them as one record each.
-        reader = reader.option("header", True).option("multiLine", True)
+        reader = reader.options(**CSV_TEXT).option("multiLine", True)
     return reader.load(path)
 
 

@@ -12,17 +12,19 @@ columns downstream.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Header spellings accepted in landed snapshot report sheets, by canonical column.
 REPORT_HEADERS = {
-    "codigo": ["Código", "Código Producto", "Codigo"],
-    "nombre": ["Nombre", "Descripción"],
-    "id_pallet": ["ID de Pallet"],
+    "codigo": ["Código", "Código Producto", "Codigo", "codigo"],
+    "nombre": ["Nombre", "Descripción", "nombre"],
+    "id_pallet": ["ID de Pallet", "ID_Pallet", "id_pallet"],
     "almacen": ["Almacén", "Almacen", "Warehouse", "Ubicación", "Ubicacion"],
-    "inventario_fisico": ["Inventario Físico"],
+    "inventario_fisico": ["Inventario Físico", "Cantidad_Negativa", "inventario_fisico"],
 }
 # Quantity headers tried in this order when no main quantity header is present.
 REPORT_QUANTITY_FALLBACK = ["Cantidad", "Qty", "Inventario", "Stock"]
@@ -44,9 +46,9 @@ ERP_REQUIRED = ["codigo_articulo", "nombre_producto", "almacen", "id_pallet", "i
 class MissingColumnsError(ValueError):
     """Raised when required columns are absent; lists them by name."""
 
-    def __init__(self, missing: Sequence[str]):
+    def __init__(self, missing: Sequence[str], file: str | None = None):
         self.missing = list(missing)
-        super().__init__("missing required columns: " + ", ".join(self.missing))
+        super().__init__("missing required columns: " + ", ".join(self.missing) + (f" in {file}" if file else ""))
 
 
 def require_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -80,17 +82,31 @@ def canonical_columns(df: DataFrame, headers: dict[str, list[str]],
     return df.select(*cols)
 
 
-def _read_stamped(spark: SparkSession, paths: Sequence[str], fmt: str, line_column: str,
-                  name_from: str = "file") -> DataFrame:
+def _file_columns(spark: SparkSession, path: str, fmt: str) -> tuple[str, ...]:
+    return tuple(spark.read.format(fmt).option("header", True).load(path).columns)
+
+
+def _by_headers(spark: SparkSession, paths: Sequence[str], fmt: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``paths`` by their own headers; only headers are read."""
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}")
+    files = sorted(unquote(f) for f in spark.read.format(fmt).load(list(paths)).inputFiles())
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        headers = list(pool.map(lambda f: _file_columns(spark, f, fmt), files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, columns in zip(files, headers):
+        groups.setdefault(columns, []).append(file)
+    return groups
+
+
+def _read_stamped(spark: SparkSession, files: Sequence[str], fmt: str, line_column: str, name_from: str) -> DataFrame:
+    """Files with equal headers, each line with its file's name and its number."""
+    df = spark.read.format(fmt).option("header", True).load(list(files))
     if fmt == "parquet":
-        df = spark.read.option("mergeSchema", True).parquet(*paths)
         line = F.col("_metadata.row_index") + 1
-    elif fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(list(paths))
+    else:
         require_columns(df, [line_column])
         line = F.col(line_column)
-    else:
-        raise ValueError(f"unsupported format {fmt!r}")
     if name_from == "file":
         name = F.col("_metadata.file_name")
     elif name_from == "folder":
@@ -109,29 +125,39 @@ def read_report_files(spark: SparkSession, paths: Sequence[str], fmt: str = "par
     line-number column (``line_column``) because a split CSV file has no
     stable row position. The report name (which carries its date) is the
     file name, or with ``name_from="folder"`` the folder holding the file,
-    for reports landed as datasets of part files.
+    for reports landed as datasets of part files. Each file is read by its own
+    headers, so one set may mix several spellings.
     """
-    df = _read_stamped(spark, paths, fmt, line_column, name_from)
-    headers = dict(REPORT_HEADERS)
-    if _alias_value(df, headers["inventario_fisico"]) is None:
-        fallback = next((a for a in REPORT_QUANTITY_FALLBACK if a in df.columns), None)
-        headers["inventario_fisico"] = [fallback] if fallback else []
-    return canonical_columns(df, headers, REPORT_ABSENT, keep=["source_file", "row_no"])
+    def normalised(files: list[str]) -> DataFrame:
+        df = _read_stamped(spark, files, fmt, line_column, name_from)
+        headers = dict(REPORT_HEADERS)
+        if _alias_value(df, headers["inventario_fisico"]) is None:
+            fallback = next((a for a in REPORT_QUANTITY_FALLBACK if a in df.columns), None)
+            headers["inventario_fisico"] = [fallback] if fallback else []
+        return canonical_columns(df, headers, REPORT_ABSENT, keep=["source_file", "row_no"])
+
+    return union_landed([normalised(files) for files in _by_headers(spark, paths, fmt).values()])
 
 
 def read_erp_files(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet",
                    line_column: str = "row_no", name_from: str = "file") -> DataFrame:
-    """Raw ERP exports as ``erp_rows``; the five required columns must be
-    present (else ``MissingColumnsError``). Without an available-quantity
-    column, the available quantity is the physical quantity."""
-    df = _read_stamped(spark, paths, fmt, line_column, name_from)
-    out = canonical_columns(df, ERP_HEADERS, keep=["source_file", "row_no"])
-    provided = {c for c, aliases in ERP_HEADERS.items() if _alias_value(df, aliases) is not None}
-    require_columns(out.select(*[c for c in out.columns if c in provided or c in ("source_file", "row_no")]),
-                    ERP_REQUIRED)
-    if "fisica_disponible" not in provided:
-        out = out.withColumn("fisica_disponible", F.col("inventario_fisico"))
-    return out
+    """Raw ERP exports as ``erp_rows``, each file read by its own headers.
+
+    The five required columns must be present in every file, else
+    ``MissingColumnsError`` names the columns and the file. In a file without an
+    available quantity, it is the physical quantity.
+    """
+    def normalised(columns: tuple[str, ...], files: list[str]) -> DataFrame:
+        missing = [c for c in ERP_REQUIRED if not set(ERP_HEADERS[c]) & set(columns)]
+        if missing:
+            raise MissingColumnsError(missing, files[0])
+        df = canonical_columns(_read_stamped(spark, files, fmt, line_column, name_from), ERP_HEADERS,
+                               keep=["source_file", "row_no"])
+        if set(ERP_HEADERS["fisica_disponible"]) & set(columns):
+            return df
+        return df.withColumn("fisica_disponible", F.col("inventario_fisico"))
+
+    return union_landed([normalised(c, files) for c, files in _by_headers(spark, paths, fmt).items()])
 
 
 def union_landed(frames: Sequence[DataFrame]) -> DataFrame:

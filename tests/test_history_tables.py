@@ -7,27 +7,33 @@ from pyspark.sql import functions as F
 from shortfall.functions.ordering import numbered
 from shortfall.operators import history_pivot as hp
 from shortfall.plans import history_jobs
-from shortfall.sinks.history_table import append_history_day, append_history_days, ingest_history, read_history_table
+from shortfall.sinks.history_table import append_history_days, ingest_history, read_history_table, read_live_history
 from shortfall.sources.tables import read_table
 
 
-def test_daily_upsert_equals_ingest_and_is_idempotent(spark, data_dir, tmp_path):
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_daily_upsert_equals_ingest_resumes_and_replaces(spark, data_dir, tmp_path):
     raw = read_table(spark, f"{data_dir}/odd", "inventario")
+    table, ledger, quarantine = (str(tmp_path / n) for n in ("daily", "ledger", "quarantine"))
     ingest_history(raw, str(tmp_path / "full"), str(tmp_path / "q1"))
-    append_history_days(raw, str(tmp_path / "daily"), str(tmp_path / "ledger"), str(tmp_path / "q2"))
     full = read_history_table(spark, str(tmp_path / "full"))
-    daily = read_history_table(spark, str(tmp_path / "daily"))
-    assert full.count() == raw.select("id").distinct().count()
-    assert full.exceptAll(daily).count() == 0 and daily.exceptAll(full).count() == 0
-    day = full.agg(F.max("fecha")).first()[0]
-    append_history_day(raw, day, str(tmp_path / "daily"))
-    again = read_history_table(spark, str(tmp_path / "daily"))
-    assert again.count() == full.count() and again.exceptAll(full).count() == 0
-    assert append_history_days(raw, str(tmp_path / "daily"), str(tmp_path / "ledger"), str(tmp_path / "q2")) == []
-    append_history_days(raw, str(tmp_path / "staged"), str(tmp_path / "ledger3"), str(tmp_path / "q3"),
-                        staging_path=str(tmp_path / "staging"))
-    staged = read_history_table(spark, str(tmp_path / "staged"))
-    assert staged.exceptAll(full).count() == 0 and full.exceptAll(staged).count() == 0
+    days = append_history_days(raw, table, ledger, quarantine, staging_path=str(tmp_path / "staging"))
+    assert _same(full, read_live_history(spark, table, ledger))
+    assert append_history_days(raw, table, ledger, quarantine) == []
+
+    corrected = raw.withColumn("Stock", F.coalesce("Stock", F.lit(0)) - 1).where(F.col("fecha") != str(days[0]))
+    append_history_days(corrected, table, ledger, quarantine, days=[days[0], days[-1]])
+    live = read_live_history(spark, table, ledger)
+    changed = full.where(F.col("fecha") == days[-1]).withColumn("Stock", F.col("Stock") - 1)
+    others = full.where(~F.col("fecha").isin(days[0], days[-1]))
+    assert _same(live, others.union(changed.select(others.columns)))
+
+    # A run without its ledger row was stopped halfway: it doesn't count.
+    others.limit(5).withColumn("run", F.lit("run-stopped")).write.mode("append").partitionBy("fecha", "run").parquet(table)
+    assert _same(live, read_live_history(spark, table, ledger))
 
 
 def test_distributed_numbering_matches_sort(spark):

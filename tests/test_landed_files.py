@@ -22,6 +22,8 @@ def test_report_files_with_two_header_variants(spark, tmp_path):
     fallback = read_report_files(spark, paths[1:], name_from="folder").collect()[0]
     assert (fallback["codigo"], fallback["nombre"], fallback["almacen"], fallback["inventario_fisico"]) == \
         ("9", "Tubo", "N/A", "-2.5")
+    both = read_report_files(spark, paths, name_from="folder").collect()
+    assert sorted(r["inventario_fisico"] for r in both) == ["-2.5", "-5", "3"]
     lines = snapshot_lines(read_report_files(spark, paths[:1], name_from="folder")).collect()
     assert [(r["Codigo"], r["ID_Pallet"], r["Cantidad_Negativa"], str(r["Fecha_Reporte"])) for r in lines] == \
         [("10007", "P1", -5.0, "2025-01-15")]

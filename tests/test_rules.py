@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shortfall.functions.parsing import clean_code, decimal_or_zero, name_date, strict_name_date
@@ -125,11 +126,7 @@ def test_severity_approx_within_stated_bound(spark, data_dir):
             assert any(lo <= r["x"] <= hi for lo, hi in edges)
 
 
-def test_ranked_path_gives_the_same_analysis(spark, data_dir, monkeypatch):
-    from shortfall.plans import snapshot_jobs
-
-    base = f"{data_dir}/odd"
-    exact = sorted(tuple(r) for r in snapshot_jobs.pallet_analysis(spark, base).collect())
-    monkeypatch.setattr(pallets, "EXACT_MAP_LIMIT", 0)
-    ranked = sorted(tuple(r) for r in snapshot_jobs.pallet_analysis(spark, base).collect())
-    assert ranked == exact
+def test_top_lists_refuse_sizes_out_of_range(spark):
+    for n in (4, 51):
+        with pytest.raises(ValueError, match="from 5 to 50"):
+            pallets.top_critical(None, n)

@@ -1,9 +1,12 @@
 """Written tables equal the jobs they are built from."""
 
 from compare import diff, duck_connection
+from pyspark.sql import functions as F
 
+from shortfall.operators import history_pivot as hp
 from shortfall.plans import history_jobs, slip_jobs, snapshot_jobs, write_jobs
 from shortfall.plans.snapshot_sql import SNAPSHOT_LINES
+from shortfall.sinks.tables import Output, read_output, write_output
 
 
 def _counts(df):
@@ -19,6 +22,27 @@ def test_snapshot_ingest_round_trip(spark, data_dir):
     assert diff([tuple(r) for r in df.collect()], expected, df.columns) is None
 
 
+def test_csv_keeps_blanks_quotes_and_row_order(spark, tmp_path):
+    rows = [(k, text) for k, text in enumerate(["ALM ", " ", " A", 'say "x", y', "two\nlines", None] * 5)]
+    df = spark.createDataFrame(rows, "k int, t string").repartition(6)
+    write_output(Output(df, fmt="csv", order_by=("k",)), str(tmp_path / "out"))
+    back = read_output(spark, str(tmp_path / "out"), "csv")
+    assert sorted((int(r["k"]), r["t"]) for r in back.collect()) == rows
+    parts = sorted((tmp_path / "out").glob("part-*.csv"))
+    firsts = [int(r["k"]) for p in parts for r in read_output(spark, str(p), "csv").collect()]
+    assert firsts == sorted(firsts)
+
+
+def test_dashboard_csv_holds_every_pivot_key(spark, data_dir, tmp_path):
+    cells = history_jobs.load_cells(spark, f"{data_dir}/odd")
+    write_output(Output(hp.history_pivot_wide(cells, with_total=False), fmt="csv"), str(tmp_path / "pivot"))
+    back = read_output(spark, str(tmp_path / "pivot"), "csv").select(*hp.PIVOT_KEYS)
+    keys = cells.select(*hp.PIVOT_KEYS).distinct()
+    # A CSV file has one spelling for an empty text and a missing one.
+    blank = [F.when(F.col(k) != "", F.col(k)).alias(k) for k in hp.PIVOT_KEYS]
+    assert keys.select(*blank).exceptAll(back).count() == 0 and back.count() == keys.count()
+
+
 def test_history_dashboard_counts(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     got = _counts(write_jobs.history_dashboard_export(spark, base))
