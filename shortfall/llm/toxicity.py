@@ -104,7 +104,12 @@ def _document_segments(block: WordBlock, terms: ToxicTerms) -> Iterator[tuple[in
 
 
 def _fitted_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, by Newton steps with a little shrinkage."""
+    """Slope and offset of a logistic curve, by Newton steps with a little shrinkage.
+
+    Without toxic examples every text counts as clean.
+    """
+    if not y.any():
+        return 0.0, -10.0
     design, weights = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
