@@ -107,7 +107,7 @@ def comma_items(text: str | None) -> list[str]:
     return [item.strip() for item in text.split(",") if item.strip()]
 
 
-def exact_sum(c: Column, scale: int = 2) -> Column:
+def exact_sum(c: Column, scale: int = 4) -> Column:
     """Sum of a money column computed in decimal so the result does not
     depend on partitioning or row order; returned as double."""
     return F.sum(c.cast(f"decimal(38,{scale})")).cast("double")

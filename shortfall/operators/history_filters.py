@@ -53,8 +53,9 @@ def _member(column: str, values: Sequence[str] | None) -> Column:
     return F.col(column).isin(list(values))
 
 
-def _as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+def as_date(value: dt.date | str | None) -> dt.date | None:
+    """A date given as such or as ``YYYY-MM-DD``; None stays None."""
+    return value if value is None or isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
 def filter_condition(spec: HistoryFilter) -> Column:
@@ -71,9 +72,9 @@ def filter_condition(spec: HistoryFilter) -> Column:
     if included:
         cond = cond & F.coalesce(F.col("ProductId").isin(included), F.lit(False))
     if spec.date_from is not None:
-        cond = cond & (F.col("fecha") >= F.lit(_as_date(spec.date_from)))
+        cond = cond & (F.col("fecha") >= F.lit(as_date(spec.date_from)))
     if spec.date_to is not None:
-        cond = cond & (F.col("fecha") <= F.lit(_as_date(spec.date_to)))
+        cond = cond & (F.col("fecha") <= F.lit(as_date(spec.date_to)))
     return cond
 
 

@@ -47,7 +47,7 @@ def history_kpis(history: DataFrame, last=_UNSET) -> DataFrame:
     neg_cost = _neg_cost()
     per_product = history.groupBy("fecha", "ProductId").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(neg_cost, F.col("CostStock").cast("decimal(38,2)"))).alias("cost"),
+        F.sum(F.when(neg_cost, F.col("CostStock").cast("decimal(38,4)"))).alias("cost"),
         F.count_if((F.col("Stock") == 0) & neg_cost).alias("zero_neg"),
         F.count_if((F.col("Stock") < 0) & neg_cost).alias("neg_neg"),
         F.bool_or(F.col("Stock") < 0).alias("negative"),

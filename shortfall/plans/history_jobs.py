@@ -1,29 +1,51 @@
 """Jobs over the daily inventory history, each a function of (spark, base_dir).
 
 ``base_dir`` holds the landed tables (``inventario.parquet``). Every job reads
-the whole history, types it, and returns a lazy DataFrame; only the latest
-date (one scalar) is computed eagerly so later filters are literals.
+the history, types it, and returns a lazy DataFrame; only the latest date (one
+scalar) is computed eagerly, so that jobs on that date scan its rows alone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shortfall.functions.ordering import latest_value
 from shortfall.operators import history_pivot as hp
 from shortfall.operators import history_summary as hs
-from shortfall.operators.history_filters import HistoryFilter, apply_history_filter
+from shortfall.operators.history_filters import HistoryFilter, apply_history_filter, as_date
 from shortfall.sources.history import type_history
 from shortfall.sources.tables import read_table
 
 
-def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed history of ``base_dir``."""
-    return type_history(read_table(spark, base_dir, "inventario"))
+def load_history(spark: SparkSession, base_dir: str, date_from: dt.date | None = None,
+                 date_to: dt.date | None = None) -> DataFrame:
+    """The typed history of ``base_dir``, of the given dates only if bounded."""
+    return type_history(read_table(spark, base_dir, "inventario"), date_from, date_to)
 
 
 def load_filtered(spark: SparkSession, base_dir: str, spec: HistoryFilter | None = None) -> DataFrame:
     """The typed history after the filter chain (defaults: negative rows only)."""
-    return apply_history_filter(load_history(spark, base_dir), spec)
+    spec = spec or HistoryFilter()
+    history = load_history(spark, base_dir, as_date(spec.date_from), as_date(spec.date_to))
+    return apply_history_filter(history, spec)
+
+
+def latest_history(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dt.date | None]:
+    """The typed history of its latest date, and that date (None without rows)."""
+    last = latest_value(load_history(spark, base_dir))
+    return load_history(spark, base_dir, last, last), last
+
+
+def latest_filtered(spark: SparkSession, base_dir: str,
+                    spec: HistoryFilter | None = None) -> tuple[DataFrame, dt.date | None]:
+    """The filtered history of its latest date, and that date (None without rows)."""
+    last = latest_value(load_filtered(spark, base_dir, spec))
+    if last is None:
+        return load_filtered(spark, base_dir, spec), None
+    return load_filtered(spark, base_dir, replace(spec or HistoryFilter(), date_from=last, date_to=last)), last
 
 
 def load_cells(spark: SparkSession, base_dir: str, spec: HistoryFilter | None = None) -> DataFrame:
@@ -38,17 +60,17 @@ def history_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def zone_cost_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zones ranked by negative cost on the latest load date."""
-    return hs.zone_cost_summary(load_history(spark, base_dir))
+    return hs.zone_cost_summary(*latest_history(spark, base_dir))
 
 
 def zone_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per zone on the latest date: cost, products, warehouses and real pallets."""
-    return hs.zone_detail(load_history(spark, base_dir))
+    return hs.zone_detail(*latest_history(spark, base_dir))
 
 
 def warehouse_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per warehouse on the latest date: zone, cost, stock, products, pallets."""
-    return hs.warehouse_detail(load_history(spark, base_dir))
+    return hs.warehouse_detail(*latest_history(spark, base_dir))
 
 
 def history_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,17 +80,18 @@ def history_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_zones_by_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten zones with the largest negative cost on the latest filtered date."""
-    return hs.top_zones_by_cost(load_filtered(spark, base_dir), n=10)
+    rows, last = latest_filtered(spark, base_dir)
+    return hs.top_zones_by_cost(rows, n=10, last=last)
 
 
 def warehouse_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Filtered warehouses compared on the latest filtered date."""
-    return hs.warehouse_comparison(load_filtered(spark, base_dir))
+    return hs.warehouse_comparison(*latest_filtered(spark, base_dir))
 
 
 def filtered_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline figures of the filtered history on its latest date."""
-    return hs.filtered_kpis(load_filtered(spark, base_dir))
+    return hs.filtered_kpis(*latest_filtered(spark, base_dir))
 
 
 def history_evolution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,12 +101,13 @@ def history_evolution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def zone_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Negative stock by zone on the latest filtered date."""
-    return hs.zone_distribution(load_filtered(spark, base_dir))
+    return hs.zone_distribution(*latest_filtered(spark, base_dir))
 
 
 def top_warehouses_by_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten warehouses with the largest negative stock on the latest filtered date."""
-    return hs.top_warehouses_by_stock(load_filtered(spark, base_dir), n=10)
+    rows, last = latest_filtered(spark, base_dir)
+    return hs.top_warehouses_by_stock(rows, n=10, last=last)
 
 
 def products_active_semi(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ HISTORY_KPIS = "with " + TYPED_HISTORY + """
 select count(*) as total_rows,
        count(*) filter (where fecha = (select max(fecha) from h)) as rows_last_day,
        count(distinct fecha) as dates, min(fecha) as first_date, max(fecha) as last_date,
-       abs(coalesce(cast(sum(cast(CostStock as decimal(38,2))) filter (where fecha = (select max(fecha) from h) and CostStock < 0) as double), 0))
+       abs(coalesce(cast(sum(cast(CostStock as decimal(38,4))) filter (where fecha = (select max(fecha) from h) and CostStock < 0) as double), 0))
          as cost_abs_last_day,
        count(*) filter (where fecha = (select max(fecha) from h) and Stock = 0 and CostStock < 0)
          as zero_stock_neg_cost_rows,
@@ -51,15 +51,15 @@ from h
 """
 
 ZONE_COST_SUMMARY = "with " + TYPED_HISTORY + """
-select CompanyId, cast(sum(cast(CostStock as decimal(38,2))) as double) as cost_sum, count(distinct ProductId) as products,
+select CompanyId, cast(sum(cast(CostStock as decimal(38,4))) as double) as cost_sum, count(distinct ProductId) as products,
        count(distinct InventLocationId) as warehouses, sum(Stock) as stock_sum,
-       abs(cast(sum(cast(CostStock as decimal(38,2))) as double)) as cost_abs, abs(sum(Stock)) as stock_abs
+       abs(cast(sum(cast(CostStock as decimal(38,4))) as double)) as cost_abs, abs(sum(Stock)) as stock_abs
 from h where fecha = (select max(fecha) from h) and CostStock < 0 and CompanyId is not null
 group by CompanyId
 """
 
 ZONE_DETAIL = "with " + TYPED_HISTORY + """
-select CompanyId, abs(cast(sum(cast(CostStock as decimal(38,2))) as double)) as cost_abs, count(distinct ProductId) as products,
+select CompanyId, abs(cast(sum(cast(CostStock as decimal(38,4))) as double)) as cost_abs, count(distinct ProductId) as products,
        count(distinct InventLocationId) as warehouses,
        count(distinct LabelId) filter (where LabelId <> '' and LabelId <> 'SIN_PALLET') as pallets
 from h where fecha = (select max(fecha) from h) and CostStock < 0 and CompanyId is not null
@@ -67,7 +67,7 @@ group by CompanyId
 """
 
 WAREHOUSE_DETAIL = "with " + TYPED_HISTORY + """
-select InventLocationId, min(CompanyId) as CompanyId, abs(cast(sum(cast(CostStock as decimal(38,2))) as double)) as cost_abs,
+select InventLocationId, min(CompanyId) as CompanyId, abs(cast(sum(cast(CostStock as decimal(38,4))) as double)) as cost_abs,
        abs(sum(Stock)) as stock_abs, count(distinct ProductId) as products,
        count(distinct LabelId) filter (where LabelId <> '' and LabelId <> 'SIN_PALLET') as pallets
 from h where fecha = (select max(fecha) from h) and CostStock < 0 and InventLocationId is not null
@@ -78,23 +78,23 @@ HISTORY_FILTERED = "with " + TYPED_HISTORY + "select * from f"
 
 TOP_ZONES_BY_COST = "with " + TYPED_HISTORY + """
 select cast(row_number() over (order by cost_abs desc, CompanyId) as int) as rank, CompanyId, cost_abs
-from (select CompanyId, abs(cast(sum(cast(CostStock as decimal(38,2))) as double)) as cost_abs from f
+from (select CompanyId, abs(cast(sum(cast(CostStock as decimal(38,4))) as double)) as cost_abs from f
       where fecha = (select max(fecha) from f) and CostStock < 0 group by CompanyId)
 qualify rank <= 10
 """
 
 WAREHOUSE_COMPARISON = "with " + TYPED_HISTORY + """
-select InventLocationId, sum(Stock) as stock_sum, coalesce(cast(sum(cast(CostStock as decimal(38,2))) as double), 0) as cost_sum,
+select InventLocationId, sum(Stock) as stock_sum, coalesce(cast(sum(cast(CostStock as decimal(38,4))) as double), 0) as cost_sum,
        count(distinct ProductId) as products, abs(sum(Stock)) as stock_abs,
-       abs(coalesce(cast(sum(cast(CostStock as decimal(38,2))) as double), 0)) as cost_abs
+       abs(coalesce(cast(sum(cast(CostStock as decimal(38,4))) as double), 0)) as cost_abs
 from f where fecha = (select max(fecha) from f) group by InventLocationId
 """
 
 FILTERED_KPIS = "with " + TYPED_HISTORY + """
 select (select max(fecha) from f) as last_date,
-       abs(coalesce(cast(sum(cast(CostStock as decimal(38,2))) filter (where CostStock < 0) as double), 0)) as cost_abs,
+       abs(coalesce(cast(sum(cast(CostStock as decimal(38,4))) filter (where CostStock < 0) as double), 0)) as cost_abs,
        count(distinct ProductId) as products,
-       coalesce(abs(coalesce(cast(sum(cast(CostStock as decimal(38,2))) filter (where CostStock < 0) as double), 0))
+       coalesce(abs(coalesce(cast(sum(cast(CostStock as decimal(38,4))) filter (where CostStock < 0) as double), 0))
                 / nullif(count(distinct ProductId), 0), 0) as cost_per_product,
        count(distinct InventLocationId) as warehouses, count(distinct CompanyId) as zones
 from f where fecha = (select max(fecha) from f)
@@ -172,7 +172,7 @@ from (select * from keys order by CompanyId, ProductId, ProductName_es, LabelId,
 
 FILTERED_OVERVIEW = "with " + TYPED_HISTORY + """
 select (select coalesce(sum(Stock), 0) from f where fecha = (select max(fecha) from f)) as stock_last_day,
-       (select abs(coalesce(cast(sum(cast(CostStock as decimal(38,2))) as double), 0)) from f
+       (select abs(coalesce(cast(sum(cast(CostStock as decimal(38,4))) as double), 0)) from f
          where fecha = (select max(fecha) from f) and CostStock < 0) as cost_abs_last_day,
        (select count(*) from keys) as pivot_rows,
        count(distinct ProductId) as products, count(distinct InventLocationId) as warehouses,
@@ -200,7 +200,7 @@ where stock_first <> 0
 """
 
 ZONE_TREND = "with " + TYPED_HISTORY + """
-select CompanyId, fecha, abs(coalesce(cast(sum(cast(CostStock as decimal(38,2))) filter (where CostStock < 0) as double), 0)) as cost_abs,
+select CompanyId, fecha, abs(coalesce(cast(sum(cast(CostStock as decimal(38,4))) filter (where CostStock < 0) as double), 0)) as cost_abs,
        count(distinct ProductId) filter (where Stock < 0) as negative_products
 from f group by CompanyId, fecha
 """

@@ -8,6 +8,8 @@ case change): a trailing blank in a warehouse code is a different warehouse.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +42,19 @@ def _typed_columns(raw_fecha: Column) -> list[Column]:
     ]
 
 
-def type_history(raw: DataFrame) -> DataFrame:
+def type_history(raw: DataFrame, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
     """Typed history rows; rows whose ``fecha`` is not a real date are left out.
 
     When ``fecha`` is already a date (a table written by the ingest job) the
-    typing is a plain projection and filters on ``fecha`` reach the scan.
+    typing is a plain projection and filters on ``fecha`` reach the scan. On
+    landed text they do not, so inclusive bounds given here are compared with
+    the text itself: real dates are ``YYYY-MM-DD``, whose text sorts by date.
     """
-    if dict(raw.dtypes).get("fecha") == "date":
+    typed_date = dict(raw.dtypes).get("fecha") == "date"
+    for bound, test in ((date_from, Column.__ge__), (date_to, Column.__le__)):
+        if bound is not None:
+            raw = raw.where(test(F.col("fecha"), F.lit(bound if typed_date else bound.isoformat())))
+    if typed_date:
         return raw.select(*[F.col(c) for c in HISTORY_COLUMNS]).withColumn(
             "Stock", F.coalesce(F.col("Stock").cast("bigint"), F.lit(0).cast("bigint")))
     typed = raw.select(*_typed_columns(F.col("fecha").cast("string")))
