@@ -197,9 +197,10 @@ class Transducer:
             self.known.clear()
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        self._learn(set().union(*split) - self.known.keys())
+        known = self.known
+        self._learn({p for pieces in split for p in pieces if p not in known})
         for pieces in split:
-            yield [self.known[p] for p in pieces]
+            yield [known[p] for p in pieces]
 
     def decoded(self, parts: Iterable[bytes]) -> Iterator[str]:
         """Text as the bytes of ids arrive; those of an unfinished character wait for the next."""
