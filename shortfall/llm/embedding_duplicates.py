@@ -2,13 +2,15 @@
 
 A neighbour graph starts from blocks of vectors with equal random signs and is
 refined by comparing the neighbours of every vector with each other (Dong, Moses
-and Li, 2011). An audit against all rows decides when it is good enough. Where
-lists are too short for all links of a vector, they grow to its whole component.
+and Li, 2011). Vectors joined by links form components; the search is repeated with
+lists that admit only vectors of other components, so that a vector's many copies do
+not hide its other links. Links within a component are counted exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,11 @@ NEIGHBOURS = 8
 TABLES = 6
 #: Rows that are compared with each other at once.
 BLOCK = 512
+#: Vectors with links that the audit wants to see, and how many vectors it compares with all rows at once.
 AUDITED = 256
+ASKED = 2048
+#: Share of the audited links that must be found before the search ends.
 RECALL = 0.98
-MOST_ROUNDS = 8
 _PAIRS = "id long, other long, cosine double"
 
 
@@ -55,17 +59,17 @@ def _signs(bits: int, seed: int):
     return run
 
 
-def _nearest(unit: np.ndarray, ids: np.ndarray) -> pa.Table:
+def _block_neighbours(block: pa.Table) -> pa.Table:
+    """The closest vectors of other components for each vector of a block."""
+    ids, component = block.column("id").to_numpy(), block.column("component").to_numpy()
+    unit = _unit(block.column("embedding").combine_chunks())
     close = unit @ unit.T
-    np.fill_diagonal(close, -2)
+    close[component[:, None] == component] = -2
     k = min(NEIGHBOURS, len(ids) - 1)
     best = np.argpartition(-close, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(ids), 0), int)
-    return pa.table({"id": np.repeat(ids, k), "other": ids[best].reshape(-1),
-                     "cosine": np.take_along_axis(close, best, 1).reshape(-1)})
-
-
-def _block_neighbours(block: pa.Table) -> pa.Table:
-    return _nearest(_unit(block.column("embedding").combine_chunks()), block.column("id").to_numpy())
+    cosine = np.take_along_axis(close, best, 1).reshape(-1)
+    other = cosine > -2
+    return pa.table({"id": np.repeat(ids, k)[other], "other": ids[best].reshape(-1)[other], "cosine": cosine[other]})
 
 
 def _best(pairs: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def _best(pairs: DataFrame) -> DataFrame:
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the neighbours of one vector with each other."""
+    """Compare the neighbours of one vector with each other, if their components differ."""
     for batch in batches:
         lists = batch.column("near")
         if not len(lists):
@@ -84,25 +88,35 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.diff(lists.offsets.to_numpy())
         inner = lists.flatten()
         ids, unit = inner.field("other").to_numpy(), _unit(inner.field("embedding"))
+        component = inner.field("component").to_numpy()
         ends = np.cumsum(sizes)
         for size in np.unique(sizes[sizes > 1]).tolist():
             at = (ends[sizes == size] - size)[:, None] + np.arange(size)
             for part in np.array_split(at, -(-len(at) // 4096)):
                 close = np.einsum("gid,gjd->gij", unit[part], unit[part], optimize=True)
-                i, j = np.nonzero(~np.eye(size, dtype=bool))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[part][:, i].reshape(-1)), pa.array(ids[part][:, j].reshape(-1)),
-                     pa.array(close[:, i, j].reshape(-1))], names=["id", "other", "cosine"])
+                g, i, j = np.nonzero(component[part][:, :, None] != component[part][:, None, :])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[part[g, i]]), pa.array(ids[part[g, j]]),
+                                                  pa.array(close[g, i, j])], names=["id", "other", "cosine"])
 
 
-def _refined(lists: DataFrame, rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("id").alias("other"), "embedding")
-    near = lists.join(vectors, "other").groupBy("id").agg(F.collect_list(F.struct("other", "embedding")).alias("near"))
+def _neighbours(members: DataFrame, bits: int, seed: int) -> DataFrame:
+    """Lists of the closest vectors of other components, from new sign tables and one descent."""
+    types = {f.name: f.dataType.simpleString() for f in members.schema}
+    coded = staged(members.mapInArrow(_signs(bits, seed), ", ".join(f"{k} {t}" for k, t in types.items())
+                                      + ", codes array<long>"), "codes")
+    placed = coded.select(*types, F.posexplode("codes").alias("table", "code"))
+    key = ["label", "table", "code"]
+    sizes = placed.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    blocks = placed.join(sizes, key).withColumn("part", F.pmod(F.xxhash64("id", "table", F.lit(seed)), "parts"))
+    lists = staged(_best(blocks.groupBy(*key, "part").applyInArrow(_block_neighbours, _PAIRS)), "neighbours")
+    vectors = coded.select(F.col("id").alias("other"), "embedding", "component")
+    near = lists.join(vectors, "other").groupBy("id").agg(
+        F.collect_list(F.struct("other", "embedding", "component")).alias("near"))
     return staged(_best(lists.union(near.select("near").mapInArrow(_meet, _PAIRS))), "neighbours")
 
 
-def _audit(lists: DataFrame, rows: DataFrame, threshold: float) -> float:
-    """Share of some vectors with a link, found by comparing them with all rows, whose lists hold one."""
+def _audit(components: DataFrame, rows: DataFrame, threshold: float) -> float:
+    """Share of some vectors with a link, found by comparing them with all rows, that have one."""
     some = rows.orderBy(F.xxhash64("id")).limit(AUDITED).toArrow()
     if not some.num_rows:
         return 1.0
@@ -117,7 +131,7 @@ def _audit(lists: DataFrame, rows: DataFrame, threshold: float) -> float:
                 yield pa.RecordBatch.from_arrays([pa.array(ids[linked.any(0)])], names=["id"])
 
     true = rows.mapInArrow(run, "id long").distinct()
-    found = lists.where(F.col("cosine") >= threshold).select("id").distinct().withColumn("found", F.lit(1))
+    found = components.select(F.col("node").alias("id")).withColumn("found", F.lit(1))
     n, k = true.join(found, "id", "left").agg(F.count("*"), F.count("found")).first()
     return k / n if n else 1.0
 
@@ -165,24 +179,22 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93, seed: int = 1) -
     Rows without a label, and vectors that are null, zero or hold a null or
     non-finite number, are linked with nothing. Cosines are in double precision.
     Equal vectors are links like others. Other columns are not read.
+
+    The search ends when a turn finds no link between two components and the audited
+    vectors have nearly all of their links; until then each turn adds sign tables.
     """
     rows = staged(_usable(vectors).select(F.col("vec_id").cast("long").alias("id"), "label", "embedding"), "vectors")
     largest = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     bits = max(1, int(largest / (BLOCK / 2)).bit_length())
-    coded = staged(rows.mapInArrow(_signs(bits, seed), "id long, label int, embedding array<float>, codes array<long>"
-                                   .replace("label int", f"label {rows.schema['label'].dataType.simpleString()}")
-                                   .replace("array<float>", rows.schema["embedding"].dataType.simpleString())), "codes")
-    placed = coded.select("id", "label", "embedding", F.posexplode("codes").alias("table", "code"))
-    key = ["label", "table", "code"]
-    sizes = placed.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    blocks = placed.join(sizes, key).withColumn("part", F.pmod(F.xxhash64("id", "table"), "parts"))
-    lists = staged(_best(blocks.groupBy(*key, "part").applyInArrow(_block_neighbours, _PAIRS)), "neighbours")
-    for _ in range(MOST_ROUNDS):
-        lists = _refined(lists, rows)
-        if _audit(lists, rows, threshold) >= RECALL:
+    components = connected_components(rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0))
+    for turn in count():
+        members = rows.join(components.withColumnRenamed("node", "id"), "id", "left").select(
+            *rows.columns, F.coalesce("component", "id").alias("component"))
+        links = _neighbours(members, bits, seed + turn).where(F.col("cosine") >= threshold).select("id", "other")
+        if not links.isEmpty():
+            components = connected_components(links.union(components).toDF("a", "b"))
+        elif _audit(components, rows, threshold) >= RECALL:
             break
-    links = lists.where(F.col("cosine") >= threshold).select(F.col("id").alias("a"), F.col("other").alias("b"))
-    components = connected_components(links)
     counts = _link_counts(rows, components, threshold)
     found = (vectors.select(F.col("vec_id").cast("long").alias("id"))
              .join(components.withColumnRenamed("node", "id"), "id", "left").join(counts, "id", "left"))
