@@ -115,25 +115,45 @@ def _neighbours(members: DataFrame, bits: int, seed: int) -> DataFrame:
     return staged(_best(lists.union(near.select("near").mapInArrow(_meet, _PAIRS))), "neighbours")
 
 
-def _audit(components: DataFrame, rows: DataFrame, threshold: float) -> float:
-    """Share of some vectors with a link, found by comparing them with all rows, that have one."""
-    some = rows.orderBy(F.xxhash64("id")).limit(AUDITED).toArrow()
-    if not some.num_rows:
-        return 1.0
-    ids, labels = some.column("id").to_numpy(), some.column("label").to_numpy()
-    asked = _unit(some.column("embedding").combine_chunks())
+def _audited_links(rows: DataFrame, threshold: float) -> DataFrame:
+    """All links of some vectors, found by comparing them with all rows.
+
+    Vectors are drawn by a hash until ``AUDITED`` of them have links; where links are
+    too rare for that, every vector is compared.
+    """
+    parts, links, seen = -(-rows.count() // ASKED), None, 0
+    for part in range(max(parts, 1)):
+        some = rows.where(F.pmod(F.xxhash64("id"), F.lit(max(parts, 1))) == part).toArrow()
+        ids, labels = some.column("id").to_numpy(), some.column("label").to_numpy()
+        asked = _unit(some.column("embedding").combine_chunks()) if len(ids) else None
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows if len(ids) else 0, BLOCK):
+                    own = batch.slice(at, BLOCK)
+                    others = own.column("id").to_numpy()
+                    # Above the threshold by more than rounding: what is audited can be found again.
+                    linked = (_unit(own.column("embedding")) @ asked.T >= threshold + 1e-12) & (others[:, None] != ids) & (
+                        own.column("label").to_numpy(zero_copy_only=False)[:, None] == labels)
+                    i, j = np.nonzero(linked)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[j]), pa.array(others[i])], names=["id", "other"])
+
+        found = staged(rows.mapInArrow(run, "id long, other long"), "audit")
+        links = found if links is None else links.union(found)
+        seen += found.select("id").distinct().count()
+        if seen >= AUDITED:
+            break
+    return links
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                linked = (_unit(batch.column("embedding")) @ asked.T >= threshold) & (
-                    batch.column("label").to_numpy()[:, None] == labels) & (batch.column("id").to_numpy()[:, None] != ids)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[linked.any(0)])], names=["id"])
 
-    true = rows.mapInArrow(run, "id long").distinct()
-    found = components.select(F.col("node").alias("id")).withColumn("found", F.lit(1))
-    n, k = true.join(found, "id", "left").agg(F.count("*"), F.count("found")).first()
-    return k / n if n else 1.0
+def _recall(audited: DataFrame, components: DataFrame) -> float:
+    """Share of its links that a vector has in its own component, on average over the audited ones."""
+    own = components.select(F.col("node").alias("id"), F.col("component").alias("own"))
+    theirs = components.select(F.col("node").alias("other"), F.col("component").alias("theirs"))
+    held = F.coalesce(F.col("own") == F.col("theirs"), F.lit(False)).cast("int")
+    share = audited.join(own, "id", "left").join(theirs, "other", "left").groupBy("id").agg(F.avg(held).alias("share"))
+    found = share.agg(F.avg("share")).first()[0]
+    return 1.0 if found is None else found
 
 
 def _counted(threshold: float):
@@ -186,6 +206,7 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93, seed: int = 1) -
     rows = staged(_usable(vectors).select(F.col("vec_id").cast("long").alias("id"), "label", "embedding"), "vectors")
     largest = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     bits = max(1, int(largest / (BLOCK / 2)).bit_length())
+    audited = _audited_links(rows, threshold)
     components = connected_components(rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0))
     for turn in count():
         members = rows.join(components.withColumnRenamed("node", "id"), "id", "left").select(
@@ -193,7 +214,7 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93, seed: int = 1) -
         links = _neighbours(members, bits, seed + turn).where(F.col("cosine") >= threshold).select("id", "other")
         if not links.isEmpty():
             components = connected_components(links.union(components).toDF("a", "b"))
-        elif _audit(components, rows, threshold) >= RECALL:
+        elif _recall(audited, components) >= RECALL:
             break
     counts = _link_counts(rows, components, threshold)
     found = (vectors.select(F.col("vec_id").cast("long").alias("id"))
