@@ -2,7 +2,8 @@
 
 The forest looks at a candidate's length, how its characters change between
 letters and digits, how much of it common words cover, whether it reads like a
-path, and which words stand before it.
+path or a known kind of key, and which words stand before it. What is assigned to a
+credential's name is a candidate at any length from ``LEAST_ASSIGNED`` on.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from shortfall.llm.words import word_blocks
 
 LEAST_LENGTH = 16
+LEAST_ASSIGNED = 4
 #: Labelled findings and trees that the forest is grown from.
 SAMPLE = 20_000
 TREES = 25
@@ -30,6 +32,18 @@ COMMON = ("the", "and", "for", "with", "this", "that", "from", "test", "example"
           "http", "www", "com", "html", "mail", "page", "image", "data", "version", "license")
 _CORE = re.compile(r"[A-Za-z0-9_\-+/=.~@:]{%d,}" % LEAST_LENGTH)
 _BEFORE = 48
+_NAME = r"(?:%s)s?(?:_\w{1,16})?" % "|".join(name.replace("_", "[_-]?") for name in NAMES)
+_NAMED = re.compile(_NAME + r"[\"'`\])]{0,3}[ \t]{0,8}$", re.IGNORECASE | re.ASCII)
+_ASSIGNED = re.compile(_NAME + r"\W{0,12}[=:]\W{0,12}$", re.IGNORECASE | re.ASCII)
+#: A quoted value, or one up to white space or a bracket that is not a call or a lookup.
+_VALUE = re.compile(r"[=:]{1,2}>?[ \t]{0,8}(?:([\"'`])(?P<quoted>[^\s\"'`]{%d,})\1|(?P<bare>[^\s\"'`,;<>(){}\[\]&|]{%d,}+)(?![(\[{<]))"
+                    % (LEAST_ASSIGNED, LEAST_ASSIGNED), re.ASCII)
+#: Keys that services issue with a prefix of their own, and signed web tokens.
+_KNOWN = re.compile(
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[opsur]_[A-Za-z0-9]{36,}|github_pat_\w{22,}"
+    r"|glpat-[\w-]{20,}|xox[abeoprs]-[\w-]{10,}|AIza[\w-]{35}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"
+    r"|sk-(?=[\w-]*\d)[\w-]{20,}|npm_[A-Za-z0-9]{36}|SG\.[\w-]{16,}\.[\w-]{16,}"
+    r"|eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})", re.ASCII)
 
 
 def _features(core: str, before: str) -> list[float]:
@@ -42,18 +56,54 @@ def _features(core: str, before: str) -> list[float]:
         float(-(counts * np.log2(counts)).sum()), float(all(c in "0123456789abcdef" for c in lowered)),
         sum(len(w) * lowered.count(w) for w in COMMON) / n, core.count("/") + core.count("."), float("@" in core),
         float(any(name in near for name in NAMES)), float(bool(re.search(r"[=:]\W*$", before))),
-        float(bool(re.search(r"[\"'`]$", before))),
+        float(bool(re.search(r"[\"'`]$", before))), float(bool(_ASSIGNED.search(before))), float(bool(_KNOWN.match(core))),
     ]
 
 
-def candidates(text: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, str, str]]:
-    """Byte position, value and text before each candidate in the given words of a text."""
-    for a, b in zip(starts.tolist(), ends.tolist()):
-        word = text[a:b].decode("latin-1")
-        for found in _CORE.finditer(word):
+def _assigned_value(text: str, mark: int) -> tuple[int, int] | None:
+    """Place of the value after an equals sign or colon that follows a credential's name."""
+    if not _NAMED.search(text, max(0, mark - _BEFORE), mark) or not (found := _VALUE.match(text, mark)):
+        return None
+    if found["quoted"]:
+        return found.span("quoted")
+    value, start = found["bare"].rstrip(".!?:"), found.start("bare")
+    end = start + len(value)
+    if len(value) < LEAST_ASSIGNED or "://" in value or value.lower() in ("none", "null", "true", "false", "undefined"):
+        return None
+    if re.fullmatch(r"[A-Za-z_.$]+", value) and any(name in value.lower() for name in NAMES):
+        return None  # another variable
+    prose = text[mark] == ":" and (value.isalpha() or value.isdigit()) and text[end:].split("\n", 1)[0].strip(" \t\r.,;")
+    return None if prose else (start, end)
+
+
+def candidates(text: bytes, starts: np.ndarray, ends: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, str, str]]:
+    """Byte position, value and text before each candidate of a text.
+
+    ``starts`` and ``ends`` are the places of its long words, ``marks`` those of its
+    equals signs and colons.
+    """
+    plain = text.decode("latin-1")
+    spans: list[tuple[int, int]] = []
+    taken = bytearray(len(text))
+
+    def add(a: int, b: int) -> None:
+        if 1 not in taken[a:b]:
+            taken[a:b] = b"\1" * (b - a)
+            spans.append((a, b))
+
+    for mark in marks.tolist():
+        if place := _assigned_value(plain, mark):
+            add(*place)
+    words = list(zip(starts.tolist(), ends.tolist()))
+    for a, b in words:
+        for found in _KNOWN.finditer(plain, a, b):
+            add(*found.span())
+    for a, b in words:
+        for found in _CORE.finditer(plain, a, b):
             if any(c.isdigit() for c in found.group()):
-                at = a + found.start()
-                yield at, found.group(), text[max(0, at - _BEFORE) : at].decode("latin-1")
+                add(*found.span())
+    for a, b in sorted(spans):
+        yield a, plain[a:b], plain[max(0, a - _BEFORE) : a]
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, depth: int = DEPTH) -> tuple:
@@ -102,36 +152,56 @@ def grown_forest(features: np.ndarray, labels: np.ndarray, seed: int = 1) -> For
 def _found(batch: pa.RecordBatch, place: int) -> Iterator[tuple[int, int, str, str]]:
     """Row, byte position, value and text before each candidate of a batch."""
     for block in word_blocks(batch.column(place)):
-        digits = np.concatenate([[0], np.cumsum((block.data >= 48) & (block.data <= 57))])
-        long = np.flatnonzero((block.ends - block.starts >= LEAST_LENGTH) & (digits[block.ends] > digits[block.starts]))
-        owner = np.searchsorted(block.bounds, long, side="right") - 1
-        cuts = np.flatnonzero(np.diff(owner, prepend=-1, append=-1)).tolist() if len(long) else []
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            doc, begin = int(owner[a]), block.offsets[owner[a]]
+        long = np.flatnonzero(block.ends - block.starts >= LEAST_LENGTH)
+        marks = np.flatnonzero((block.data == ord("=")) | (block.data == ord(":")))
+        words_from, marks_from = np.searchsorted(block.starts[long], block.offsets), np.searchsorted(marks, block.offsets)
+        for doc in np.flatnonzero((np.diff(words_from) > 0) | (np.diff(marks_from) > 0)).tolist():
+            begin, own = block.offsets[doc], long[words_from[doc] : words_from[doc + 1]]
             text = block.data[begin : block.offsets[doc + 1]].tobytes()
-            for at, value, before in candidates(text, block.starts[long[a:b]] - begin, block.ends[long[a:b]] - begin):
+            for at, value, before in candidates(text, block.starts[own] - begin, block.ends[own] - begin,
+                                                marks[marks_from[doc] : marks_from[doc + 1]] - begin):
                 yield block.first + doc, at, value, before
 
 
+def _examples(n: int = 400) -> list[tuple[str, str, int]]:
+    """Random findings in forms that a corpus may lack: assigned values, known kinds of keys, other values."""
+    rng = np.random.default_rng(1)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    draw = lambda signs, size: "".join(rng.choice(list(signs), size))
+    rows = []
+    for k in range(n):
+        signs = (digits + "abcdef", upper + lower + digits, lower, upper + lower + digits + "+/-_!@#")[k % 4]
+        value, sign = draw(signs, rng.integers(LEAST_ASSIGNED, 48)), ("=", ": ", " = ", ":", ' = "', '": "')[k % 6]
+        name = NAMES[k % len(NAMES)]
+        rows.append((value, "text " + (name.upper() if k % 3 else name) + sign, 1))
+        key = (("AKIA", upper, 16), ("ghp_", upper + lower + digits, 36), ("sk_live_", lower + digits, 24),
+               ("AIza", upper + lower + digits, 35), ("xoxb-", digits, 24))[k % 5]
+        rows.append((key[0] + draw(key[1], key[2]), ("text ", "id" + sign)[k % 2], 1))
+        rows += [(draw(signs, rng.integers(LEAST_LENGTH, 48)), before, 0) for before in ("text ", ("id", "file", "sum")[k % 3] + sign)]
+    return rows
+
+
 def assigned_findings(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Labelled findings for a corpus without reviewed ones: ``value``, ``before``, ``label``.
 
-    A candidate that is assigned to the name of a credential counts as a secret, all
-    others as false findings. About ``sample`` documents are read, chosen by a hash of
+    A candidate that is assigned to the name of a credential or has the form of a known
+    kind of key counts as a secret, all others as false findings. Random examples of
+    each form are added, as a corpus may hold only some. About ``sample`` documents are read, chosen by a hash of
     their ids.
     """
     share = min(1.0, sample / max(docs.count(), 1))
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
-    assigned = re.compile(r"(?:%s)\W{0,12}[=:]\W{0,12}$" % "|".join(NAMES), re.IGNORECASE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(value, before, int(bool(assigned.search(before)))) for _, _, value, before in _found(batch, 0)]
+            rows = [(value, before, int(bool(_ASSIGNED.search(before) or _KNOWN.match(value))))
+                    for _, _, value, before in _found(batch, 0)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.string(), pa.int32()))],
                 names=["value", "before", "label"])
 
-    return some.mapInArrow(run, "value string, before string, label int")
+    rows = "value string, before string, label int"
+    return some.mapInArrow(run, rows).union(docs.sparkSession.createDataFrame(_examples(), rows))
 
 
 def learn_secrets(findings: DataFrame, sample: int = SAMPLE) -> Forest:
