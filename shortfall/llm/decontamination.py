@@ -4,7 +4,7 @@ Following Zhu et al., "LSH Ensemble" (2016), items are partitioned by size, so
 that containment in a stretch of text of known length gives a lower bound on
 Jaccard similarity. Documents are searched in overlapping stretches as long as
 the items of each size class, so a short item is as easy to find in a long text
-as in a short one.
+as in a short one. Items with fewer words than a shingle are looked up at every word.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.llm.staging import staged
-from shortfall.llm.words import mix, sequence_keys, shingle_sets, word_blocks
+from shortfall.llm.words import BLOCK_BYTES, WordBlock, mix, sequence_keys, shingle_sets, word_blocks
 
 #: Minima for each stretch. An item with 80 % of its shingles in one stretch has
 #: a similarity of at least 0.19 with it, so it is missed once in 30,000 times.
@@ -27,7 +27,6 @@ MINIMA = 48
 FILTER_BITS = 22
 _SALTS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64))
 _FACTORS = mix(_SALTS) | np.uint64(1)
-_SMALLEST = 3
 
 
 def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,22 +50,23 @@ def _marks(minima: np.ndarray, level: int) -> np.ndarray:
 
 
 def _size_class(n: int) -> int:
-    return max(_SMALLEST, int(n - 1).bit_length())
+    return int(n - 1).bit_length()
 
 
 def _item_rows(shingle_words: int):
-    schema = pa.schema([("item", pa.int64()), ("level", pa.int32()), ("shingles", pa.list_(pa.int64())),
+    schema = pa.schema([("item", pa.int64()), ("level", pa.int32()), ("short", pa.int32()), ("shingles", pa.list_(pa.int64())),
                         ("marks", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column(1), letters_only=True):
                 ids, rows = batch.column(0).slice(block.first, block.last - block.first).to_pylist(), []
-                for item, own in zip(ids, shingle_sets(block, shingle_words)):
+                for item, own, words in zip(ids, shingle_sets(block, shingle_words), np.diff(block.bounds).tolist()):
                     if len(own):
                         level = _size_class(len(own))
                         marks = _marks(_minima(own, np.zeros(1, np.int64)), level)[:, 0]
-                        rows.append({"item": item, "level": level, "shingles": own.view(np.int64),
+                        rows.append({"item": item, "level": level, "short": words if words < shingle_words else 0,
+                                     "shingles": own.view(np.int64),
                                      "marks": marks.view(np.int64)})
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -90,12 +90,27 @@ def _stretches(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(begin, runs) + within * size, runs
 
 
-def _search(shingle_words: int, levels: list[int], marks_held: np.ndarray, shingles_held: np.ndarray):
+def _short_items(block: WordBlock, sizes: list[int], shingles_held: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Texts and keys of the sequences of the given numbers of words that may be whole items."""
+    owner = np.repeat(np.arange(len(block.bounds) - 1), np.diff(block.bounds))
+    for size in sizes:
+        runs = sequence_keys(block.keys, size)
+        at = np.flatnonzero(owner[: len(runs)] == owner[size - 1 :]) if len(runs) else np.zeros(0, np.int64)
+        keys = mix(runs[at] + np.uint64(size))
+        held = _held(shingles_held, keys)
+        at, keys = owner[at[held]], keys[held]
+        cuts = np.flatnonzero(np.diff(at, prepend=-1, append=-1)).tolist() if len(at) else []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield int(at[a]), np.unique(keys[a:b])
+
+
+def _search(shingle_words: int, levels: list[int], short: list[int], marks_held: np.ndarray, shingles_held: np.ndarray):
     schema = pa.schema([("doc", pa.int64()), ("shingles", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])
+    block_bytes = BLOCK_BYTES >> max(0, 3 - levels[0]) if levels else BLOCK_BYTES  # short stretches have more minima
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in word_blocks(batch.column(1), letters_only=True):
+            for block in word_blocks(batch.column(1), letters_only=True, block_bytes=block_bytes):
                 ids = batch.column(0).slice(block.first, block.last - block.first)
                 words = np.diff(block.bounds)
                 runs = sequence_keys(block.keys, shingle_words)
@@ -103,19 +118,11 @@ def _search(shingle_words: int, levels: list[int], marks_held: np.ndarray, shing
                 counts = words[inside] - shingle_words + 1
                 starts, _ = _stretches(counts, 1)
                 keys = runs[starts + np.repeat(block.bounds[inside] - (np.cumsum(counts) - counts), counts)]
-                short = np.flatnonzero((words > 0) & (words < shingle_words))
-                if len(short):
-                    bounds = block.bounds
-                    whole = [mix(sequence_keys(block.keys[bounds[k] : bounds[k + 1]], int(words[k]))
-                                 + np.uint64(words[k])) for k in short]
-                    keys = np.concatenate([keys, *whole])
-                    inside, counts = np.concatenate([inside, short]), np.concatenate([counts, np.ones(len(short), int)])
-                if not len(keys):
-                    continue
                 found: dict[int, list[np.ndarray]] = {}
-                starts, groups = _stretches(counts, 1 << levels[0])
-                minima = _minima(keys, starts)
-                for level in range(levels[0], levels[-1] + 1):
+                if levels and len(keys):
+                    starts, groups = _stretches(counts, 1 << levels[0])
+                    minima = _minima(keys, starts)
+                for level in range(levels[0], levels[-1] + 1) if levels and len(keys) else ():
                     if level > levels[0]:
                         starts, groups = _stretches(groups, 2)
                         minima = np.minimum.reduceat(minima, starts, axis=1)
@@ -135,6 +142,9 @@ def _search(shingle_words: int, levels: list[int], marks_held: np.ndarray, shing
                     own = np.unique(own[_held(shingles_held, own)])
                     rows.append({"doc": ids[int(inside[d])].as_py(), "shingles": own.view(np.int64),
                                  "marks": np.unique(np.array(marks, np.uint64)).view(np.int64)})
+                for d, own in _short_items(block, short, shingles_held):
+                    marks = _marks(_minima(own, np.arange(len(own))), 0)[0]
+                    rows.append({"doc": ids[d].as_py(), "shingles": own.view(np.int64), "marks": marks.view(np.int64)})
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return run
@@ -149,7 +159,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, shingle_words: int
     ``containment``, one row per pair. Words are runs of letters and digits, A to
     Z as lower case, so punctuation and decoration do not hide a passage. Null and
     blank texts hold nothing and are held by nothing. An item with fewer words
-    than a shingle is found only in texts with just its words. An item given twice
+    than a shingle is found wherever all its words follow each other. An item given twice
     under one id counts once. Empty tables give an empty result.
 
     An item counts as found when its shingles lie close together (within twice
@@ -157,16 +167,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, shingle_words: int
     the whole document.
     """
     items = staged(benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text").mapInArrow(
-        _item_rows(shingle_words), "item long, level int, shingles array<long>, marks array<long>"), "items").distinct()
-    levels = sorted(r[0] for r in items.select("level").distinct().collect())
+        _item_rows(shingle_words), "item long, level int, short int, shingles array<long>, marks array<long>"), "items").distinct()
+    kinds = items.select("level", "short").distinct().collect()
+    levels, short = sorted({r["level"] for r in kinds if not r["short"]}), sorted({r["short"] for r in kinds} - {0})
     docs = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
     marks = items.select("item", F.explode("marks").alias("mark"))
-    search = _search(shingle_words, levels or [_SMALLEST], _filter(marks.select(F.col("mark").alias("key"))),
+    search = _search(shingle_words, levels, short, _filter(marks.select(F.col("mark").alias("key"))),
                      _filter(items.select(F.explode("shingles").alias("key"))))
     near = staged(docs.mapInArrow(search, "doc long, shingles array<long>, marks array<long>"), "passages")
+    held = near.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles")) if short else near
     pairs = near.select("doc", F.explode("marks").alias("mark")).join(marks, "mark").select("doc", "item").distinct()
     wanted = items.select("item", F.col("shingles").alias("asked"))
-    found = (pairs.join(wanted, "item").join(near.select("doc", "shingles"), "doc")
+    found = (pairs.join(wanted, "item").join(held.select("doc", "shingles"), "doc")
              .withColumn("n_shared", F.size(F.array_intersect("shingles", "asked")).cast("long"))
              .withColumn("n_item", F.size("asked").cast("long"))
              .where(100 * F.col("n_shared") >= percent * F.col("n_item")))

@@ -81,6 +81,16 @@ def test_benchmark_passages_equal_all_pairs(spark, make_docs, corpus):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_short_benchmark_items_are_found_inside_long_texts(spark, make_docs, corpus):
+    items = ["Quux", "quux zab", "zab foo bar", "foo bar quux zab", "five words make one shingle", "six words make just two shingles"]
+    texts = [f"{corpus[k % 60]} {items[k % 6]}, {corpus[(k + 1) % 60]}" for k in range(300)] + ["quux", "foo bar"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    words = [f" {' '.join(t.lower().replace(',', '').split())} " for t in texts]
+    expected = sorted((d, i) for d, t in enumerate(words) for i, item in enumerate(items) if f" {item.lower()} " in t)
+    got = decontamination.benchmark_passages(make_docs(texts), benchmark).select("doc_id", "item_id").collect()
+    assert sorted(tuple(r) for r in got) == expected
+
+
 def test_empty_tables_give_empty_results(spark, make_docs, tokenizer_path):
     none = make_docs(["x"]).where(F.lit(False))
     benchmark = spark.createDataFrame([], "item_id long, text string")
