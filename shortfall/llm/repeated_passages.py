@@ -1,9 +1,9 @@
-"""Passages repeated across a corpus, by relative Lempel-Ziv parsing.
+"""Passages repeated across a corpus, by comparing blocks of text around chosen anchors.
 
-Blocks of text around chosen anchors serve as the reference. A document is parsed
-greedily: a block that the reference holds in full extends the current factor, and
-where it holds only a part of it, at a factor's boundary, every window is looked up
-by itself. Factors of the least length or more are repeated passages.
+The anchor of a window is the short run of words in it with the lowest key, so equal
+windows have equal anchors. Where the whole block around an anchor occurs again, all
+its windows are repeated; where only the anchor does, every window is looked up by
+itself. Together these are exactly the repeated windows.
 """
 
 from __future__ import annotations
