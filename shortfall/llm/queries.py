@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.llm import (
-    bpe, decontamination, embedding_duplicates, language_model, near_duplicates, quality,
-    repeated_passages, secret_scan, sharding, toxicity,
+    bpe, decontamination, embedding_duplicates, language_model, merkle, near_duplicates, quality,
+    repeated_passages, repeated_strings, secret_scan, sharding, token_alignment, toxicity,
 )
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 40
 
 
@@ -20,8 +21,8 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,3 +82,31 @@ def quality_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probabilities of all documents; every tenth is kept out of training."""
     return language_model.score_texts(_table(spark, base_dir, "documents"), tokenizer_path())
+
+
+def manifest_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, tried on a copy in which about every seventh row is changed."""
+    docs = _table(spark, base_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+
+    def digest(n_chars: Column) -> Column:
+        return merkle.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+
+    rows = docs.select(F.col("lang").alias("part"), F.col("doc_id").cast("long"), digest(F.col("n_chars")).alias("leaf"),
+                       F.when(changed, digest(F.col("n_chars") + 1)).alias("claim"))
+    proofs = merkle.prove_rows(rows.withColumn("claim", F.coalesce("claim", "leaf")))
+    siblings = F.array_join(F.transform("proof", lambda step: F.substring(step, 2, 64)), "")
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without strings of 400 bytes that occur more than once."""
+    return repeated_strings.without_repeated_strings(_table(spark, base_dir, "documents"), 400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of all documents under two tokenizers, aligned by the bytes that they cover."""
+    return token_alignment.align_tokens(_table(spark, base_dir, "documents"), tokenizer_path(),
+                                        tokenizer_path(PIECE_MODEL), digests=True).withColumnRenamed("groups", "groups_sha256")
