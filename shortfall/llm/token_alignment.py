@@ -24,7 +24,7 @@ from shortfall.llm.staging import staged
 from shortfall.llm.words import text_buffers
 
 #: Bytes of text that are aligned at a time. Longer texts are cut between words.
-STRETCH_BYTES = 8 << 20
+STRETCH_BYTES = 2 << 20
 #: Bytes of distinct words that a tokenizer gets at a time.
 RUN_BYTES = 1 << 16
 _SPACE = 32
@@ -205,14 +205,12 @@ class Stretch:
 
 def _stretches(texts: pa.Array) -> Iterator[_Cut]:
     """The texts, a few at a time or one long text alone."""
-    spaced = pc.binary_join_element_wise(" ", pc.if_else(pc.equal(pc.fill_null(texts, ""), ""), None, texts), "")
-    offsets, data = text_buffers(spaced)
-    offsets, data = offsets - offsets[0], data[offsets[0] : offsets[-1]]
-    first = 0
+    texts = pc.if_else(pc.equal(pc.fill_null(texts, ""), ""), None, texts)
+    offsets, first = text_buffers(texts)[0], 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + STRETCH_BYTES, side="right")) - 1)
-        own, inner = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-        yield _Cut(first, own, inner)
+        inner, data = text_buffers(pc.binary_join_element_wise(" ", texts.slice(first, last - first), ""))
+        yield _Cut(first, data[: inner[-1]], inner)
         first = last
 
 
