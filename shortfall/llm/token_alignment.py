@@ -24,7 +24,7 @@ from shortfall.llm.staging import staged
 from shortfall.llm.words import text_buffers
 
 #: Bytes of text that are aligned at a time. Longer texts are cut between words.
-STRETCH_BYTES = 2 << 20
+STRETCH_BYTES = 1 << 20
 #: Bytes of distinct words that a tokenizer gets at a time.
 RUN_BYTES = 1 << 16
 _SPACE = 32
@@ -88,29 +88,34 @@ class Side:
         return [*self._run(data, offsets, first, half), *self._run(data, offsets, half, last)]
 
 
-def byte_level_side(path: str) -> Side:
-    """A byte-level tokenizer file; special tokens in a text are plain text."""
-    import tiktoken
-
+def byte_level_tokens(path: str) -> list[bytes]:
+    """Tokens of a byte-level tokenizer file by id; special tokens, which stand last, are left out."""
     vocabulary = Vocabulary(path)
-    ranks = {left + right: 256 + k for k, (left, right) in enumerate(vocabulary.merges)}
-    if any(vocabulary.ids[token] != rank for token, rank in ranks.items()):
+    tokens = [token for token, _ in sorted(vocabulary.ids.items(), key=lambda item: item[1])]
+    if tokens[256:] != [left + right for left, right in vocabulary.merges]:
         raise ValueError("ids of this vocabulary don't follow the order of its merges")
-    ranks |= {token: k for token, k in vocabulary.ids.items() if len(token) == 1}
+    return tokens
+
+
+def byte_level_side(tokens: list[bytes]) -> Side:
+    """A byte-level tokenizer that merges by the order of its tokens."""
+    import tiktoken
+
+    ranks = {token: k for k, token in enumerate(tokens)}
     encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return Side(lambda text: encoding.encode_to_numpy(text, disallowed_special=()), [encoding.decode_single_token_bytes(k) for k in range(len(ranks))])
+    return Side(lambda text: encoding.encode_to_numpy(text, disallowed_special=()), tokens)
 
 
-def piece_side(path: str) -> Side:
-    """A sentence-piece model with byte fallback, which adds the first space itself."""
+def piece_side(model: bytes) -> Side:
+    """A sentence-piece model file with byte fallback, which adds the first space itself."""
     from sentencepiece import SentencePieceProcessor
 
-    model = SentencePieceProcessor(model_file=path)
-    names = [model.id_to_piece(k) for k in range(model.get_piece_size())]
+    processor = SentencePieceProcessor(model_proto=model)
+    names = [processor.id_to_piece(k) for k in range(processor.get_piece_size())]
     if any("▁" in name.lstrip("▁") for name in names):
         raise ValueError("pieces of this model reach over spaces, so texts can't be aligned word by word")
-    return Side(lambda text: model.encode(text[1:]),
-                [bytes([int(name[3:5], 16)]) if model.is_byte(k) else name.replace("▁", " ").encode()
+    return Side(lambda text: processor.encode(text[1:]),
+                [bytes([int(name[3:5], 16)]) if processor.is_byte(k) else name.replace("▁", " ").encode()
                  for k, name in enumerate(names)])
 
 
@@ -205,20 +210,20 @@ class Stretch:
 
 def _stretches(texts: pa.Array) -> Iterator[_Cut]:
     """The texts, a few at a time or one long text alone."""
-    texts = pc.if_else(pc.equal(pc.fill_null(texts, ""), ""), None, texts)
-    offsets, first = text_buffers(texts)[0], 0
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    offsets, first = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + STRETCH_BYTES, side="right")) - 1)
-        inner, data = text_buffers(pc.binary_join_element_wise(" ", texts.slice(first, last - first), ""))
-        yield _Cut(first, data[: inner[-1]], inner)
+        inner, data = text_buffers(pc.binary_join_element_wise(" ", pc.fill_null(texts.slice(first, last - first), ""), ""))
+        yield _Cut(first, data[inner[0] : inner[-1]], inner - inner[0], sizes[first:last] == 0)
         first = last
 
 
 class _Cut:
     """Stretches of some texts, made one by one each time they are gone through."""
 
-    def __init__(self, first: int, data: np.ndarray, offsets: np.ndarray):
-        self.first, self.data, self.offsets = first, data, offsets
+    def __init__(self, first: int, data: np.ndarray, offsets: np.ndarray, empty: np.ndarray):
+        self.first, self.data, self.offsets, self.empty = first, data, offsets, empty
         self.last = first + len(offsets) - 1
 
     def in_parts(self) -> bool:
@@ -242,15 +247,15 @@ class _Cut:
             start += len(part)
 
     def _stretch(self, data: np.ndarray, offsets: np.ndarray) -> Stretch:
-        starts = word_starts(data, offsets[:-1][np.diff(offsets) > 0])
+        starts = word_starts(data, offsets[:-1])
         ends = pa.array(np.append(starts, len(data)).astype(np.int32))
         words = pa.StringArray.from_buffers(len(starts), ends.buffers()[1], pa.py_buffer(data)).dictionary_encode()
         return Stretch(self.first, np.searchsorted(starts, offsets), words.indices.to_numpy(), words.dictionary)
 
 
-def _aligned(byte_level_path: str, piece_path: str, pairs: np.ndarray, digests: bool):
+def _aligned(tokens: list[bytes], model: bytes, pairs: np.ndarray, digests: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_level_side(byte_level_path), piece_side(piece_path), pairs)
+        aligner = Aligner(byte_level_side(tokens), piece_side(model), pairs)
         for batch in batches:
             for cut in _stretches(batch.column(1)):
                 rows = cut.last - cut.first
@@ -273,7 +278,7 @@ def _aligned(byte_level_path: str, piece_path: str, pairs: np.ndarray, digests:
                         if len(links) > 1:
                             states[k].update(b";")
                         states[k].update(data[x : y - 1])  # without the last sign
-                fine = (missed == 0) & (n_a > 0)
+                fine = (missed == 0) & ~cut.empty
                 groups = [(s.hexdigest() if digests else b";".join(t).decode()) if x else ""
                           for x, s, t in zip(fine.tolist(), states, texts)]
                 own = links[0] if len(links) == 1 else pa.ListArray.from_arrays(
@@ -283,13 +288,19 @@ def _aligned(byte_level_path: str, piece_path: str, pairs: np.ndarray, digests:
                      pc.if_else(pa.array(fine), own, pa.scalar([], own.type)), pa.array(groups, pa.string())],
                     names=["doc_id", "n_a", "n_b", "links", "groups"])
 
+            pa.default_memory_pool().release_unused()
+
     return run
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(k, rows) for batch in batches for k in range(0, batch.num_rows, rows))
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each pair is linked in the task's texts."""
     found = pa.table({"pair": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
-    for batch in batches:
+    for batch in _few_rows(batches):
         links = pa.table({"pair": pc.list_flatten(batch.column(0))}).group_by("pair", use_threads=False)
         both = pa.concat_tables([found, links.aggregate([([], "count_all")]).select(["pair", "count_all"]).rename_columns(["pair", "n"])])
         found = both.group_by("pair", use_threads=False).aggregate([("n", "sum")]).select(["pair", "n_sum"]).rename_columns(["pair", "n"])
@@ -307,9 +318,12 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, digests
     digest. Null and empty texts, and those that a tokenizer changes, have no tokens:
     zeros and an empty ``groups``. Ids may repeat or be null; other columns are not read.
     """
-    pairs = ending_pairs(byte_level_side(byte_level_path), piece_side(piece_path))
+    tokens = byte_level_tokens(byte_level_path)
+    with open(piece_path, "rb") as file:
+        model = file.read()
+    pairs = ending_pairs(byte_level_side(tokens), piece_side(model))
     aligned = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _aligned(byte_level_path, piece_path, pairs, digests),
+        _aligned(tokens, model, pairs, digests),
         "doc_id long, n_a long, n_b long, links array<int>, groups string"), "aligned")
     # At most one row for each of the pairs that the vocabularies allow.
     found = aligned.select("links").mapInArrow(_counted, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
@@ -321,7 +335,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, digests
     best = counts == most[b]
 
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             links = batch.column(3)
             bounds = links.offsets.to_numpy()
             pair = links.values.to_numpy()[bounds[0] : bounds[-1]]
