@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import codecs
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 #: Words, numbers and signs take one space before them; the usual byte-level split.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces of text whose tokens a task remembers.
-REMEMBERED = 400_000
+#: Memory for the tokens of pieces of text that a task has met, and for those of words.
+REMEMBERED_BYTES = 100_000_000
 _STRETCH = 2048
 _GROUP_BYTES = 4 << 20
 _NO_MERGE = 1 << 40
@@ -89,6 +89,7 @@ class Transducer:
         self.gaps = regex.compile(r"(?= \S)")
         self.words: dict[str, tuple[str, bytes]] = {}
         self.known: dict[str, tuple[str, bytes]] = {}
+        self.held = {"words": 0, "known": 0}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         asked = left << 32 | right
@@ -157,11 +158,18 @@ class Transducer:
             return [piece[:-1], piece[-1]]
         return self.split.findall(piece)
 
+    @staticmethod
+    def _memory(texts: Collection[str]) -> int:
+        """About how much memory texts take with their ids and bytes."""
+        return 230 * len(texts) + 5 * sum(map(len, texts))
+
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces that are not known yet; memory is emptied when it is full."""
         words = self.words
+        self.held["known"] += self._memory(pieces)
         split = {p: self._words(p) for p in pieces if p not in self.special}
         fresh = list({w for own in split.values() for w in own if w not in words})
+        self.held["words"] += self._memory(fresh)
         data = [w.encode() for w in fresh]
         short = [k for k, x in enumerate(data) if len(x) <= self.lookahead + _STRETCH]
         for k, ids in zip(short, self.merged([data[k] for k in short])):
@@ -193,10 +201,10 @@ class Transducer:
     def encoded(self, texts: list[str]) -> Iterator[list[tuple[str, bytes]]]:
         """Parts of each text, encoded."""
         split = [self._pieces(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+        for name, held in self.held.items():
+            if held > REMEMBERED_BYTES:
+                getattr(self, name).clear()
+                self.held[name] = 0
         known = self.known
         self._learn({p for pieces in split for p in pieces if p not in known})
         for pieces in split:
