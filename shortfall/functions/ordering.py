@@ -41,19 +41,19 @@ def ranked_top(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "
 def numbered(df: DataFrame, order: Sequence[Column], col: str = "position") -> DataFrame:
     """Number every row 1..N in ``order`` without gathering rows in one task.
 
-    The rows are range-partitioned by the sort, written once as a reliable
-    checkpoint (so the numbering is stable when an executor is lost), counted
-    per partition (one small number per partition reaches the driver), and
-    numbered inside each partition plus the running offset of the partitions
-    before it.
+    The rows are range-partitioned by the sort and written once as a reliable
+    checkpoint with their place within their partition, so the numbering is stable
+    when an executor is lost. One count for each partition reaches the driver and
+    comes back as what the partitions before it hold.
     """
     shared_root(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    counts = sorted((r["_part"], r["count"]) for r in ordered.groupBy("_part").count().collect())
-    offsets, running = {}, 0
-    for part, count in counts:
-        offsets[part] = running
-        running += count
-    starts = df.sparkSession.createDataFrame(list(offsets.items()), "_part int, _before bigint")
-    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    return ordered.join(F.broadcast(starts), "_part").withColumn(col, within + F.col("_before")).drop("_part", "_before")
+    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright("_id", 33)
+    counts = sorted(map(tuple, ordered.groupBy(part.alias("part")).count().collect()))
+    starts, before = [], 0
+    for number, count in counts:
+        starts.append((number, before + 1 - (number << 33)))
+        before += count
+    shifts = df.sparkSession.createDataFrame(starts, "_part bigint, _shift bigint")
+    return ordered.withColumn("_part", part).join(F.broadcast(shifts), "_part").withColumn(
+        col, F.col("_id") + F.col("_shift")).drop("_part", "_id", "_shift")

@@ -119,9 +119,29 @@ def _key_order() -> list[Column]:
     return [F.asc(k) for k in PIVOT_KEYS]
 
 
+def _order_by(first: Column | None = None) -> list[Column]:
+    ties = [F.asc(k) for k in ("ProductId", "ProductName_es", "InventLocationId", "LabelId", "CompanyId")]
+    return ties if first is None else [first, *ties]
+
+
 def _page_order() -> list[Column]:
-    return [F.asc_nulls_last("last_day_stock"), F.asc("ProductId"), F.asc("ProductName_es"),
-            F.asc("InventLocationId"), F.asc("LabelId"), F.asc("CompanyId")]
+    return _order_by(F.asc_nulls_last("last_day_stock"))
+
+
+def table_orders(cells: DataFrame) -> DataFrame:
+    """Every key with its place in each order that a table of the pivot is browsed in.
+
+    ``pos_latest`` follows the latest stock (most negative first, nulls last),
+    ``pos_code``, ``pos_name`` and ``pos_warehouse`` the text of these columns. Each
+    order is a sort by ranges over all tasks.
+    """
+    flag = F.coalesce(F.col("last_day_stock") < CRITICAL_BELOW, F.lit(False))
+    rows = pivot_rows(cells).select(*PIVOT_KEYS, "last_day_stock", flag.alias("is_critical"), "Total_Historico")
+    orders = {"pos_latest": _page_order(), "pos_code": _order_by(), "pos_name": _order_by(F.asc("ProductName_es")),
+              "pos_warehouse": _order_by(F.asc("InventLocationId"))}
+    for name, order in orders.items():
+        rows = numbered(rows, order, name)
+    return rows.select(*PIVOT_KEYS, "last_day_stock", "is_critical", "Total_Historico", *orders)
 
 
 def pivot_page(cells: DataFrame, max_rows: int | None = 500, true_top: bool = False) -> DataFrame:

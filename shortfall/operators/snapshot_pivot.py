@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.ordering import latest_value
@@ -55,10 +55,8 @@ def _as_date(v) -> dt.date:
     return v if isinstance(v, dt.date) else dt.date.fromisoformat(str(v))
 
 
-def pivot_view(cells: DataFrame, view: PivotView | None = None) -> DataFrame:
-    """Cells of the keys the view keeps; with a date range, a kept key left
-    without cells in the range gives one row with null date and quantity."""
-    view = view or PivotView()
+def view_condition(view: PivotView) -> Column:
+    """The view's tests of code and warehouse."""
     cond = F.lit(True)
     if view.search:
         cond = cond & F.col("Codigo").rlike("(?i)" + view.search)
@@ -68,7 +66,23 @@ def pivot_view(cells: DataFrame, view: PivotView | None = None) -> DataFrame:
         cond = cond & ~F.col("Codigo").isin(comma_items(view.exclude))
     if comma_items(view.include):
         cond = cond & F.col("Codigo").isin(comma_items(view.include))
-    kept = cells.where(cond)
+    return cond
+
+
+def pallets_in_view(analysis: DataFrame, lines: DataFrame, view: PivotView) -> DataFrame:
+    """Rows of the pallet analysis with at least one line that passes the view's tests of code and warehouse.
+
+    The view chooses pallets, not lines: grades and states stay those among all
+    pallets, and a pallet seen in two warehouses is found under each.
+    """
+    return analysis.join(lines.where(view_condition(view)).select("ID_Unico_Pallet"), "ID_Unico_Pallet", "left_semi")
+
+
+def pivot_view(cells: DataFrame, view: PivotView | None = None) -> DataFrame:
+    """Cells of the keys the view keeps; with a date range, a kept key left
+    without cells in the range gives one row with null date and quantity."""
+    view = view or PivotView()
+    kept = cells.where(view_condition(view))
     if view.only_active:
         last = latest_value(cells, "Fecha_Reporte")
         active = cells.where((F.col("Fecha_Reporte") == F.lit(last)) & (F.col("Cantidad") != 0)) \

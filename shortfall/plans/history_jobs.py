@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfall.functions.ordering import latest_value
 from shortfall.operators import history_pivot as hp
 from shortfall.operators import history_summary as hs
+from shortfall.operators import periods, spells
 from shortfall.operators.history_filters import HistoryFilter, apply_history_filter, as_date
+from shortfall.sinks.history_table import load_days
 from shortfall.sources.history import type_history
 from shortfall.sources.tables import read_table
 
@@ -189,3 +191,23 @@ def pivot_page_true_top(spark: SparkSession, base_dir: str) -> DataFrame:
 def history_view_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total, keys in view and mean per cell of the default history pivot page."""
     return hp.history_view_stats(load_cells(spark, base_dir))
+
+
+def shortage_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unbroken spells of negative stock of every product, pallet and warehouse."""
+    return spells.shortage_spells(load_history(spark, base_dir))
+
+
+def history_table_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pivot keys with their place by latest stock, code, name and warehouse."""
+    return hp.table_orders(load_cells(spark, base_dir))
+
+
+def period_comparison(spark: SparkSession, base_dir: str, before: periods.Period | None = None,
+                      after: periods.Period | None = None) -> DataFrame:
+    """Negative stock of two periods by warehouse and product; by default the last two weeks."""
+    dates = load_days(read_table(spark, base_dir, "inventario"))
+    usual = periods.last_two_weeks(dates[-1] if dates else dt.date(1970, 1, 14))
+    before, after = before or usual[0], after or usual[1]
+    spec = HistoryFilter(date_from=min(before[0], after[0]), date_to=max(before[1], after[1]))
+    return periods.compare_periods(load_filtered(spark, base_dir, spec), dates, before, after)

@@ -219,6 +219,64 @@ select (select coalesce(sum(stock_first), 0) from cells) as total,
        (select count(distinct fecha) from cells) as dates
 """
 
+SHORTAGE_SPELLS = "with " + TYPED_HISTORY + """,
+calendar as (select fecha, lag(fecha) over (order by fecha) as load_before from (select distinct fecha from h)),
+days as (
+  select ProductId, case when LabelId is null or LabelId = '' then 'SIN_PALLET' else LabelId end as LabelId,
+         InventLocationId, fecha, min(Stock) as lowest
+  from h where Stock < 0 and InventLocationId is not null group by all
+),
+starts as (
+  select d.*, case when lag(d.fecha) over line is distinct from c.load_before or c.load_before is null
+                   then 1 else 0 end as fresh
+  from days d join calendar c using (fecha)
+  window line as (partition by ProductId, LabelId, InventLocationId order by d.fecha)
+),
+numbered as (
+  select *, sum(fresh) over (partition by ProductId, LabelId, InventLocationId order by fecha) as spell from starts
+)
+select ProductId, LabelId, InventLocationId, spell, min(fecha) as start_date, max(fecha) as end_date,
+       count(*) as dates, max(fecha) - min(fecha) + 1 as days, min(lowest) as worst_stock,
+       max(fecha) = (select max(fecha) from h) as is_open
+from numbered group by all
+"""
+
+HISTORY_TABLE_ORDERS = "with " + TYPED_HISTORY + """
+select CompanyId, ProductId, ProductName_es, LabelId, InventLocationId, last_day_stock,
+       coalesce(last_day_stock < -100, false) as is_critical, total as Total_Historico,
+       row_number() over (order by last_day_stock nulls last, ProductId, ProductName_es, InventLocationId, LabelId, CompanyId),
+       row_number() over (order by ProductId, ProductName_es, InventLocationId, LabelId, CompanyId),
+       row_number() over (order by ProductName_es, ProductId, InventLocationId, LabelId, CompanyId),
+       row_number() over (order by InventLocationId, ProductId, ProductName_es, LabelId, CompanyId)
+from keys join (
+  select CompanyId, ProductId, ProductName_es, LabelId, InventLocationId, sum(stock_first) as total from cells group by all
+) using (CompanyId, ProductId, ProductName_es, LabelId, InventLocationId)
+"""
+
+PERIOD_COMPARISON = "with " + TYPED_HISTORY + """,
+ranges as (
+  select 'a' as period, max(fecha) - 13 as first, max(fecha) - 7 as last from h
+  union all select 'b', max(fecha) - 6, max(fecha) from h
+),
+means as (
+  select period, InventLocationId, ProductId, sum(Stock) / any_value(loads) as stock,
+         coalesce(cast(sum(cast(CostStock as decimal(38, 4))) as double), 0) / any_value(loads) as cost
+  from f join ranges on fecha between first and last
+  join (select period, count(distinct fecha) as loads from h join ranges on fecha between first and last group by all)
+    using (period)
+  where Stock < 0 group by all
+),
+both_periods as (
+  select InventLocationId, ProductId, a.stock as sa, b.stock as sb, a.cost as ca, b.cost as cb
+  from (from means where period = 'a') a full join (from means where period = 'b') b using (InventLocationId, ProductId)
+)
+select InventLocationId, ProductId, coalesce(sa, 0), coalesce(sb, 0), coalesce(ca, 0), coalesce(cb, 0),
+       abs(coalesce(sb, 0)) - abs(coalesce(sa, 0)) as change,
+       case when sa is null then 'Nuevo' when sb is null then 'Resuelto' when abs(sb) > abs(sa) then 'Empeora'
+            when abs(sb) < abs(sa) then 'Mejora' else 'Igual' end
+from both_periods
+"""
+
 HISTORY_SQL = {
     "history_kpis": HISTORY_KPIS,
     "zone_cost_summary": ZONE_COST_SUMMARY,
@@ -246,4 +304,7 @@ HISTORY_SQL = {
     "zone_trend": ZONE_TREND,
     "pivot_page_true_top": PIVOT_PAGE_TRUE_TOP,
     "history_view_stats": HISTORY_VIEW_STATS,
+    "shortage_spells": SHORTAGE_SPELLS,
+    "history_table_orders": HISTORY_TABLE_ORDERS,
+    "period_comparison": PERIOD_COMPARISON,
 }

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.operators import erp, pallets
+from shortfall.operators import erp, forecast, pallets
 from shortfall.operators import snapshot_pivot as sp
 from shortfall.sources import reports
 from shortfall.sources.tables import read_table
@@ -157,3 +157,13 @@ def analysis_options(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_pivot_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide evolution pivot: one row per key, one column per report date."""
     return sp.snapshot_pivot_wide(load_snapshot_cells(spark, base_dir))
+
+
+def pallet_analysis_filtered(spark: SparkSession, base_dir: str, view: sp.PivotView = sp.PivotView()) -> DataFrame:
+    """The pallet analysis of the pallets that the pivot view shows; all of them by default."""
+    return sp.pallets_in_view(load_analysis(spark, base_dir), load_lines(spark, base_dir), view)
+
+
+def recurrence_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chances that resolved pallets come back within a week, now and a week ago."""
+    return forecast.recurrence_forecast(load_lines(spark, base_dir))

@@ -225,6 +225,7 @@ join cells c on c.Codigo = t.Codigo and c.ID_Pallet = t.ID_Pallet
 SNAPSHOT_SQL = {
     "snapshot_pivot_long": SNAPSHOT_PIVOT_LONG,
     "pallet_analysis": PALLET_ANALYSIS,
+    "pallet_analysis_filtered": PALLET_ANALYSIS,
     "report_file_dates": REPORT_FILE_DATES,
     "recurrences": RECURRENCES,
     "analysis_kpis": ANALYSIS_KPIS,
