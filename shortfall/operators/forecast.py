@@ -1,7 +1,7 @@
 """How likely resolved pallets are to show negative stock again within a week.
 
 The model is a table of return rates: of all pallets that stayed away for so many
-days, the share that came back on the next one. It is learned from the gaps between
+days, the share that came back on the next one. Longer absences share their rates. It is learned from the gaps between
 the dates of each pallet, with the pallets that are still away counted for as long
 as they have been (a life table). Pallets seen more often have rates of their own.
 """
@@ -29,27 +29,33 @@ def _seen(dates: Column) -> Column:
     return F.least(dates, F.lit(OFTEN)).cast("int")
 
 
+def _band(days: int) -> int:
+    """Days away with a rate in common: 1, 2, 3 to 4, 5 to 8, 9 to 16, ..."""
+    return (days - 1).bit_length()
+
+
 def return_chances(gaps: dict[tuple[int, int, bool], int]) -> dict[tuple[int, int], float]:
     """Chance of a return within the horizon, by times seen and days away.
 
-    ``gaps`` counts gaps by times seen, days, and whether the pallet came back then.
+    ``gaps`` counts gaps by times seen, days, and whether the pallet came back then. A
+    gap stands for a day on which the pallet could have come back for each of its days.
     """
-    longest = max((days for _, days, _ in gaps), default=0)
     returns, away = Counter(), Counter()
+    longest = max((days for _, days, _ in gaps), default=0)
     for (seen, days, back), n in gaps.items():
         for group in (0, seen):
-            returns[group, days] += n * back
-            away[group, days] += n
-    for group in range(OFTEN + 1):
-        for days in range(longest - 1, 0, -1):
-            away[group, days] += away[group, days + 1]
-    overall = sum(returns[0, d] for d in range(longest + 1)) / max(1, sum(away[0, d] for d in range(1, longest + 1)))
+            if days:
+                returns[group, _band(days)] += n * back
+            for band in range(_band(days) + 1 if days else 0):
+                first, last = (1 << band >> 1) + 1, 1 << band
+                away[group, band] += n * (min(days, last) - first + 1)
+    overall = sum(n for (group, _), n in returns.items() if not group) / max(1, sum(n for (group, _), n in away.items() if not group))
     chances = {}
     for seen in range(1, OFTEN + 1):
         rates = []
-        for days in range(1, longest + HORIZON + 1):
-            shared = (returns[0, days] + overall) / (away[0, days] + 1)
-            rates.append((returns[seen, days] + _WEIGHT * shared) / (away[seen, days] + _WEIGHT))
+        for band in map(_band, range(1, longest + HORIZON + 1)):
+            shared = (returns[0, band] + overall) / (away[0, band] + 1)
+            rates.append((returns[seen, band] + _WEIGHT * shared) / (away[seen, band] + _WEIGHT))
         for days in range(1, longest + 1):
             chances[seen, days] = 1 - math.prod(1 - r for r in rates[days : days + HORIZON])
     return chances

@@ -21,6 +21,8 @@ from shortfall.sinks.history_table import append_history_days, ingest_history, r
 from shortfall.sinks.tables import Output, read_output, write_bundle, write_output
 from shortfall.sources import reports
 from shortfall.sources.history import type_history
+from shortfall.sources.landed_files import REPORT_LAYOUT, read_landed, rejected_files
+from shortfall.sources.slip_exports import read_slip_exports
 from shortfall.sources.tables import read_table
 
 
@@ -49,10 +51,34 @@ def snapshot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     partitioned by report date and quarantine undated files."""
     root = work_folder(spark, "snapshot-ingest")
     raw = read_table(spark, base_dir, "report_rows")
-    write_output(Output(reports.snapshot_lines(raw), partition_by=("Fecha_Reporte",)), f"{root}/snapshot")
+    _write_snapshot(reports.snapshot_lines(raw), f"{root}/snapshot")
     write_output(Output(reports.quarantined_reports(raw)), f"{root}/quarantine")
-    table = read_output(spark, f"{root}/snapshot")
-    return table.withColumn("Fecha_Reporte", F.col("Fecha_Reporte").cast("date")).select(*reports.SNAPSHOT_COLUMNS)
+    return _read_snapshot(spark, f"{root}/snapshot")
+
+
+def _write_snapshot(lines: DataFrame, path: str) -> None:
+    """Write snapshot lines by report date; lines of one date go to few tasks, so it has few files."""
+    write_output(Output(lines.hint("rebalance", "Fecha_Reporte"), partition_by=("Fecha_Reporte",)), path)
+
+
+def _read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(reports.SNAPSHOT_SCHEMA).parquet(path).select(*reports.SNAPSHOT_COLUMNS)
+
+
+def mixed_report_ingest(spark: SparkSession, paths: list[str], fmt: str = "parquet", name_from: str = "folder",
+                        target: str | None = None) -> DataFrame:
+    """Load landed report files with all kinds of headers into a snapshot table.
+
+    Files that are unreadable, have no quantity or carry no date in their name are
+    listed with the reason in the table ``quarantine`` beside it; all others load.
+    """
+    root = target or work_folder(spark, "mixed-reports")
+    landed = read_landed(spark, paths, REPORT_LAYOUT, fmt, name_from=name_from)
+    rows = landed.where(F.col("problem").isNull())
+    undated = reports.quarantined_reports(rows).select("source_file", "reason").distinct()
+    write_output(Output(rejected_files(landed).union(undated)), f"{root}/quarantine")
+    _write_snapshot(reports.snapshot_lines(rows), f"{root}/snapshot")
+    return _read_snapshot(spark, f"{root}/snapshot")
 
 
 def erp_preprocess_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,7 +90,7 @@ def erp_preprocess_export(spark: SparkSession, base_dir: str) -> DataFrame:
     stamped = cleaned.withColumn("export", F.regexp_extract("source_file", r"([0-9]{8}_[0-9]{6})", 1))
     write_output(Output(stamped, partition_by=("export",)), f"{root}/lines")
     write_output(Output(erp.erp_stats(raw)), f"{root}/stats")
-    return read_output(spark, f"{root}/lines").select(*erp.ERP_COLUMNS)
+    return spark.read.schema(stamped.schema).parquet(f"{root}/lines").select(*erp.ERP_COLUMNS)
 
 
 def slip_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,3 +179,19 @@ def slip_history_export(spark: SparkSession, base_dir: str) -> DataFrame:
     if clean.limit(1).count() > 0:
         outputs["ultimo_por_warehouse"] = Output(slip_metrics.latest_by_warehouse(clean))
     return write_bundle(spark, outputs, root)
+
+
+def slip_exports_consolidate(spark: SparkSession, exports: str, target: str | None = None) -> DataFrame:
+    """One history of the slips of all reports exported earlier, dated by their names.
+
+    Writes the slips, the tablet totals of each file date and those of each warehouse
+    on the latest one, and returns the slips.
+    """
+    root = target or work_folder(spark, "slip-exports")
+    write_output(Output(read_slip_exports(spark, exports)), f"{root}/consolidados")
+    history = read_output(spark, f"{root}/consolidados")
+    write_bundle(spark, {
+        "evolucion_tablillas": Output(slip_metrics.tablet_evolution(history)),
+        "ultimo_por_warehouse": Output(slip_metrics.latest_by_warehouse(history)),
+    }, root)
+    return history

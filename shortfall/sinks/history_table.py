@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.functions.parsing import iso_date
-from shortfall.sources.history import HISTORY_COLUMNS, quarantined_history, type_history
+from shortfall.sources.history import HISTORY_COLUMNS, HISTORY_SCHEMA, quarantined_history, type_history
 
 
 def ingest_history(raw: DataFrame, table_path: str, quarantine_path: str,
@@ -38,8 +38,7 @@ def ingest_history(raw: DataFrame, table_path: str, quarantine_path: str,
 
 def read_history_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed history table, columns in their canonical order."""
-    df = spark.read.parquet(table_path)
-    return df.withColumn("fecha", F.col("fecha").cast("date")).select(*HISTORY_COLUMNS)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(table_path).select(*HISTORY_COLUMNS)
 
 
 def _day_rows(raw: DataFrame, day: dt.date) -> DataFrame:
@@ -60,10 +59,13 @@ def live_runs(spark: SparkSession, ledger_path: str) -> DataFrame | None:
 def read_live_history(spark: SparkSession, table_path: str, ledger_path: str) -> DataFrame:
     """The typed rows of the live run of each date; earlier and unfinished runs are left out.
 
-    The ledger has one live run for each calendar date, so it is broadcast.
+    The ledger has one live run for each calendar date, so it is broadcast. Before the
+    first run the history is empty.
     """
-    table = spark.read.parquet(table_path).withColumn("fecha", F.col("fecha").cast("date"))
     runs = live_runs(spark, ledger_path)
+    if runs is None:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    table = spark.read.schema(HISTORY_SCHEMA + ", run string").parquet(table_path)
     return table.join(F.broadcast(runs), ["fecha", "run"], "left_semi").select(*HISTORY_COLUMNS)
 
 
