@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortfall.functions.ordering import numbered
+from shortfall.functions.ordering import latest_value, numbered, on_value
 from shortfall.operators import grid
 
 PIVOT_KEYS = ["CompanyId", "ProductId", "ProductName_es", "LabelId", "InventLocationId"]
@@ -28,16 +30,26 @@ def fill_label(c: Column) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(NO_PALLET)).otherwise(c)
 
 
+def _pivotable(filtered: DataFrame) -> DataFrame:
+    """Filtered rows with all key columns, after the pallet fill."""
+    rows = filtered.withColumn("LabelId", fill_label(F.col("LabelId")))
+    return rows.where(reduce(and_, [F.col(k).isNotNull() for k in PIVOT_KEYS]))
+
+
+def latest_cell_date(filtered: DataFrame) -> dt.date | None:
+    """The latest date of the pivot over filtered rows, found without making its cells."""
+    return latest_value(_pivotable(filtered))
+
+
 def pivot_cells(filtered: DataFrame, keep_sum: bool = True) -> DataFrame:
     """Long form of the pivot over filtered history rows.
 
     Rows with a null in any key column are left out (after the pallet fill).
     ``stock_first`` is the Stock of the row with the smallest id, computed
-    with ``min_by`` so the answer does not depend on row order.
+    with ``min_by`` so the answer does not depend on row order. Rows are dealt out by
+    pivot key, which also serves what is later grouped by key.
     """
-    rows = filtered.withColumn("LabelId", fill_label(F.col("LabelId")))
-    for k in PIVOT_KEYS:
-        rows = rows.where(F.col(k).isNotNull())
+    rows = _pivotable(filtered).repartition(*PIVOT_KEYS)
     aggs = [F.min_by("Stock", "id").cast("bigint").alias("stock_first")]
     if keep_sum:
         aggs += [F.sum("Stock").cast("bigint").alias("stock_sum"), F.count(F.lit(1)).alias("rows")]
@@ -45,29 +57,23 @@ def pivot_cells(filtered: DataFrame, keep_sum: bool = True) -> DataFrame:
     return cells.withColumn("clave", F.concat_ws("_", "ProductId", "LabelId"))
 
 
-def pivot_rows(cells: DataFrame) -> DataFrame:
+def pivot_rows(cells: DataFrame, last: dt.date | None = None) -> DataFrame:
     """One row per pivot key with its latest-date cell (null if none) and totals.
 
-    Each key keeps its own latest cell (``max_by`` over its dates); the
-    latest date of the whole pivot is a one-row aggregate over the per-key
-    rows, broadcast back to them (one row). Both branches run as stages of
-    the same query, side by side, instead of a separate job for the date.
+    ``last`` is the latest date of the pivot; without it, it is looked up first. Cells
+    already lie by key, so this adds no shuffle.
     """
-    per_key = cells.groupBy(*PIVOT_KEYS).agg(
-        F.max("fecha").alias("_key_last"),
-        F.max_by("stock_first", "fecha").alias("_key_last_stock"),
+    last = last or latest_value(cells)
+    return cells.groupBy(*PIVOT_KEYS).agg(
+        F.max(F.when(on_value("fecha", last), F.col("stock_first"))).cast("bigint").alias("last_day_stock"),
         F.sum("stock_first").cast("bigint").alias("Total_Historico"),
         F.count(F.lit(1)).alias("dates"),
     )
-    latest = per_key.agg(F.max("_key_last").alias("_last")).withColumn("_one", F.lit(1))
-    joined = per_key.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
-    on_last = F.when(F.col("_key_last") == F.col("_last"), F.col("_key_last_stock"))
-    return joined.select(*PIVOT_KEYS, on_last.cast("bigint").alias("last_day_stock"), "Total_Historico", "dates")
 
 
-def active_pivot_rows(cells: DataFrame) -> DataFrame:
+def active_pivot_rows(cells: DataFrame, last: dt.date | None = None) -> DataFrame:
     """Keys whose cell on the latest cell date exists and is not 0."""
-    rows = pivot_rows(cells)
+    rows = pivot_rows(cells, last)
     return rows.where(F.col("last_day_stock").isNotNull() & (F.col("last_day_stock") != 0)).select(
         *PIVOT_KEYS, "last_day_stock")
 
@@ -98,16 +104,16 @@ def cell_bands(cells: DataFrame) -> DataFrame:
                         intensity.cast("double").alias("intensity"), alpha.cast("double").alias("alpha"))
 
 
-def critical_rows(cells: DataFrame) -> DataFrame:
+def critical_rows(cells: DataFrame, last: dt.date | None = None) -> DataFrame:
     """Every key with its latest-date stock and whether it is below -100."""
-    rows = pivot_rows(cells)
+    rows = pivot_rows(cells, last)
     flag = F.coalesce(F.col("last_day_stock") < CRITICAL_BELOW, F.lit(False))
     return rows.select(*PIVOT_KEYS, "last_day_stock", flag.alias("is_critical"))
 
 
-def pivot_counts(cells: DataFrame) -> DataFrame:
+def pivot_counts(cells: DataFrame, last: dt.date | None = None) -> DataFrame:
     """Keys, keys without pallet, critical keys — one row."""
-    rows = pivot_rows(cells)
+    rows = pivot_rows(cells, last)
     return rows.agg(
         F.count(F.lit(1)).alias("pivot_rows"),
         F.count_if(F.col("LabelId") == NO_PALLET).alias("without_pallet"),
@@ -128,7 +134,7 @@ def _page_order() -> list[Column]:
     return _order_by(F.asc_nulls_last("last_day_stock"))
 
 
-def table_orders(cells: DataFrame) -> DataFrame:
+def table_orders(cells: DataFrame, last: dt.date | None = None) -> DataFrame:
     """Every key with its place in each order that a table of the pivot is browsed in.
 
     ``pos_latest`` follows the latest stock (most negative first, nulls last),
@@ -136,7 +142,7 @@ def table_orders(cells: DataFrame) -> DataFrame:
     order is a sort by ranges over all tasks.
     """
     flag = F.coalesce(F.col("last_day_stock") < CRITICAL_BELOW, F.lit(False))
-    rows = pivot_rows(cells).select(*PIVOT_KEYS, "last_day_stock", flag.alias("is_critical"), "Total_Historico")
+    rows = pivot_rows(cells, last).select(*PIVOT_KEYS, "last_day_stock", flag.alias("is_critical"), "Total_Historico")
     orders = {"pos_latest": _page_order(), "pos_code": _order_by(), "pos_name": _order_by(F.asc("ProductName_es")),
               "pos_warehouse": _order_by(F.asc("InventLocationId"))}
     for name, order in orders.items():
@@ -144,7 +150,8 @@ def table_orders(cells: DataFrame) -> DataFrame:
     return rows.select(*PIVOT_KEYS, "last_day_stock", "is_critical", "Total_Historico", *orders)
 
 
-def pivot_page(cells: DataFrame, max_rows: int | None = 500, true_top: bool = False) -> DataFrame:
+def pivot_page(cells: DataFrame, max_rows: int | None = 500, true_top: bool = False,
+               last: dt.date | None = None) -> DataFrame:
     """The page a user sees: the first ``max_rows`` keys in key order, then
     sorted by latest-date stock (most negative first, nulls last). With
     ``true_top`` the sort comes first, so the page holds the most negative
@@ -153,7 +160,7 @@ def pivot_page(cells: DataFrame, max_rows: int | None = 500, true_top: bool = Fa
     A bounded page is a distributed top-n; ``max_rows=None`` (all rows) is
     numbered by a range-partitioned sort, never in one task.
     """
-    rows = pivot_rows(cells).select(*PIVOT_KEYS, "last_day_stock")
+    rows = pivot_rows(cells, last).select(*PIVOT_KEYS, "last_day_stock")
     if max_rows is None:
         return numbered(rows, _page_order()).select("position", *PIVOT_KEYS, "last_day_stock")
     page = rows.orderBy(*(_page_order() if true_top else _key_order())).limit(int(max_rows))

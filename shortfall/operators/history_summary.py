@@ -12,10 +12,14 @@ Money is summed in decimal so totals do not depend on the partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.ordering import latest_value, on_value, ranked_top
+from shortfall.operators.history_pivot import fill_label
 
 _UNSET = object()
 
@@ -239,30 +243,35 @@ def filter_options(history: DataFrame, zones=None) -> DataFrame:
     )
 
 
-def filtered_overview(filtered: DataFrame, cells: DataFrame, last=_UNSET) -> DataFrame:
+def filtered_overview(filtered: DataFrame) -> DataFrame:
     """One row: latest-day stock and |negative cost| of the filtered rows, and
     pivot keys, products, warehouses, zones and date span of its cells.
 
-    Two one-row aggregates joined on a constant key (one row each side).
+    The dates come from one small lookup. Rows are then grouped once, by pivot key, and
+    all counts are taken from the keys; zones and warehouses are few enough to be listed.
     """
-    last = _latest(filtered, last)
-    on_last = on_value("fecha", last)
-    rows_part = filtered.agg(
-        F.coalesce(F.sum(F.when(on_last, F.col("Stock"))), F.lit(0)).cast("bigint").alias("stock_last_day"),
-        F.abs(F.coalesce(exact_sum(F.when(on_last & _neg_cost(), F.col("CostStock"))), F.lit(0.0)))
-        .alias("cost_abs_last_day"),
-    ).withColumn("_one", F.lit(1))
-    key = F.struct("CompanyId", "ProductId", "ProductName_es", "LabelId", "InventLocationId")
-    cells_part = cells.agg(
-        F.count_distinct(key).alias("pivot_rows"),
-        F.count_distinct("ProductId").alias("products"),
-        F.count_distinct("InventLocationId").alias("warehouses"),
-        F.count_distinct("CompanyId").alias("zones"),
-        F.min("fecha").alias("first_date"),
-        F.max("fecha").alias("last_date"),
-        F.count_distinct("fecha").alias("dates"),
-    ).withColumn("_one", F.lit(1))
-    return rows_part.join(cells_part, "_one").drop("_one")
+    keys = ["CompanyId", "ProductId", "ProductName_es", "InventLocationId"]
+    complete = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    days = filtered.agg(F.max("fecha").alias("last"), F.collect_set(F.when(complete, F.col("fecha"))).alias("dates")).first()
+    dates = sorted(days["dates"])
+    on_last = on_value("fecha", days["last"])
+    by_key = filtered.groupBy(*keys, fill_label(F.col("LabelId")).alias("LabelId")).agg(
+        F.sum(F.when(on_last, F.col("Stock"))).alias("stock"),
+        F.sum(F.when(on_last & _neg_cost(), F.col("CostStock")).cast("decimal(38,4)")).alias("cost"))
+
+    def of_cells(column: str) -> Column:
+        return F.when(complete, F.col(column))
+
+    return by_key.agg(
+        F.coalesce(F.sum("stock"), F.lit(0)).cast("bigint").alias("stock_last_day"),
+        F.abs(F.coalesce(exact_sum(F.col("cost")), F.lit(0.0))).alias("cost_abs_last_day"),
+        F.count_if(complete).alias("pivot_rows"),
+        F.count_distinct(of_cells("ProductId")).alias("products"),
+        F.size(F.collect_set(of_cells("InventLocationId"))).cast("bigint").alias("warehouses"),
+        F.size(F.collect_set(of_cells("CompanyId"))).cast("bigint").alias("zones"),
+        F.lit(dates[0] if dates else None).cast("date").alias("first_date"),
+        F.lit(dates[-1] if dates else None).cast("date").alias("last_date"),
+        F.lit(len(dates)).cast("bigint").alias("dates"))
 
 
 def zone_trend(filtered: DataFrame) -> DataFrame:

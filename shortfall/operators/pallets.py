@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.ordering import numbered, ranked_top
+from shortfall.functions.ordering import ranked_top
+from shortfall.functions.parsing import exact_sum
 from shortfall.session import shared_root
 from shortfall.sources.reports import line_order
 
@@ -29,22 +30,27 @@ ANALYSIS_COLUMNS = [
 # Severity grades, lowest to highest, as the reports print them.
 LOW, MEDIUM, HIGH, CRITICAL = "Bajo", "Medio", "Alto", "Crítico"
 ACTIVE, RESOLVED = "Activo", "Resuelto"
+# Decimal places of quantities that count in sums.
+QUANTITY_DECIMALS = 10
 
 
 def pallet_summary(lines: DataFrame) -> DataFrame:
     """Per pallet: first values, first/last date, lines, quantity statistics,
-    days accumulated and x = |mean quantity|."""
+    days accumulated and x = |mean quantity|.
+
+    Quantities are summed in decimal, so pallets with the same quantities in any order
+    have the same mean, and with it the same grade.
+    """
     first = F.min_by(F.struct("Codigo", "Nombre", "ID_Pallet", "Almacen"), line_order())
     agg = lines.groupBy("ID_Unico_Pallet").agg(
         first.alias("_first"),
         F.min("Fecha_Reporte").alias("Primera_Aparicion"),
         F.max("Fecha_Reporte").alias("Ultima_Aparicion"),
         F.count(F.lit(1)).alias("Veces_Reportado"),
-        F.avg("Cantidad_Negativa").alias("Cantidad_Promedio"),
+        exact_sum(F.col("Cantidad_Negativa"), QUANTITY_DECIMALS).alias("Cantidad_Suma"),
         F.min("Cantidad_Negativa").alias("Cantidad_Minima"),
         F.max("Cantidad_Negativa").alias("Cantidad_Maxima"),
-        F.sum("Cantidad_Negativa").alias("Cantidad_Suma"),
-    )
+    ).withColumn("Cantidad_Promedio", F.col("Cantidad_Suma") / F.col("Veces_Reportado"))
     return agg.select(
         "ID_Unico_Pallet", "_first.Codigo", "_first.Nombre", "_first.ID_Pallet", "_first.Almacen",
         "Primera_Aparicion", "Ultima_Aparicion", "Veces_Reportado", "Cantidad_Promedio",
@@ -59,7 +65,6 @@ class SeverityStats:
     """What the severity rule needs over x = |mean quantity| of all pallets."""
 
     n: int
-    distinct: int
     low: float
     high: float
     q1: float
@@ -71,30 +76,49 @@ class SeverityStats:
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _ranked_quartiles(pallets: DataFrame, n: int) -> tuple[float, float, float]:
-    """Exact linear-interpolated quartiles from ranks: x is numbered 1..n by a
-    range-partitioned sort, and only the (at most six) ranks around each
-    quartile position are read back."""
-    # The pallet id breaks ties so that a value shared by many pallets is
-    # still split across range partitions.
-    tiebreak = [F.col("ID_Unico_Pallet")] if "ID_Unico_Pallet" in pallets.columns else []
-    ranked = numbered(pallets.select("x", *tiebreak), [F.col("x"), *tiebreak], "_pos")
-    spots = {}
-    for q in QUARTILES:
-        pos = q * (n - 1)
-        spots[q] = (pos, math.floor(pos), math.ceil(pos))
-    wanted = sorted({lo + 1 for _, lo, _ in spots.values()} | {hi + 1 for _, _, hi in spots.values()})
-    values = {r["_pos"]: r["x"] for r in ranked.where(F.col("_pos").isin(wanted)).collect()}
-    out = []
-    for q in QUARTILES:
-        pos, lo, hi = spots[q]
-        a, b = values[lo + 1], values[hi + 1]
-        out.append(a if lo == hi else (hi - pos) * a + (pos - lo) * b)
-    return out[0], out[1], out[2]
+#: Ranges of values that are counted in one pass for each quartile.
+BINS = 2000
+
+
+def _values_at(pallets: DataFrame, ranks: set[int], low: float, high: float) -> dict[int, float]:
+    """The values of x at the given ranks (from 0), by counting ranges that grow narrower.
+
+    Each pass counts the pallets of each range that holds a rank, split into equal
+    parts, and keeps the part with the rank, until it has a single value. So no pass
+    sorts or gathers pallets; the driver gets a few thousand counts at most.
+    """
+    found: dict[int, float] = {}
+    open_ranges = {(low, high, 0): set(ranks)}
+    while open_ranges:
+        part = F.lit(None)
+        for k, (first, last, _) in enumerate(open_ranges):
+            place = F.floor((F.col("x") - first) * (BINS / (last - first))) if last > first else F.lit(0)
+            part = F.when(F.col("x").between(first, last), F.struct(F.lit(k).alias("k"), place.cast("long").alias("bin"))).otherwise(part)
+        counts = pallets.select("x", part.alias("part")).where("part is not null").groupBy("part.k", "part.bin").agg(
+            F.count("*").alias("n"), F.min("x").alias("first"), F.max("x").alias("last")).collect()
+        narrower: dict[tuple[float, float, int], set[int]] = {}
+        for k, ((_, _, before), wanted) in enumerate(open_ranges.items()):
+            for row in sorted((r for r in counts if r["k"] == k), key=lambda r: r["first"]):
+                inside = {r for r in wanted if before <= r < before + row["n"]}
+                if row["first"] == row["last"]:
+                    found |= dict.fromkeys(inside, row["first"])
+                elif inside:
+                    narrower[row["first"], row["last"], before] = inside
+                before += row["n"]
+        open_ranges = narrower
+    return found
+
+
+def _exact_quartiles(pallets: DataFrame, n: int, low: float, high: float) -> tuple[float, ...]:
+    """Quartiles of x, interpolated linearly between ranks."""
+    spots = [q * (n - 1) for q in QUARTILES]
+    values = _values_at(pallets, {f(p) for p in spots for f in (math.floor, math.ceil)}, low, high)
+    return tuple(values[math.floor(p)] if p == int(p) else
+                 (math.ceil(p) - p) * values[math.floor(p)] + (p - math.floor(p)) * values[math.ceil(p)] for p in spots)
 
 
 def severity_stats(pallets: DataFrame, approximate: bool = False, accuracy: int = 10000) -> SeverityStats | None:
-    """Count, distinct count, min, max, quartiles of x and the latest date.
+    """Count, min, max, quartiles of x and the latest date.
 
     Exact quartiles interpolate linearly between ranks. With
     ``approximate=True`` they come from ``percentile_approx``: a bounded
@@ -104,8 +128,7 @@ def severity_stats(pallets: DataFrame, approximate: bool = False, accuracy: int
     latest = (F.max("Ultima_Aparicion") if "Ultima_Aparicion" in pallets.columns
               else F.lit(None).cast("date"))
     quartiles = F.array(*[F.lit(q) for q in QUARTILES])
-    head = [F.count(F.lit(1)).alias("n"), F.count_distinct("x").alias("distinct"),
-            F.min("x").alias("low"), F.max("x").alias("high"), latest.alias("latest")]
+    head = [F.count(F.lit(1)).alias("n"), F.min("x").alias("low"), F.max("x").alias("high"), latest.alias("latest")]
     if approximate:
         head.append(F.percentile_approx("x", quartiles, accuracy).alias("q"))
     row = pallets.agg(*head).first()
@@ -114,8 +137,8 @@ def severity_stats(pallets: DataFrame, approximate: bool = False, accuracy: int
     if approximate:
         q1, q2, q3 = row["q"]
     else:
-        q1, q2, q3 = _ranked_quartiles(pallets, row["n"])
-    return SeverityStats(row["n"], row["distinct"], row["low"], row["high"], q1, q2, q3, row["latest"])
+        q1, q2, q3 = _exact_quartiles(pallets, row["n"], row["low"], row["high"])
+    return SeverityStats(row["n"], row["low"], row["high"], q1, q2, q3, row["latest"])
 
 
 def severity_grade(x: Column, stats: SeverityStats | None) -> Column:
@@ -129,7 +152,7 @@ def severity_grade(x: Column, stats: SeverityStats | None) -> Column:
     if stats is None:
         return F.lit(None).cast("string")
     q1, q2, q3 = F.lit(stats.q1), F.lit(stats.q2), F.lit(stats.q3)
-    if stats.distinct == 1:
+    if stats.low == stats.high:
         return F.lit(MEDIUM)
     if stats.n < 4:
         return F.when(x > q2, F.lit(CRITICAL)).otherwise(F.lit(LOW))
@@ -141,7 +164,7 @@ def severity_grade(x: Column, stats: SeverityStats | None) -> Column:
 
 def _materialized(df: DataFrame) -> DataFrame:
     """Write the per-pallet table once as a reliable checkpoint: the grade
-    needs it three times (statistics, quartiles, grading)."""
+    needs it several times (statistics, quartiles, grading)."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 

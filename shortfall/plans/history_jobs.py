@@ -55,6 +55,12 @@ def load_cells(spark: SparkSession, base_dir: str, spec: HistoryFilter | None =
     return hp.pivot_cells(load_filtered(spark, base_dir, spec))
 
 
+def load_cells_to_date(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dt.date | None]:
+    """Long pivot cells of the filtered history, and their latest date."""
+    filtered = load_filtered(spark, base_dir)
+    return hp.pivot_cells(filtered), hp.latest_cell_date(filtered)
+
+
 def history_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline figures of the whole, unfiltered history."""
     return hs.history_kpis(load_history(spark, base_dir))
@@ -135,7 +141,7 @@ def history_pivot_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def active_pivot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pivot keys still non-zero on the latest pivot date."""
-    return hp.active_pivot_rows(load_cells(spark, base_dir))
+    return hp.active_pivot_rows(*load_cells_to_date(spark, base_dir))
 
 
 def pivot_row_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,17 +156,18 @@ def cell_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def critical_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pivot keys flagged when their latest-date stock is below -100."""
-    return hp.critical_rows(load_cells(spark, base_dir))
+    return hp.critical_rows(*load_cells_to_date(spark, base_dir))
 
 
 def pivot_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pivot rows, rows without pallet and critical rows."""
-    return hp.pivot_counts(load_cells(spark, base_dir))
+    return hp.pivot_counts(*load_cells_to_date(spark, base_dir))
 
 
 def pivot_page(spark: SparkSession, base_dir: str) -> DataFrame:
     """The default 500-row page of the pivot as the user sees it."""
-    return hp.pivot_page(load_cells(spark, base_dir), max_rows=500)
+    cells, last = load_cells_to_date(spark, base_dir)
+    return hp.pivot_page(cells, max_rows=500, last=last)
 
 
 def heatmap_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +182,7 @@ def pallet_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filtered_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overview of the filtered view: latest-day stock and cost, pivot figures."""
-    return hs.filtered_overview(load_filtered(spark, base_dir), load_cells(spark, base_dir))
+    return hs.filtered_overview(load_filtered(spark, base_dir))
 
 
 def zone_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,7 +192,8 @@ def zone_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pivot_page_true_top(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 500 pivot keys most negative on the latest date, sorted first."""
-    return hp.pivot_page(load_cells(spark, base_dir), max_rows=500, true_top=True)
+    cells, last = load_cells_to_date(spark, base_dir)
+    return hp.pivot_page(cells, max_rows=500, true_top=True, last=last)
 
 
 def history_view_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,7 +208,7 @@ def shortage_spells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def history_table_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """All pivot keys with their place by latest stock, code, name and warehouse."""
-    return hp.table_orders(load_cells(spark, base_dir))
+    return hp.table_orders(*load_cells_to_date(spark, base_dir))
 
 
 def period_comparison(spark: SparkSession, base_dir: str, before: periods.Period | None = None,

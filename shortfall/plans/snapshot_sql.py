@@ -38,11 +38,11 @@ pallets as (
          arg_min(ID_Pallet, (Fecha_Reporte, Archivo_Origen, row_no)) as ID_Pallet,
          arg_min(Almacen, (Fecha_Reporte, Archivo_Origen, row_no)) as Almacen,
          min(Fecha_Reporte) as Primera_Aparicion, max(Fecha_Reporte) as Ultima_Aparicion,
-         count(*) as Veces_Reportado, avg(Cantidad_Negativa) as Cantidad_Promedio,
+         count(*) as Veces_Reportado, sum(cast(Cantidad_Negativa as decimal(38, 10)))::double / count(*) as Cantidad_Promedio,
          min(Cantidad_Negativa) as Cantidad_Minima, max(Cantidad_Negativa) as Cantidad_Maxima,
-         sum(Cantidad_Negativa) as Cantidad_Suma,
+         sum(cast(Cantidad_Negativa as decimal(38, 10)))::double as Cantidad_Suma,
          cast(date_diff('day', min(Fecha_Reporte), max(Fecha_Reporte)) + 1 as int) as Dias_Acumulados,
-         abs(avg(Cantidad_Negativa)) as x
+         abs(sum(cast(Cantidad_Negativa as decimal(38, 10)))::double / count(*)) as x
   from lines group by ID_Unico_Pallet
 ),
 stats as (

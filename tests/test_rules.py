@@ -91,7 +91,7 @@ def test_file_name_dates(spark):
     assert got == [(day, day), (day, None), (None, None), (dt.date(2026, 10, 4), None), (None, None)]
 
 
-def test_ranked_quartiles_equal_percentile(spark):
+def test_exact_quartiles_equal_percentile(spark):
     import random
 
     rng = random.Random(7)
@@ -99,7 +99,7 @@ def test_ranked_quartiles_equal_percentile(spark):
     df = spark.createDataFrame([(x, f"p{i}") for i, x in enumerate(xs)], "x double, ID_Unico_Pallet string")
     df = df.repartition(5)
     exact = df.agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))).first()[0]
-    ranked = pallets._ranked_quartiles(df, len(xs))
+    ranked = pallets._exact_quartiles(df, len(xs), min(xs), max(xs))
     assert [round(v, 9) for v in ranked] == [round(v, 9) for v in exact]
 
 
@@ -130,3 +130,27 @@ def test_top_lists_refuse_sizes_out_of_range(spark):
     for n in (4, 51):
         with pytest.raises(ValueError, match="from 5 to 50"):
             pallets.top_critical(None, n)
+
+
+def test_quartiles_by_counting_equal_sorted_ones(spark):
+    import numpy as np
+
+    from shortfall.operators.pallets import severity_stats
+
+    rng = np.random.default_rng(5)
+    for values in (rng.lognormal(3, 2, 997), np.round(rng.random(400), 1), [1e-9, 1e-9, 7.0, 1e12], [2.5], [0.1, np.nextafter(0.1, 1)] * 5):
+        stats = severity_stats(spark.createDataFrame([(float(v),) for v in values], "x double"))
+        assert np.allclose([stats.q1, stats.q2, stats.q3], np.quantile(values, [0.25, 0.5, 0.75]), rtol=1e-14, atol=0)
+
+
+def test_equal_quantities_in_any_order_get_equal_grades(spark):
+    import datetime as dt
+    import itertools
+
+    from shortfall.operators.pallets import pallet_analysis
+
+    rows = [(f"P{p}", "n", "1", "A", q, dt.date(2026, 1, k + 1), "f", k, f"P{p}_1")
+            for p, order in enumerate(itertools.permutations([-0.1, -0.2, -0.3])) for k, q in enumerate(order)]
+    lines = spark.createDataFrame(rows, "Codigo string, Nombre string, ID_Pallet string, Almacen string, Cantidad_Negativa double, "
+                                        "Fecha_Reporte date, Archivo_Origen string, row_no bigint, ID_Unico_Pallet string")
+    assert {r["Severidad"] for r in pallet_analysis(lines).collect()} == {"Medio"}
