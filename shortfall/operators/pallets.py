@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.ordering import ranked_top
 from shortfall.functions.parsing import exact_sum
-from shortfall.session import shared_root
+from shortfall.session import computed_once
 from shortfall.sources.reports import line_order
 
 ANALYSIS_COLUMNS = [
@@ -162,16 +162,12 @@ def severity_grade(x: Column, stats: SeverityStats | None) -> Column:
     return F.when(x > F.lit(1.5) * q2, F.lit(HIGH)).when(x > q2, F.lit(MEDIUM)).otherwise(F.lit(LOW))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Write the per-pallet table once as a reliable checkpoint: the grade
-    needs it several times (statistics, quartiles, grading)."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def pallet_analysis(lines: DataFrame) -> DataFrame:
-    """The full per-pallet analysis with severity, state and criticality."""
-    pallets = _materialized(pallet_summary(lines))
+    """The full per-pallet analysis with severity, state and criticality.
+
+    The summary is written once, as the statistics, the quartiles and the grades need it.
+    """
+    pallets = computed_once(pallet_summary(lines))
     stats = severity_stats(pallets)
     latest = stats.latest if stats else None
     return pallets.select(
@@ -190,7 +186,7 @@ def severity_approx(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     every distinct x; a grade may differ from the exact one only for x lying
     between an exact quartile and its approximation (rank error ≤ n/accuracy).
     """
-    pallets = _materialized(pallet_summary(lines).select("ID_Unico_Pallet", "x"))
+    pallets = computed_once(pallet_summary(lines).select("ID_Unico_Pallet", "x"))
     stats = severity_stats(pallets, approximate=True, accuracy=accuracy)
     return pallets.select("ID_Unico_Pallet", "x", severity_grade(F.col("x"), stats).alias("Severidad"))
 

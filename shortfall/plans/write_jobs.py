@@ -16,7 +16,7 @@ from shortfall.operators import history_summary as hs
 from shortfall.operators import snapshot_pivot as sp
 from shortfall.operators.history_filters import HistoryFilter, apply_history_filter
 from shortfall.functions.ordering import latest_value
-from shortfall.session import work_folder
+from shortfall.session import computed_once, work_folder
 from shortfall.sinks.history_table import append_history_days, ingest_history, read_history_table, read_live_history
 from shortfall.sinks.tables import Output, read_output, write_bundle, write_output
 from shortfall.sources import reports
@@ -131,7 +131,7 @@ def analysis_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the snapshot analysis report: active, resolved, recurrences,
     wide pivot, raw lines and top pallets, plus the analysis as CSV."""
     root = work_folder(spark, "analysis-report")
-    lines = reports.snapshot_lines(read_table(spark, base_dir, "report_rows"))
+    lines = computed_once(reports.snapshot_lines(read_table(spark, base_dir, "report_rows")))
     analysis = pallets.pallet_analysis(lines)
     cells = sp.snapshot_cells(lines)
     wide = sp.snapshot_pivot_wide(cells)
@@ -154,7 +154,7 @@ def slip_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_folder(spark, "slip-report")
     cells = read_table(spark, base_dir, "slip_cells")
     holidays = read_table(spark, base_dir, "holidays")
-    clean = slips.clean_slips(cells)
+    clean = computed_once(slips.clean_slips(cells))
     outputs = {
         "metadata": Output(slips.candidate_scores(cells).where("chosen")
                            .select("source_file", "method", "score", "quality")),
@@ -171,13 +171,12 @@ def slip_history_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consolidate the slips of every report date and write them with the
     daily tablet evolution and the latest date by warehouse."""
     root = work_folder(spark, "slip-history")
-    clean = slips.clean_slips(read_table(spark, base_dir, "slip_cells"))
+    clean = computed_once(slips.clean_slips(read_table(spark, base_dir, "slip_cells")))
     outputs = {
         "consolidados": Output(clean),
         "evolucion_tablillas": Output(slip_metrics.tablet_evolution(clean)),
+        "ultimo_por_warehouse": Output(slip_metrics.latest_by_warehouse(clean)),
     }
-    if clean.limit(1).count() > 0:
-        outputs["ultimo_por_warehouse"] = Output(slip_metrics.latest_by_warehouse(clean))
     return write_bundle(spark, outputs, root)
 
 

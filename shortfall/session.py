@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _WORK_ROOT = "shortfall"
 
@@ -64,6 +64,12 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or scratch
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a reliable checkpoint, for jobs that use it several times."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one job's outputs."""
     return f"{shared_root(spark).rstrip('/')}/{_WORK_ROOT}/{label}-{uuid.uuid4().hex[:12]}"

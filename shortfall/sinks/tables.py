@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,15 +23,17 @@ class Output:
     order_by: tuple[str, ...] = ()
 
 
-def write_output(out: Output, path: str) -> None:
-    """Write one table, replacing what a previous run left at ``path``."""
+def write_output(out: Output, path: str) -> int:
+    """Write one table, replacing what a previous run left at ``path``; returns its number of rows."""
     rows = out.df.orderBy(*out.order_by) if out.order_by else out.df
-    writer = rows.write.mode("overwrite")
+    seen = Observation()
+    writer = rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if out.fmt == "csv":
         writer = writer.options(**CSV_TEXT)
     if out.partition_by:
         writer = writer.partitionBy(*out.partition_by)
     writer.format(out.fmt).save(path)
+    return seen.get.get("rows", 0)
 
 
 def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -44,8 +46,8 @@ def read_output(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 def write_bundle(spark: SparkSession, outputs: dict[str, Output], folder: str,
                  concurrency: int = 8) -> DataFrame:
-    """Write each table to ``folder/<name>`` and return (table, rows) counted
-    from what was written — the header line of a CSV is not counted.
+    """Write each table to ``folder/<name>`` and return (table, rows), counted while
+    they were written.
 
     The tables are independent, so their write jobs are submitted from a few
     threads at once and share the cluster instead of running one after the
@@ -54,13 +56,6 @@ def write_bundle(spark: SparkSession, outputs: dict[str, Output], folder: str,
     paths = {name: f"{folder.rstrip('/')}/{name}" for name in outputs}
     workers = max(1, min(concurrency, len(outputs)))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        for done in [pool.submit(write_output, out, paths[name]) for name, out in outputs.items()]:
-            done.result()
-    counts = None
-    for name, out in outputs.items():
-        row = read_output(spark, paths[name], out.fmt).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.col("rows").cast("bigint").alias("rows"))
-        counts = row if counts is None else counts.unionByName(row)
-    if counts is None:
-        return spark.createDataFrame([], "table string, rows bigint")
-    return counts
+        jobs = {name: pool.submit(write_output, out, paths[name]) for name, out in outputs.items()}
+        counts = [(name, job.result()) for name, job in jobs.items()]
+    return spark.createDataFrame(counts, "table string, rows bigint")

@@ -89,3 +89,34 @@ def test_slip_bundles_counts(spark, data_dir):
     }
     assert history == {"consolidados": slips, "evolucion_tablillas": slip_jobs.tablet_evolution(spark, base).count(),
                        "ultimo_por_warehouse": slip_jobs.latest_by_warehouse(spark, base).count()}
+
+
+def test_every_job_takes_empty_tables(spark, data_dir, tmp_path):
+    for name in ("inventario", "report_rows", "erp_rows", "slip_cells", "holidays"):
+        spark.read.parquet(f"{data_dir}/odd/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (write_jobs.history_ingest, write_jobs.history_daily_append, write_jobs.snapshot_ingest,
+                write_jobs.erp_preprocess_export, write_jobs.slip_cleanup):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__
+    for job in (write_jobs.history_dashboard_export, write_jobs.analysis_report_export, write_jobs.slip_report_export,
+                write_jobs.slip_history_export):
+        counts = _counts(job(spark, str(tmp_path)))
+        assert counts and not any(counts[t] for t in counts if t not in ("kpis", "resumen")), job.__name__
+
+
+def test_quarantine_names_each_file_with_its_reason(spark, tmp_path):
+    def land(name, columns, row):
+        spark.createDataFrame([row], columns).coalesce(1).write.parquet(str(tmp_path / "in" / name))
+
+    land("r_20260105_1", "`Código` string, Cantidad string, Stock string", ("7", "-4", "-9"))
+    land("r_20260105_2", "`Código` string, Nombre string", ("7", "x"))
+    land("r_20269905_3", "Codigo string, Qty double", ("8", -1.5))
+    land("r_4", "Codigo string, Qty double", ("8", -1.5))
+    (tmp_path / "in" / "r_20260105_5").mkdir()
+    (tmp_path / "in" / "r_20260105_5" / "part-0.parquet").write_text("this is no table")
+    table = write_jobs.mixed_report_ingest(spark, [str(tmp_path / "in")], target=str(tmp_path / "out"))
+    assert [(r["Archivo_Origen"], r["row_no"], r["Codigo"], r["Nombre"], r["ID_Pallet"], r["Cantidad_Negativa"])
+            for r in table.collect()] == [("r_20260105_1", 1, "7", "", "N/A", -4.0)]
+    reasons = {r["source_file"]: r["reason"] for r in spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()}
+    assert reasons.pop("r_20260105_5").startswith("unreadable")
+    assert reasons == {"r_20260105_2": "missing columns: inventario_fisico", "r_4": "no 8-digit date in file name",
+                       "r_20269905_3": "file name date is not a calendar date"}
