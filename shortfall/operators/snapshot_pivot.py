@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions.ordering import latest_value
@@ -151,18 +151,17 @@ def snapshot_pallet_series(cells: DataFrame, n: int = 10) -> DataFrame:
 def top_n_report(top: DataFrame, cells: DataFrame) -> DataFrame:
     """Top pallets with their date-by-date pivot row.
 
-    The pivot key of a pallet is the first key (ascending Nombre, Almacen)
-    among keys with the pallet's Codigo and ID_Pallet. ``top`` holds at most
-    50 rows (the rank parameter's bound), so it is broadcast.
+    The pivot key of a pallet is the first key (ascending Nombre, Almacen) among keys
+    with the pallet's Codigo and ID_Pallet. ``top`` holds at most 50 rows (the rank
+    parameter's bound): they are fetched, so that only their products' lines are read.
     """
-    pairs = F.broadcast(top.select("Codigo", "ID_Pallet").distinct())
-    candidates = cells.join(pairs, ["Codigo", "ID_Pallet"], "left_semi")
-    chosen = candidates.groupBy("Codigo", "ID_Pallet").agg(
-        F.min(F.struct("Nombre", "Almacen")).alias("_k")).select(
-        "Codigo", "ID_Pallet", "_k.Nombre", "_k.Almacen")
-    keyed = F.broadcast(top.select("rank", "ID_Unico_Pallet", "Score_Criticidad", "Codigo", "ID_Pallet")
-                        .join(chosen, ["Codigo", "ID_Pallet"]))
-    rows = candidates.join(keyed, SNAPSHOT_KEYS)
+    found = top.select("rank", "ID_Unico_Pallet", "Score_Criticidad", "Codigo", "ID_Pallet").collect()
+    own = cells.where(F.col("Codigo").isin([r["Codigo"] for r in found]))
+    pallets = cells.sparkSession.createDataFrame(
+        found, "rank int, ID_Unico_Pallet string, Score_Criticidad double, Codigo string, ID_Pallet string")
+    key = F.struct("Nombre", "Almacen")
+    rows = own.join(F.broadcast(pallets), ["Codigo", "ID_Pallet"]).withColumn(
+        "first_key", F.min(key).over(Window.partitionBy("rank"))).where(key == F.col("first_key"))
     return rows.select("rank", "ID_Unico_Pallet", "Score_Criticidad", "Nombre", "Almacen",
                        "Fecha_Reporte", "Cantidad").orderBy("rank", "Fecha_Reporte")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfall.functions.ordering import latest_value
 from shortfall.operators import history_pivot as hp
 from shortfall.operators import history_summary as hs
-from shortfall.operators import periods, spells
+from shortfall.operators import corrections, executive, periods, spells, transfers
 from shortfall.operators.history_filters import HistoryFilter, apply_history_filter, as_date
 from shortfall.sinks.history_table import load_days
 from shortfall.sources.history import type_history
@@ -219,3 +219,36 @@ def period_comparison(spark: SparkSession, base_dir: str, before: periods.Period
     before, after = before or usual[0], after or usual[1]
     spec = HistoryFilter(date_from=min(before[0], after[0]), date_to=max(before[1], after[1]))
     return periods.compare_periods(load_filtered(spark, base_dir, spec), dates, before, after)
+
+
+def load_unique_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed history with each id once, as the ingest writes it."""
+    return load_history(spark, base_dir).dropDuplicates(["id"])
+
+
+def cost_completion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history's costs, completed from each product's unit cost."""
+    return corrections.completed_costs(load_unique_history(spark, base_dir))
+
+
+def monthly_executive_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend of negative stock cost over 30 days, with the five worst zones and products."""
+    last = latest_value(load_history(spark, base_dir))
+    first = last - executive.SPAN if last else None
+    return executive.monthly_report(load_history(spark, base_dir, first, last).dropDuplicates(["id"]))
+
+
+def corrected_history(history: DataFrame) -> DataFrame:
+    """Typed history with later loads in place of earlier ones."""
+    return corrections.kept_loads(corrections.ranked_loads(history.dropDuplicates(["id"])))
+
+
+def shortage_transfer_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How surplus stock of the latest date can fill shortages in other warehouses."""
+    return transfers.transfer_plan(corrected_history(latest_history(spark, base_dir)[0]))
+
+
+def erp_history_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product and warehouse totals of the history and of the ERP exports of the same dates."""
+    return transfers.erp_reconciliation(read_table(spark, base_dir, "erp_rows"),
+                                        corrected_history(load_history(spark, base_dir)))

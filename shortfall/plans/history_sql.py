@@ -277,6 +277,105 @@ select InventLocationId, ProductId, coalesce(sa, 0), coalesce(sb, 0), coalesce(c
 from both_periods
 """
 
+COST_COMPLETION = "with " + TYPED_HISTORY + """,
+loads as (select distinct on (id) * replace (case when isnan(CostStock) then null else CostStock end as CostStock) from h),
+units as (
+  select ProductId, quantile_cont(CostStock / Stock, 0.5) as unit_cost from loads
+  where Stock <> 0 and CostStock / Stock > 0 group by ProductId
+)
+select id, fecha, ProductId, Stock, CostStock, unit_cost, coalesce(CostStock, Stock * unit_cost) as cost,
+       case when CostStock is null and unit_cost is null then 'Sin costo' when CostStock is null then 'Completado'
+            when (CostStock > 0 and Stock < 0) or (CostStock < 0 and Stock > 0) then 'Signo' else 'Original' end as estado
+from loads left join units using (ProductId)
+"""
+
+CORRECTED = TYPED_HISTORY + """,
+loads as (
+  select distinct on (id) *, case when trim(coalesce(LabelId, '')) = '' or LabelId = 'SIN_PALLET' then id end as alone
+  from h
+),
+corrected as (
+  select id, fecha, CompanyId, InventLocationId, ProductId, ProductName_es, LabelId, Stock, CostStock, created_at,
+         count(*) over (partition by fecha, ProductId, LabelId, trim(InventLocationId), alone) as loads,
+         lead(Stock) over newest as previous_stock
+  from loads
+  window newest as (partition by fecha, ProductId, LabelId, trim(InventLocationId), alone
+                    order by created_at desc nulls last, id desc)
+  qualify row_number() over newest = 1
+)
+"""
+
+HISTORY_CORRECTED = "with " + CORRECTED + "select * from corrected"
+
+SHORTAGE_TRANSFER_PLAN = "with " + CORRECTED + """,
+balance as (
+  select ProductId, trim(InventLocationId) as place, sum(Stock) as units from corrected
+  where fecha = (select max(fecha) from h) and InventLocationId is not null group by all having sum(Stock) <> 0
+),
+lined as (
+  select *, sum(abs(units)) over (partition by ProductId, units > 0 order by abs(units) desc, place) as upto from balance
+),
+spans as (select *, upto - abs(units) as start from lined),
+filled as (
+  select n.ProductId, s.place as origin, n.place as destination,
+         least(n.upto, s.upto) - greatest(n.start, s.start) as units
+  from spans n join spans s on n.ProductId = s.ProductId and n.units < 0 and s.units > 0 and n.start < s.upto and s.start < n.upto
+)
+select * from filled
+union all
+select n.ProductId, null, n.place, abs(n.units) - coalesce(sum(f.units), 0)
+from spans n left join filled f on f.ProductId = n.ProductId and f.destination = n.place
+where n.units < 0 group by n.ProductId, n.place, n.units having abs(n.units) > coalesce(sum(f.units), 0)
+"""
+
+ERP_HISTORY_RECONCILE = "with " + CORRECTED + r""",
+lines as (
+  select cast(try_strptime(nullif(regexp_extract(source_file, '([0-9]{8})', 1), ''), '%Y%m%d') as date) as fecha,
+         trim(split_part(replace(coalesce(codigo_articulo, 'nan'), ',', ''), '.', 1)) as Codigo,
+         trim(coalesce(almacen, 'nan')) as Almacen,
+         case when regexp_matches(inventario_fisico, '^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$')
+              then cast(trim(inventario_fisico) as decimal(38, 10)) end as q
+  from erp_rows
+),
+erp as (select fecha, Codigo, Almacen, sum(q) as e from lines where fecha is not null and q is not null group by all),
+historico as (
+  select fecha, trim(split_part(replace(ProductId, ',', ''), '.', 1)) as Codigo,
+         trim(coalesce(InventLocationId, 'nan')) as Almacen, sum(Stock) as h
+  from corrected where fecha in (select fecha from lines) group by all
+)
+select fecha, Codigo, Almacen, e::double, h, coalesce(h, 0)::double - coalesce(e, 0)::double,
+       case when h is null then 'Solo ERP' when e is null then 'Solo histórico' when h = e then 'Igual' else 'Difiere' end
+from erp full join historico using (fecha, Codigo, Almacen)
+"""
+
+MONTHLY_EXECUTIVE_REPORT = "with " + TYPED_HISTORY + """,
+month as (select distinct on (id) * from h where fecha >= (select max(fecha) - 30 from h)),
+negative as (select *, cast(CostStock as decimal(38, 4)) as cost from month where CostStock < 0),
+ends as (select min(fecha) as first, max(fecha) as last from month),
+trend as (
+  select m.fecha, abs(coalesce(sum(cost)::double, 0)) as cost_abs, abs(coalesce(sum(n.Stock), 0)) as stock_abs,
+         count(distinct n.ProductId) as products
+  from month m left join negative n using (id) group by m.fecha
+),
+keyed as (
+  select 'zona' as seccion, CompanyId as clave, * from negative union all select 'producto', ProductId, * from negative
+),
+ranked as (
+  select seccion, clave, abs(sum(cost) filter (where fecha = last)::double) as cost_abs,
+         abs(sum(Stock) filter (where fecha = last)) as stock_abs,
+         count(distinct ProductId) filter (where fecha = last) as products,
+         abs(sum(cost) filter (where fecha = first)::double) as base
+  from keyed, ends where clave is not null group by seccion, clave
+)
+select 'tendencia', row_number() over (order by fecha), strftime(fecha, '%Y-%m-%d'), cost_abs, stock_abs, products,
+       (cost_abs / (select nullif(cost_abs, 0) from trend, ends where fecha = first) - 1) * 100
+from trend
+union all
+select seccion, row_number() over (partition by seccion order by cost_abs desc, clave) as posicion, clave, cost_abs,
+       stock_abs, products, (cost_abs / base - 1) * 100
+from ranked where cost_abs is not null qualify posicion <= 5
+"""
+
 HISTORY_SQL = {
     "history_kpis": HISTORY_KPIS,
     "zone_cost_summary": ZONE_COST_SUMMARY,
@@ -307,4 +406,8 @@ HISTORY_SQL = {
     "shortage_spells": SHORTAGE_SPELLS,
     "history_table_orders": HISTORY_TABLE_ORDERS,
     "period_comparison": PERIOD_COMPARISON,
+    "cost_completion": COST_COMPLETION,
+    "shortage_transfer_plan": SHORTAGE_TRANSFER_PLAN,
+    "erp_history_reconcile": ERP_HISTORY_RECONCILE,
+    "monthly_executive_report": MONTHLY_EXECUTIVE_REPORT,
 }

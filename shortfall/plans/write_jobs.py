@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.operators import erp, pallets, slip_metrics, slips
+from shortfall.operators import corrections, erp, pallets, slip_metrics, slips
 from shortfall.operators import history_pivot as hp
 from shortfall.operators import history_summary as hs
 from shortfall.operators import snapshot_pivot as sp
@@ -46,6 +46,17 @@ def history_daily_append(spark: SparkSession, base_dir: str, target: str | None
     return read_live_history(spark, f"{root}/inventario", f"{root}/ledger")
 
 
+def history_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the history with later loads in place of earlier ones, and the replaced rows beside it."""
+    root = work_folder(spark, "history-corrected")
+    history = type_history(read_table(spark, base_dir, "inventario")).dropDuplicates(["id"])
+    ranked = computed_once(corrections.ranked_loads(history))
+    kept = corrections.kept_loads(ranked)
+    write_output(Output(kept.hint("rebalance", "fecha"), partition_by=("fecha",)), f"{root}/inventario")
+    write_output(Output(corrections.replaced_loads(ranked)), f"{root}/correcciones")
+    return spark.read.schema(kept.schema).parquet(f"{root}/inventario").select(kept.columns)
+
+
 def snapshot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean and date the landed report lines; write the snapshot table
     partitioned by report date and quarantine undated files."""

@@ -65,3 +65,23 @@ def test_view_chooses_pallets_by_any_of_their_lines(spark, data_dir):
         c.isdigit() for c in r["Codigo"])}
     assert {r["ID_Unico_Pallet"] for r in got} == want and all(r == analysis[r["ID_Unico_Pallet"]] for r in got)
     assert snapshot_jobs.pallet_analysis_filtered(spark, base, PivotView(include=code, exclude=code)).count() == 0
+
+
+def test_transfers_by_hand(spark):
+    from shortfall.operators.transfers import transfer_plan
+
+    rows = [("P", "A", -5), ("P", "A ", -2), ("P", "B", -4), ("P", "C", 6), ("P", "D", 3), ("P", "E", -1), ("P", None, 50),
+            ("Q", "A", -2), ("R", "A", 9), ("S", "A", -3), ("S", "B", 3)]
+    stock = spark.createDataFrame(rows, "ProductId string, InventLocationId string, Stock bigint")
+    assert {tuple(r) for r in transfer_plan(stock).collect()} == {
+        ("P", "C", "A", 6), ("P", "D", "A", 1), ("P", "D", "B", 2), ("P", None, "B", 2), ("P", None, "E", 1),
+        ("Q", None, "A", 2), ("S", "B", "A", 3)}
+
+
+def test_views_of_an_empty_history(spark, data_dir, tmp_path):
+    for name in ("inventario", "erp_rows", "report_rows"):
+        spark.read.parquet(f"{data_dir}/odd/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (history_jobs.shortage_spells, history_jobs.history_table_orders, history_jobs.period_comparison,
+                history_jobs.cost_completion, history_jobs.monthly_executive_report, history_jobs.shortage_transfer_plan,
+                history_jobs.erp_history_reconcile, snapshot_jobs.pallet_analysis_filtered, snapshot_jobs.recurrence_forecast):
+        assert job(spark, str(tmp_path)).count() == 0, job.__name__

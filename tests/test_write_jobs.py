@@ -3,8 +3,10 @@
 from compare import diff, duck_connection
 from pyspark.sql import functions as F
 
+from shortfall.operators import corrections
 from shortfall.operators import history_pivot as hp
 from shortfall.plans import history_jobs, slip_jobs, snapshot_jobs, write_jobs
+from shortfall.plans.history_sql import HISTORY_CORRECTED
 from shortfall.plans.snapshot_sql import SNAPSHOT_LINES
 from shortfall.sinks.tables import Output, read_output, write_output
 
@@ -120,3 +122,13 @@ def test_quarantine_names_each_file_with_its_reason(spark, tmp_path):
     assert reasons.pop("r_20260105_5").startswith("unreadable")
     assert reasons == {"r_20260105_2": "missing columns: inventario_fisico", "r_4": "no 8-digit date in file name",
                        "r_20269905_3": "file name date is not a calendar date"}
+
+
+def test_corrected_history_equals_sql_and_keeps_replaced_rows(spark, data_dir):
+    base = f"{data_dir}/odd"
+    df = write_jobs.history_corrected(spark, base)
+    expected = duck_connection(base).sql(HISTORY_CORRECTED).fetchall()
+    assert diff([tuple(r) for r in df.collect()], expected, df.columns) is None
+    assert df.agg(F.sum("loads")).first()[0] == write_jobs.history_ingest(spark, base).count()
+    again = corrections.ranked_loads(df.drop("loads", "previous_stock"))
+    assert corrections.replaced_loads(again).count() == 0 and corrections.kept_loads(again).count() == df.count()
