@@ -81,4 +81,5 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     """The alerts as last revised; each revision marks its dates, also those left without alerts."""
     told = spark.read.schema(_ALERT + ", batch_id int").parquet(alerts_path)
     newest = told.where("InventLocationId is null").groupBy("fecha").agg(F.max("batch_id").alias("batch_id"))
-    return told.where("InventLocationId is not null").join(F.broadcast(newest), ["fecha", "batch_id"], "left_semi").drop("batch_id")
+    return told.where("InventLocationId is not null").join(F.broadcast(newest), ["fecha", "batch_id"], "left_semi").select(
+        "InventLocationId", "fecha", "critical_lines", "new_lines", "resolved_lines", "worst_stock")
