@@ -6,7 +6,10 @@ the files again instead of repeating the steps before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shortfall.session import work_folder
 
@@ -16,3 +19,15 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     folder = work_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def rows_in_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within this block, jobs send at most ``rows`` rows of text at a time to Python."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

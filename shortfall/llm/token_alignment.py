@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.llm.bpe import SPLIT, Vocabulary
-from shortfall.llm.staging import staged
+from shortfall.llm.staging import rows_in_batch, staged
 from shortfall.llm.words import text_buffers
 
 #: Bytes of text that are aligned at a time. Longer texts are cut between words.
 STRETCH_BYTES = 1 << 20
+#: Texts that a task gets at a time.
+BATCH_ROWS = 1000
 #: Bytes of distinct words that a tokenizer gets at a time.
 RUN_BYTES = 1 << 16
 _SPACE = 32
@@ -322,9 +324,10 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, digests
     with open(piece_path, "rb") as file:
         model = file.read()
     pairs = ending_pairs(byte_level_side(tokens), piece_side(model))
-    aligned = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _aligned(tokens, model, pairs, digests),
-        "doc_id long, n_a long, n_b long, links array<int>, groups string"), "aligned")
+    with rows_in_batch(docs.sparkSession, BATCH_ROWS):
+        aligned = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+            _aligned(tokens, model, pairs, digests),
+            "doc_id long, n_a long, n_b long, links array<int>, groups string"), "aligned")
     # At most one row for each of the pairs that the vocabularies allow.
     found = aligned.select("links").mapInArrow(_counted, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(pairs), np.int64)
