@@ -3,7 +3,8 @@
 The forest looks at a candidate's length, how its characters change between
 letters and digits, how much of it common words cover, whether it reads like a
 path or a known kind of key, and which words stand before it. What is assigned to a
-credential's name is a candidate at any length from ``LEAST_ASSIGNED`` on.
+credential's name is a candidate at any length from ``LEAST_ASSIGNED`` on, and so are
+passwords in addresses and the bodies of private keys.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ SAMPLE = 20_000
 TREES = 25
 DEPTH = 7
 #: Names that credentials are given in code and settings.
-NAMES = ("token", "secret", "password", "passwd", "apikey", "api_key", "access_key", "private_key", "credential", "auth")
+NAMES = ("token", "secret", "password", "passwd", "passphrase", "pwd", "apikey", "api_key", "access_key", "private_key",
+         "credential", "auth")
 #: Words that long readable names are often made of.
 COMMON = ("the", "and", "for", "with", "this", "that", "from", "test", "example", "user", "name", "file", "index",
           "http", "www", "com", "html", "mail", "page", "image", "data", "version", "license")
@@ -34,10 +36,15 @@ _CORE = re.compile(r"[A-Za-z0-9_\-+/=.~@:]{%d,}" % LEAST_LENGTH)
 _BEFORE = 48
 _NAME = r"(?:%s)s?(?:_\w{1,16})?" % "|".join(name.replace("_", "[_-]?") for name in NAMES)
 _NAMED = re.compile(_NAME + r"[\"'`\])]{0,3}[ \t]{0,8}$", re.IGNORECASE | re.ASCII)
-_ASSIGNED = re.compile(_NAME + r"\W{0,12}[=:]\W{0,12}$", re.IGNORECASE | re.ASCII)
+#: What stands before a credential: its name and a sign, a user in an address, or the head of a private key.
+_GIVEN = re.compile(_NAME + r"\W{0,12}[=:]\W{0,12}$|://[^\s/:@]{0,40}:$|PRIVATE KEY(?: BLOCK)?-----\s{0,8}$",
+                    re.IGNORECASE | re.ASCII)
+_LOGIN = re.compile(r"://[^\s/:@]{0,40}:(?P<password>[^\s/@$<{\[*][^\s/@]{%d,})@" % (LEAST_ASSIGNED - 1), re.ASCII)
+_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----\s*(?P<key>[^\s-](?:(?!-----).)*)-----END ",
+                          re.DOTALL | re.ASCII)
 #: A quoted value, or one up to white space or a bracket that is not a call or a lookup.
-_VALUE = re.compile(r"[=:]{1,2}>?[ \t]{0,8}(?:([\"'`])(?P<quoted>[^\s\"'`]{%d,})\1|(?P<bare>[^\s\"'`,;<>(){}\[\]&|]{%d,}+)(?![(\[{<]))"
-                    % (LEAST_ASSIGNED, LEAST_ASSIGNED), re.ASCII)
+_VALUE = re.compile(r"[=:]{1,2}>?[ \t]{0,8}(?:([\"'`])(?P<quoted>[^\s\"'`](?:[^\s\"'`]| (?! )){%d,}+)\1|(?P<bare>[^\s\"'`,;<>(){}\[\]&|]{%d,}+)(?![(\[{<]))"
+                    % (LEAST_ASSIGNED - 1, LEAST_ASSIGNED), re.ASCII)
 #: Keys that services issue with a prefix of their own, and signed web tokens.
 _KNOWN = re.compile(
     r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[opsur]_[A-Za-z0-9]{36,}|github_pat_\w{22,}"
@@ -56,16 +63,23 @@ def _features(core: str, before: str) -> list[float]:
         float(-(counts * np.log2(counts)).sum()), float(all(c in "0123456789abcdef" for c in lowered)),
         sum(len(w) * lowered.count(w) for w in COMMON) / n, core.count("/") + core.count("."), float("@" in core),
         float(any(name in near for name in NAMES)), float(bool(re.search(r"[=:]\W*$", before))),
-        float(bool(re.search(r"[\"'`]$", before))), float(bool(_ASSIGNED.search(before))), float(bool(_KNOWN.match(core))),
+        float(bool(re.search(r"[\"'`]$", before))), float(bool(_GIVEN.search(before))), float(bool(_KNOWN.match(core))),
     ]
 
 
 def _assigned_value(text: str, mark: int) -> tuple[int, int] | None:
-    """Place of the value after an equals sign or colon that follows a credential's name."""
-    if not _NAMED.search(text, max(0, mark - _BEFORE), mark) or not (found := _VALUE.match(text, mark)):
+    """Place of the value after an equals sign or colon that follows a credential's name or a user in an address."""
+    if text.startswith("://", mark):
+        login = _LOGIN.match(text, mark)
+        return login and login.span("password")
+    name = _NAMED.search(text, max(0, mark - _BEFORE), mark)
+    if not name or not (found := _VALUE.match(text, mark)):
         return None
-    if found["quoted"]:
-        return found.span("quoted")
+    if name[0][:3].lower() == "pwd" and (found["quoted"] or found["bare"])[0] in "/~.$":
+        return None  # a working directory
+    if quoted := found["quoted"]:
+        message = " " in quoted and (quoted[-1] in " .!?:" or any(name in quoted.lower() for name in NAMES))
+        return None if message else found.span("quoted")
     value, start = found["bare"].rstrip(".!?:"), found.start("bare")
     end = start + len(value)
     if len(value) < LEAST_ASSIGNED or "://" in value or value.lower() in ("none", "null", "true", "false", "undefined"):
@@ -91,6 +105,9 @@ def candidates(text: bytes, starts: np.ndarray, ends: np.ndarray, marks: np.ndar
             taken[a:b] = b"\1" * (b - a)
             spans.append((a, b))
 
+    if "PRIVATE KEY" in plain:
+        for found in _PRIVATE_KEY.finditer(plain):
+            add(found.start("key"), found.start("key") + len(found["key"].rstrip()))
     for mark in marks.tolist():
         if place := _assigned_value(plain, mark):
             add(*place)
@@ -177,6 +194,9 @@ def _examples(n: int = 400) -> list[tuple[str, str, int]]:
         key = (("AKIA", upper, 16), ("ghp_", upper + lower + digits, 36), ("sk_live_", lower + digits, 24),
                ("AIza", upper + lower + digits, 35), ("xoxb-", digits, 24))[k % 5]
         rows.append((key[0] + draw(key[1], key[2]), ("text ", "id" + sign)[k % 2], 1))
+        rows.append((" ".join(draw(lower, size) for size in rng.integers(3, 9, 4)), name + sign.rstrip("\"") + '"', 1))
+        rows.append((draw(signs, rng.integers(LEAST_ASSIGNED, 24)), "text https://" + draw(lower, 5) + ":", 1))
+        rows.append(("\n".join(draw(upper + lower + digits + "+/", 64) for _ in range(1 + k % 25)), "-----BEGIN PRIVATE KEY-----\n", 1))
         rows += [(draw(signs, rng.integers(LEAST_LENGTH, 48)), before, 0) for before in ("text ", ("id", "file", "sum")[k % 3] + sign)]
     return rows
 
@@ -184,8 +204,9 @@ def _examples(n: int = 400) -> list[tuple[str, str, int]]:
 def assigned_findings(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Labelled findings for a corpus without reviewed ones: ``value``, ``before``, ``label``.
 
-    A candidate that is assigned to the name of a credential or has the form of a known
-    kind of key counts as a secret, all others as false findings. Random examples of
+    A candidate that is assigned to the name of a credential, is the password of an
+    address or the body of a private key, or has the form of a known kind of key counts
+    as a secret, all others as false findings. Random examples of
     each form are added, as a corpus may hold only some. About ``sample`` documents are read, chosen by a hash of
     their ids.
     """
@@ -194,7 +215,7 @@ def assigned_findings(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(value, before, int(bool(_ASSIGNED.search(before) or _KNOWN.match(value))))
+            rows = [(value, before, int(bool(_GIVEN.search(before) or _KNOWN.match(value))))
                     for _, _, value, before in _found(batch, 0)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.string(), pa.int32()))],
