@@ -73,24 +73,25 @@ def segments(places: list[int], scores: list[float], plain: float) -> list[tuple
     """All maximal-scoring runs of words, as first and last word and score.
 
     ``places`` are the words with a positive score; every other word scores
-    ``plain``, which is negative. One pass, each run joined to earlier ones at most
-    once.
+    ``plain``, which is negative. Each run names the last one before it that started
+    from a lower sum, so that the search for a run to join skips all between: the time
+    grows with the number of places alone.
     """
-    runs: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum up to the end
+    runs: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum up to the end, last lower run
     total, last = 0.0, -1
     for place, score in zip(places, scores):
         total += plain * (place - last - 1)
         first, before, total, last = place, total, total + score, place
+        k = len(runs) - 1
         while True:
-            k = len(runs) - 1
             while k >= 0 and runs[k][2] >= before:
-                k -= 1
+                k = runs[k][4]
             if k < 0 or runs[k][3] >= total:
-                runs.append((first, place, before, total))
+                runs.append((first, place, before, total, k))
                 break
-            first, before = runs[k][0], runs[k][2]
-            del runs[k:]
-    return [(a, b, high - low) for a, b, low, high in runs]
+            joined, (first, _, before, _, k) = k, runs[k]
+            del runs[joined:]
+    return [(a, b, high - low) for a, b, low, high, _ in runs]
 
 
 def _document_segments(block: WordBlock, terms: ToxicTerms) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
