@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shortfall.llm import embedding_duplicates, language_model, quality, secret_scan, sharding, toxicity
+from shortfall.llm.bpe import Vocabulary
 
 FIELDS = [f"w{k}" for k in range(300)]
 
@@ -136,6 +137,26 @@ def test_attention_model_learns_from_documents_outside_its_start(make_docs, toke
     assert score(["there", "then"]) > score(["good", "luck"]) + 1
 
 
+def test_every_training_document_trains_the_attention_model(spark, tokenizer_path):
+    vocabulary = Vocabulary(tokenizer_path, language_model.MERGES)
+    subwords = language_model.Subwords(vocabulary)
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat('there then ', 50) as text")
+    before, wanted, scored, _ = language_model.windows(subwords.of_texts(docs.limit(1).toArrow().column("text")))
+    for part in range(4):  # any quarter of the documents is enough to learn from
+        model = language_model.AttentionModel(subwords.size, subwords.n_starts)
+        first = model.log_chances(before, wanted, scored).mean()
+        own = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(64)).between(16 * part, 16 * part + 15))
+        model = language_model.trained_further(model, own, vocabulary)
+        assert model.log_chances(before, wanted, scored).mean() > first + 0.01
+
+
+def test_a_text_is_nearly_as_likely_as_under_its_best_weight():
+    model, counted = np.array([0.5] * 300 + [0.01] * 300), np.array([0.01] * 300 + [0.5] * 300)
+    got = language_model.text_chances(model, counted, np.repeat([0, 1], 300), 2)
+    best = 300 * np.log10(0.95 * 0.5 + 0.05 * 0.01)
+    assert np.all((best - 1 - 1e-9 <= got) & (got <= best))
+
+
 def test_attention_model_uses_the_text_before(monkeypatch):
     monkeypatch.setattr(language_model, "STEPS", 300)
     rng = np.random.default_rng(2)
