@@ -219,6 +219,15 @@ def test_shards_are_even_and_without_gaps(make_docs, monkeypatch):
     assert sharding.uniform_shards(docs.where(F.lit(False)), 8).count() == 0
 
 
+def test_shards_hold_whole_documents(make_docs):
+    docs = make_docs([None, "", "é"] * 20 + ["word " * 5000]).repartition(3)
+    written = sharding.uniform_shards(docs, 4)
+    assert written.columns == [*docs.columns, "slot", "shard"]
+    assert sorted(map(str, written.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    files = written.select("shard", F.regexp_extract("_metadata.file_path", "/shard=([0-9]+)/", 1).cast("int").alias("own"))
+    assert files.where("shard = own").count() == 61
+
+
 def test_draws_follow_the_hypergeometric_law(monkeypatch):
     monkeypatch.setattr(sharding, "_NUMPY_LIMIT", 0)
     rng = np.random.default_rng(1)
