@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.functions.parsing import iso_date
+from shortfall.session import task_count
 from shortfall.sources.history import HISTORY_COLUMNS, HISTORY_SCHEMA, quarantined_history, type_history
 
 
@@ -29,8 +30,7 @@ def ingest_history(raw: DataFrame, table_path: str, quarantine_path: str,
     partitioning, so the whole ingest is a single shuffle. Rows sharing an
     id are identical, so they share their date and collapse to one row.
     """
-    spark = raw.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or task_count(raw)
     typed = type_history(raw).repartitionByRange(n, "fecha", "id").dropDuplicates(["fecha", "id"])
     typed.write.mode("overwrite").partitionBy("fecha").parquet(table_path)
     quarantined_history(raw).write.mode("overwrite").parquet(quarantine_path)
@@ -78,8 +78,7 @@ def load_days(raw: DataFrame) -> list[dt.date]:
 def stage_by_day(raw: DataFrame, staging_path: str) -> DataFrame:
     """Type the raw rows once into a table partitioned by fecha, so that each
     day's upsert reads one partition instead of scanning all raw rows again."""
-    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    type_history(raw).repartitionByRange(n, "fecha", "id").write.mode("overwrite") \
+    type_history(raw).repartitionByRange(task_count(raw), "fecha", "id").write.mode("overwrite") \
         .partitionBy("fecha").parquet(staging_path)
     return read_history_table(raw.sparkSession, staging_path)
 

@@ -6,7 +6,8 @@ comes from two pieces: the source's offset log in the checkpoint assigns
 every file to one batch id for good, and each batch writes only the
 partitions ``fecha=D/batch_id=N`` with dynamic overwrite, so a batch that is
 replayed after a crash rewrites its own folders instead of adding rows.
-A late row goes to the partition of its own date, however late it is.
+A late row goes to the partition of its own date, however late it is. Rows are dealt
+out by date before, as each task sorts its rows by date to write them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shortfall.session import task_count
 from shortfall.sources.history import HISTORY_COLUMNS, quarantined_history, type_history
 
 
@@ -36,7 +38,7 @@ def start_history_stream(spark: SparkSession, source_dir: str, table_path: str,
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = type_history(batch).withColumn("batch_id", F.lit(batch_id))
+        typed = type_history(batch).repartitionByRange(task_count(batch), "fecha", "id").withColumn("batch_id", F.lit(batch_id))
         _overwrite_partitions(typed, table_path, "fecha", "batch_id")
         bad = quarantined_history(batch).withColumn("batch_id", F.lit(batch_id))
         _overwrite_partitions(bad, quarantine_path, "batch_id")

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from shortfall import session
 from shortfall.sinks.history_table import ingest_history, read_history_table
 from shortfall.sources.reports import snapshot_lines
 from shortfall.streaming.history_stream import read_streamed_history, start_history_stream
@@ -65,3 +66,13 @@ def test_stream_starts_on_an_empty_folder_with_a_schema(spark, data_dir, tmp_pat
     raw.write.mode("append").parquet(str(landing))
     start_history_stream(spark, **args).awaitTermination()
     assert read_streamed_history(spark, str(tmp_path / "table")).count() == raw.count()
+
+
+def test_history_stream_writes_with_more_tasks_for_more_rows(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 200)
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/inventario.parquet")
+    raw.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    start_history_stream(spark, str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "q"),
+                         str(tmp_path / "ck")).awaitTermination()
+    files = spark.read.parquet(str(tmp_path / "table")).groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] < 600 and raw.count() > 2000
