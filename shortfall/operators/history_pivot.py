@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.ordering import latest_value, numbered, on_value
 from shortfall.operators import grid
+from shortfall.session import dealt_by
 
 PIVOT_KEYS = ["CompanyId", "ProductId", "ProductName_es", "LabelId", "InventLocationId"]
 NO_PALLET = "SIN_PALLET"
@@ -47,9 +48,10 @@ def pivot_cells(filtered: DataFrame, keep_sum: bool = True) -> DataFrame:
     Rows with a null in any key column are left out (after the pallet fill).
     ``stock_first`` is the Stock of the row with the smallest id, computed
     with ``min_by`` so the answer does not depend on row order. Rows are dealt out by
-    pivot key, which also serves what is later grouped by key.
+    pivot key, which also serves what is later grouped by key; they are counted first,
+    so that a task's groups stay few on large histories.
     """
-    rows = _pivotable(filtered).repartition(*PIVOT_KEYS)
+    rows = dealt_by(_pivotable(filtered), *PIVOT_KEYS)
     aggs = [F.min_by("Stock", "id").cast("bigint").alias("stock_first")]
     if keep_sum:
         aggs += [F.sum("Stock").cast("bigint").alias("stock_sum"), F.count(F.lit(1)).alias("rows")]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from shortfall import session
 from shortfall.operators import erp
 from shortfall.operators import history_pivot as hp
 from shortfall.operators import snapshot_pivot as sp
@@ -40,3 +41,11 @@ def test_zero_filled_wide_pivot_keeps_totals(spark, data_dir):
     assert wide.where(" OR ".join(f"`{d}` IS NULL" for d in dates)).count() == 0
     total = wide.select(sum(F.col(f"`{d}`") for d in dates).alias("t")).agg(F.sum("t")).first()[0]
     assert round(total, 6) == round(cells.agg(F.sum("Cantidad")).first()[0], 6)
+
+
+def test_pivot_cells_are_dealt_to_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    keys = [f"cast(id % 50 as string) as {k}" for k in hp.PIVOT_KEYS]
+    rows = spark.range(100).selectExpr("id", "date_add(date'2026-01-01', cast(id % 2 as int)) as fecha", "-id as Stock", *keys)
+    cells = hp.pivot_cells(rows)
+    assert cells.rdd.getNumPartitions() == 10 and cells.count() == 50
