@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shortfall.operators.history_pivot import CRITICAL_BELOW, fill_label
+from shortfall.session import dealt_by
 from shortfall.sources.history import type_history
 
 _LINE = ["InventLocationId", "ProductId", "LabelId"]
@@ -24,15 +25,16 @@ _ALERT = ("InventLocationId string, fecha date, critical_lines bigint, new_lines
 def line_minima(history: DataFrame) -> DataFrame:
     """The lowest stock of each line and date; rows without a warehouse only tell that the date was loaded."""
     place = F.trim("InventLocationId").alias("InventLocationId")
-    return history.groupBy(place, "ProductId", fill_label(F.col("LabelId")).alias("LabelId"), "fecha").agg(
-        F.min("Stock").alias("lowest"))
+    lines = history.select(place, "ProductId", fill_label(F.col("LabelId")).alias("LabelId"), "fecha", "Stock")
+    return dealt_by(lines, *_LINE, "fecha").groupBy(*_LINE, "fecha").agg(F.min("Stock").alias("lowest"))
 
 
 def critical_alerts(minima: DataFrame, limit: int = CRITICAL_BELOW) -> DataFrame:
     """For each warehouse and load date, the lines that are critical, turned critical or recovered.
 
     Each critical line speaks for its own date and for the next load date, so no date is
-    joined with another. The calendar of loads has one row a date.
+    joined with another. The calendar of loads has one row a date. A line may have several
+    minima of one date, as batches store them; only critical ones are shuffled.
     """
     dates = minima.select("fecha").distinct().withColumn("following", F.lead("fecha").over(Window.orderBy("fecha")))
     critical = minima.where(F.col("InventLocationId").isNotNull() & (F.col("lowest") < limit)).join(F.broadcast(dates), "fecha")
@@ -68,8 +70,7 @@ def start_alert_stream(spark: SparkSession, source_dir: str, state_path: str, al
         days = sorted(map(tuple, stored.groupBy("fecha").agg(F.bool_or(F.col("batch_id") == batch_id)).collect()))
         changed = [day for k, (day, own) in enumerate(days) if own or k and days[k - 1][1]]
         read = {day for k, (day, _) in enumerate(days) if day in changed or k + 1 < len(days) and days[k + 1][0] in changed}
-        minima = stored.where(F.col("fecha").isin(list(read))).groupBy(*_LINE, "fecha").agg(F.min("lowest").alias("lowest"))
-        alerts = critical_alerts(minima, limit).where(F.col("fecha").isin(changed))
+        alerts = critical_alerts(stored.where(F.col("fecha").isin(list(read))), limit).where(F.col("fecha").isin(changed))
         revised = spark.createDataFrame([(None, day, None, None, None, None) for day in changed], _ALERT)
         _write_batch(alerts.unionByName(revised), alerts_path, batch_id)
 

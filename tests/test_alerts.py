@@ -1,5 +1,6 @@
 """Critical stock alerts: counts by hand, and revisions when late rows arrive."""
 
+from shortfall import session
 from shortfall.streaming.alert_stream import critical_alerts, line_minima, read_alerts, start_alert_stream
 
 SCHEMA = ("id bigint, fecha string, CompanyId string, InventLocationId string, ProductId string, ProductName_es string, "
@@ -36,3 +37,9 @@ def test_late_rows_revise_alerts(spark, tmp_path):
         history(spark, rows, typed=False).coalesce(1).write.mode("append").parquet(paths[0])
         start_alert_stream(spark, *paths, SCHEMA).awaitTermination()
         assert rows_of(read_alerts(spark, paths[2])) == wanted
+
+
+def test_minima_are_dealt_to_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1)
+    rows = history(spark, FIRST + LATE)
+    assert line_minima(rows).rdd.getNumPartitions() == 7 and rows_of(critical_alerts(line_minima(rows))) == REVISED
