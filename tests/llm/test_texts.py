@@ -3,7 +3,10 @@
 import collections
 import hashlib
 import random
+import tracemalloc
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -70,6 +73,22 @@ def test_long_words_leave_the_transducer_early(tokenizer_path):
     assert [first, *stream] == Tokenizer.from_file(tokenizer_path).encode(word.decode()).ids
 
 
+def test_encoding_holds_little_text_at_once(make_docs, tokenizer_path):
+    """Made-up words, nearly all different, as one batch of 2 MB: what a task holds stays far below their tokens."""
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abdeiklnorst", k=8)) for _ in range(450)) for _ in range(500)]
+    runs = []
+    docs = SimpleNamespace(select=lambda *_: SimpleNamespace(mapInArrow=lambda run, _: runs.append(run)))
+    make_docs([])  # columns need a session
+    bpe.encode_texts(docs, tokenizer_path)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(500)), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    rows = sum(out.num_rows for out in runs[0](iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 500 and peak < 170_000_000
+
+
 def test_benchmark_passages_equal_all_pairs(spark, make_docs, corpus):
     items = [" ".join(corpus[k].split()[3 : 3 + n]) for k, n in enumerate((6, 9, 14, 30, 27))] + ["one", None, ""]
     hidden = corpus + [corpus[20] + "\n" + items[3].upper().replace(" ", "!! ") + " " + corpus[21]]
